@@ -130,3 +130,136 @@ def run_peer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_merchant_month_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.merchant_month_orders_approx(models(spark, data_dir).fct_orders)
+
+
+# data checks
+def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line items without a price."""
+    from marketlens.operators.checks import not_null
+    return not_null(models(spark, data_dir).stg_order_items, "item_price")
+
+
+def run_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated item-fact keys with their counts."""
+    from marketlens.operators.checks import unique
+    return unique(models(spark, data_dir).fct_orders, "order_item_key")
+
+
+def run_check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.quality import accepted_values_report
+    return accepted_values_report(models(spark, data_dir).get)
+
+
+def run_check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.quality import relationships_report
+    return relationships_report(models(spark, data_dir).get)
+
+
+def run_check_composite_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.operators.checks import unique_combination
+    return unique_combination(models(spark, data_dir).stg_order_items,
+                              ["order_id", "order_item_id"])
+
+
+def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures of each of the 38 checks over freshly built models."""
+    from marketlens.plans.quality import SUITE, run_checks
+    return run_checks(SUITE, models(spark, data_dir).get)
+
+
+def run_review_ties_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.quality import review_ties_audit
+    return review_ties_audit(raw_tables(spark, data_dir)["order_reviews"])
+
+
+# reports
+def run_report_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.reports import scorecards
+    return scorecards(models(spark, data_dir).mart_merchant_benchmarks)
+
+
+def run_report_scorecards_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.reports import scorecards_by_category
+    return scorecards_by_category(models(spark, data_dir).mart_merchant_benchmarks)
+
+
+def run_report_merchant_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.reports import merchant_vs_peers
+    return merchant_vs_peers(models(spark, data_dir).mart_merchant_benchmarks)
+
+
+def run_report_payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.reports import payment_share
+    return payment_share(models(spark, data_dir).mart_payment_mix)
+
+
+# forecast
+def run_top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.forecast import top_categories
+    return top_categories(models(spark, data_dir).mart_weekly_category_sales)
+
+
+def _training(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.forecast import top_categories, training_set
+    weekly = models(spark, data_dir).mart_weekly_category_sales
+    return training_set(weekly, top_categories(weekly))
+
+
+def run_forecast_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _training(spark, data_dir)
+
+
+def run_weekly_series_regularized(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.forecast import weekly_series
+    return weekly_series(_training(spark, data_dir), "linear")
+
+
+def run_weekly_series_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.forecast import weekly_series
+    return weekly_series(_training(spark, data_dir), "zero")
+
+
+def run_forecast_fixed_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.forecast import fixed_order_forecast, weekly_series
+    return fixed_order_forecast(weekly_series(_training(spark, data_dir), "linear"))
+
+
+def run_forecast_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit the per-category models and store them under one fixed name."""
+    from marketlens.plans.refresh import train_forecast
+    return train_forecast(workspace_store(spark, data_dir), models(spark, data_dir))
+
+
+def run_category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, then publish the forecast view over the stored model."""
+    from marketlens.plans.refresh import publish_forecast_views, train_forecast
+    store = workspace_store(spark, data_dir)
+    m = models(spark, data_dir)
+    train_forecast(store, m)
+    return publish_forecast_views(store, m)["category_sales_forecast"]
+
+
+def run_actuals_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.refresh import publish_forecast_views, train_forecast
+    store = workspace_store(spark, data_dir)
+    m = models(spark, data_dir)
+    train_forecast(store, m)
+    return publish_forecast_views(store, m)["actuals_and_forecast"]
+
+
+def run_report_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    from marketlens.plans.forecast import top_categories
+    from marketlens.plans.refresh import publish_forecast_views, train_forecast
+    from marketlens.plans.reports import sales_outlook
+    store = workspace_store(spark, data_dir)
+    m = models(spark, data_dir)
+    train_forecast(store, m)
+    views = publish_forecast_views(store, m)
+    return sales_outlook(views["actuals_and_forecast"],
+                         top_categories(m.mart_weekly_category_sales))
+
+
+def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and store the model, publish both views, report their row counts."""
+    from marketlens.plans.refresh import forecast_refresh
+    return forecast_refresh(workspace_store(spark, data_dir), models(spark, data_dir))
