@@ -263,3 +263,10 @@ def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store the model, publish both views, report their row counts."""
     from marketlens.plans.refresh import forecast_refresh
     return forecast_refresh(workspace_store(spark, data_dir), models(spark, data_dir))
+
+
+def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and check every model over the raw tables; one report row per node."""
+    from marketlens.plans.warehouse import build_warehouse
+    result = build_warehouse(spark, raw_tables(spark, data_dir), workspace_store(spark, data_dir))
+    return result.to_df(spark)
