@@ -82,9 +82,21 @@ def peer_medians(labelled: DataFrame, exact: bool = True, accuracy: int = 10_000
                           "category_peer_count"))
 
 
+def _materialized_peers(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Labelled merchant-months, checkpointed to the shared folder.
+
+    The exact median reads its input in several passes, and the benchmark
+    joins it back once more; checkpointing the merchant-month rows (the mart
+    grain, far smaller than the facts) keeps the facts from being read and
+    joined again for every pass, and cuts the lineage a lost executor would
+    otherwise recompute.
+    """
+    return _with_primary_category(kpis, merchants).checkpoint()
+
+
 def category_peer_medians(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     """Exact peer medians of merchants listed in ``merchants`` (``dim_merchant``)."""
-    return peer_medians(_with_primary_category(kpis, merchants))
+    return peer_medians(_materialized_peers(kpis, merchants))
 
 
 def peer_median_approx(kpis: DataFrame, merchants: DataFrame,
@@ -105,7 +117,7 @@ def benchmark(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     back; that group table is small, so adaptive execution broadcasts it
     instead of shuffling the merchant-months a second time.
     """
-    labelled = _with_primary_category(kpis, merchants)
+    labelled = _materialized_peers(kpis, merchants)
     medians = peer_medians(labelled)
     out = labelled.join(medians, ["primary_category", "month_start"])
     gmv = F.col("gmv").cast("double")
