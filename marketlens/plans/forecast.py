@@ -159,7 +159,7 @@ def actuals_and_forecast(weekly: DataFrame, predictions: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Cross-check SQL (DuckDB).
 
 TOP_CATEGORIES_CTE = """top_categories AS (
   SELECT product_category, category_sales,

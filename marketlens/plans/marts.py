@@ -174,7 +174,7 @@ def merchant_month_orders_approx(fct: DataFrame, relative_error: float = 0.01,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Cross-check SQL (DuckDB).
 
 KPIS_CTE = """merchant_monthly_kpis AS (
   SELECT merchant_id, CAST(date_trunc('month', order_purchase_date) AS DATE) AS month_start,

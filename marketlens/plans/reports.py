@@ -72,7 +72,7 @@ def sales_outlook(stacked: DataFrame, top: DataFrame | None = None,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB).
+# Cross-check SQL (DuckDB).
 
 REPORT_SCORECARDS_SQL = with_ctes(*BENCHMARK_CTES, select="""
 SELECT CAST(sum(gmv) AS DECIMAL(38,2)) AS total_gmv, CAST(sum(orders) AS BIGINT) AS total_orders,

@@ -1,6 +1,6 @@
-"""Composition of reference SQL statements from named common table expressions.
+"""Composition of cross-check SQL statements from named common table expressions.
 
-The reference SQL next to each model is an independent statement of what
+The cross-check SQL next to each model is an independent statement of what
 the model returns, written for DuckDB over the raw tables registered under
 their own names. Tests run it and compare its rows with the Spark model.
 """

@@ -91,7 +91,7 @@ def stg_category_translation(translation: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the staging models.
+# Cross-check SQL (DuckDB) for the staging models.
 
 STG_ORDERS_CTE = """stg_orders AS (
   SELECT order_id, customer_id, order_status, order_purchase_timestamp,

@@ -53,7 +53,7 @@ def test_payment_mix_absorbs_late_rows(spark, scratch):
             "order_payments": os.path.join(scratch, "payments")}
     mart = StreamingMart(spark, PAYMENT_MIX, os.path.join(scratch, "state"))
     ckpt = os.path.join(scratch, "ckpt")
-    # Round 1: payments arrive before their orders; round 2: the orders and a late leg.
+    # First run: payments arrive before their orders; second run: the orders and a late leg.
     _payments(spark, payments[:3]).write.parquet(os.path.join(dirs["order_payments"], "r1"))
     _orders(spark, []).write.parquet(os.path.join(dirs["shop_orders"], "r1"))
     mart.start({t: os.path.join(d, "*") for t, d in dirs.items()}, ckpt).awaitTermination()
