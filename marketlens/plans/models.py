@@ -118,6 +118,12 @@ class Models:
         return core.fct_orders(self.get("stg_order_items"), self.get("stg_orders"),
                                self.get("stg_order_reviews"))
 
+    @cached_property
+    def order_lines(self) -> DataFrame:
+        if "fct_orders" in self._overrides:
+            return self._overrides["fct_orders"]
+        return core.order_lines(self.get("stg_order_items"), self.get("stg_orders"))
+
     @cached_property
     def fct_payments(self) -> DataFrame:
         return core.fct_payments(self.get("stg_order_payments"), self.get("stg_orders"))
@@ -138,7 +144,7 @@ class Models:
 
     @cached_property
     def mart_weekly_category_sales(self) -> DataFrame:
-        return marts.mart_weekly_category_sales(self.get("fct_orders"), self.get("dim_product"))
+        return marts.mart_weekly_category_sales(self.get("order_lines"), self.get("dim_product"))
 
     @cached_property
     def mart_payment_mix(self) -> DataFrame:

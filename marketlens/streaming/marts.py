@@ -61,10 +61,8 @@ def _empty(spark: SparkSession, table: str) -> DataFrame:
 
 
 def _weekly_compute(b: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame]) -> DataFrame:
-    spark = b["shop_orders"].sparkSession
-    fct = core.fct_orders(staging.stg_order_items(b["order_items"]),
-                          staging.stg_orders(b["shop_orders"]),
-                          staging.stg_order_reviews(_empty(spark, "order_reviews")))
+    fct = core.order_lines(staging.stg_order_items(b["order_items"]),
+                           staging.stg_orders(b["shop_orders"]))
     products = core.dim_product(staging.stg_products(lookups["products"]),
                                 staging.stg_category_translation(
                                     lookups["product_category_translation"]))
