@@ -89,6 +89,19 @@ def run_merchant_lifetime_activity(spark: SparkSession, data_dir: str) -> DataFr
     return models(spark, data_dir).merchant_lifetime_activity
 
 
+def run_dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date dimension over the whole calendar years the orders' dates span."""
+    from marketlens.plans.core import dim_date_for_orders
+    return dim_date_for_orders(models(spark, data_dir).stg_orders)
+
+
+def run_merchant_geography(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each seller placed on the centroid of its zip prefix's distinct points."""
+    from marketlens.plans.geography import merchant_geography
+    m = models(spark, data_dir)
+    return merchant_geography(m.stg_sellers, m.raw["geolocation"])
+
+
 def run_fct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the item fact, replace the stored table and return it."""
     return _stored(spark, data_dir, "fct_orders")
@@ -132,6 +145,13 @@ def run_merchant_month_orders_approx(spark: SparkSession, data_dir: str) -> Data
     return marts.merchant_month_orders_approx(models(spark, data_dir).fct_orders)
 
 
+def run_customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People buying per month, and how many of them repeat or return."""
+    from marketlens.plans.customers import customer_repeat_rate
+    m = models(spark, data_dir)
+    return customer_repeat_rate(m.stg_orders, m.stg_customers)
+
+
 # data checks
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items without a price."""
