@@ -2,27 +2,36 @@
 
 Each source table is a file stream. The streams are unioned into one
 query, so one checkpoint covers them all. Every micro-batch is
-1. appended to a bronze copy of each source, as a partition named by the
-   batch id (a replayed batch overwrites its own partition, so a restart
-   never doubles rows), then
+
+1. filed into a bronze copy of each source, partitioned by the purchase
+   month of the row's order and by batch id. Orders carry their own
+   month. A line item, payment leg or review whose order is not there yet
+   waits in a pending table (one partition per batch, holding every row
+   still waiting after that batch) and is filed by the first batch that
+   brings its order. A replayed batch rewrites exactly its own partitions
+   from the same inputs, so a restart never doubles or loses rows.
 2. used to find the mart partitions it can change (the purchase weeks or
-   months of the orders it touches, including orders whose rows arrived
-   earlier), and those partitions are recomputed from the whole bronze
-   tables and replaced with dynamic partition overwrite.
-No row is ever dropped for lateness: an item that arrives before its order
-simply has no effect until the order arrives, and then the order's
-partition is recomputed with it. The set of touched partitions is bounded
-by the calendar (weeks or months), so it is broadcast.
+   months of its new orders and of the orders of every row it filed), and
+   those partitions are recomputed from the bronze month partitions that
+   hold them, then replaced with dynamic partition overwrite.
+
+So a batch reads the order index (order id and month of every order, two
+narrow columns), the previous pending rows and the bronze partitions of
+the months it touches; it never rescans the other months. No row is ever
+dropped for lateness. Order ids are unique, as in the orders export, so a
+row is filed under exactly one month. The touched partitions are bounded
+by the calendar (weeks or months), so they are gathered on the driver and
+turned into partition filters.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,6 +41,9 @@ from marketlens.sources.schemas import SCHEMAS
 
 _SOURCE = "_source"
 _BATCH = "_batch"
+_MONTH = "_month"
+_PART = "_part"
+ORDERS = "shop_orders"
 
 
 @dataclass(frozen=True)
@@ -43,21 +55,19 @@ class MartSpec:
     partition_col: str
     columns: tuple[str, ...]
     schema: str
-    # (bronze tables by name, lookups) -> orders' partition value column
-    order_partition: Callable[[DataFrame], object]
+    # raw orders -> the mart partition value of each order
+    order_partition: Callable[[DataFrame], Column]
+    # a mart partition value -> the purchase months whose orders it holds
+    months_of: Callable[[dt.date], tuple[dt.date, ...]]
     compute: Callable[[Mapping[str, DataFrame], Mapping[str, DataFrame]], DataFrame]
 
 
-def _orders_touched(batch: Mapping[str, DataFrame], bronze: Mapping[str, DataFrame]) -> DataFrame:
-    ids = [batch[t].select("order_id") for t in batch if t != "shop_orders"]
-    touched = batch["shop_orders"].select("order_id") if "shop_orders" in batch else None
-    for i in ids:
-        touched = i if touched is None else touched.unionByName(i)
-    return bronze["shop_orders"].join(touched.distinct(), "order_id", "left_semi")
+def _purchase_month(orders: DataFrame) -> Column:
+    return month_start(to_day(orders["order_purchase_timestamp"]))
 
 
-def _empty(spark: SparkSession, table: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[table])
+def _months_of_week(week: dt.date) -> tuple[dt.date, ...]:
+    return tuple(sorted({week.replace(day=1), (week + dt.timedelta(days=6)).replace(day=1)}))
 
 
 def _weekly_compute(b: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame]) -> DataFrame:
@@ -85,20 +95,20 @@ WEEKLY_CATEGORY_SALES = MartSpec(
     "mart_weekly_category_sales", ("shop_orders", "order_items"), "week_start",
     ("week_start", "product_category", "total_sales", "orders"),
     "product_category string, total_sales decimal(28,2), orders bigint, week_start date",
-    lambda o: week_start(to_day(o["order_purchase_timestamp"])), _weekly_compute)
+    lambda o: week_start(to_day(o["order_purchase_timestamp"])), _months_of_week, _weekly_compute)
 PAYMENT_MIX = MartSpec(
     "mart_payment_mix", ("shop_orders", "order_payments"), "month_start",
     ("month_start", "payment_type", "payment_count", "payment_volume", "avg_installments",
      "share_of_monthly_volume"),
     "payment_type string, payment_count bigint, payment_volume decimal(28,2), "
     "avg_installments double, share_of_monthly_volume double, month_start date",
-    lambda o: month_start(to_day(o["order_purchase_timestamp"])), _payment_compute)
+    _purchase_month, lambda m: (m,), _payment_compute)
 MERCHANT_MONTHLY_KPIS = MartSpec(
     "merchant_monthly_kpis", ("shop_orders", "order_items", "order_reviews"), "month_start",
     marts.KPI_COLUMNS,
     "merchant_id string, gmv decimal(28,2), orders bigint, avg_order_value double, "
     "avg_review_score double, avg_delivery_days double, month_start date",
-    lambda o: month_start(to_day(o["order_purchase_timestamp"])), _kpi_compute)
+    _purchase_month, lambda m: (m,), _kpi_compute)
 
 
 class StreamingMart:
@@ -118,41 +128,77 @@ class StreamingMart:
     def bronze_path(self, table: str) -> str:
         return f"{self.root}/bronze/{table}"
 
-    def _bronze(self, table: str, batch_id: int | None = None) -> DataFrame:
-        schema = T.StructType(SCHEMAS[table].fields + [T.StructField(_BATCH, T.LongType())])
+    def pending_path(self, table: str) -> str:
+        return f"{self.root}/pending/{table}"
+
+    def _read(self, path: str, table: str, partitions: tuple[str, ...]) -> DataFrame:
+        fields = SCHEMAS[table].fields + [
+            T.StructField(c, T.DateType() if c == _MONTH else T.LongType()) for c in partitions]
         try:
-            df = self.spark.read.schema(schema).parquet(self.bronze_path(table))
+            return self.spark.read.schema(T.StructType(fields)).parquet(path)
         except Exception:
-            return _empty(self.spark, table)
-        if batch_id is not None:
-            df = df.where(F.col(_BATCH) == batch_id)
-        return df.drop(_BATCH)
+            empty = self.spark.createDataFrame([], SCHEMAS[table])
+            for c in partitions:
+                empty = empty.withColumn(c, F.lit(None).cast(
+                    "date" if c == _MONTH else "bigint"))
+            return empty
+
+    def _bronze(self, table: str) -> DataFrame:
+        return self._read(self.bronze_path(table), table, (_MONTH, _BATCH))
+
+    def _pending(self, table: str, batch_id: int) -> DataFrame:
+        df = self._read(self.pending_path(table), table, (_BATCH,))
+        return df.where(F.col(_BATCH) == batch_id).drop(_BATCH)
+
+    @staticmethod
+    def _write(df: DataFrame, path: str, *partitions: str) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
 
     def _apply(self, batch_df: DataFrame, batch_id: int) -> None:
         spec = self.spec
-        batch: dict[str, DataFrame] = {}
-        for t in spec.sources:
-            rows = batch_df.where(F.col(_SOURCE) == t).select(*SCHEMAS[t].fieldNames())
-            (rows.withColumn(_BATCH, F.lit(batch_id).cast("bigint")).write
-             .mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(_BATCH).parquet(self.bronze_path(t)))
-            batch[t] = self._bronze(t, batch_id)
-        bronze = {t: self._bronze(t) for t in spec.sources}
-        touched = _orders_touched(batch, bronze)
-        parts = touched.select(spec.order_partition(touched).alias(spec.partition_col)).distinct()
-        parts = F.broadcast(parts)
-        orders = bronze["shop_orders"].join(
-            parts, spec.order_partition(bronze["shop_orders"]) == parts[spec.partition_col],
-            "left_semi")
-        restricted = {t: (df if t == "shop_orders" else df.join(orders.select("order_id"),
-                                                              "order_id", "left_semi"))
-                      for t, df in bronze.items()}
-        restricted["shop_orders"] = orders
+        stamp = F.lit(batch_id).cast("bigint")
+        rows = {t: batch_df.where(F.col(_SOURCE) == t).select(*SCHEMAS[t].fieldNames())
+                for t in spec.sources}
+        new_orders = rows[ORDERS]
+        self._write(new_orders.withColumns({_MONTH: _purchase_month(new_orders), _BATCH: stamp}),
+                    self.bronze_path(ORDERS), _MONTH, _BATCH)
+        bronze_orders = self._bronze(ORDERS)
+        # The order index: one row per order (ids are unique), kept for this batch only.
+        index = bronze_orders.select("order_id", _MONTH,
+                                     spec.order_partition(bronze_orders).alias(_PART)).persist()
+        try:
+            touched = [new_orders.select(spec.order_partition(new_orders).alias(_PART))]
+            for t in spec.sources:
+                if t == ORDERS:
+                    continue
+                waiting = rows[t].unionByName(self._pending(t, batch_id - 1))
+                filed = waiting.join(index, "order_id")
+                self._write(filed.drop(_PART).withColumn(_BATCH, stamp),
+                            self.bronze_path(t), _MONTH, _BATCH)
+                self._write(waiting.join(index, "order_id", "left_anti").withColumn(_BATCH, stamp),
+                            self.pending_path(t), _BATCH)
+                touched.append(filed.select(_PART))
+            parts = sorted({r[0] for r in reduce(DataFrame.unionByName, touched)
+                            .where(F.col(_PART).isNotNull()).distinct().collect()})
+        finally:
+            index.unpersist()
+        if not parts:
+            return
+        months = sorted({m for p in parts for m in spec.months_of(p)})
+        in_months = F.col(_MONTH).isin(months)
+        orders = (bronze_orders.where(in_months)
+                  .where(spec.order_partition(bronze_orders).isin(parts))
+                  .drop(_MONTH, _BATCH))
+        ids = orders.select("order_id")
+        restricted = {t: self._bronze(t).where(in_months).drop(_MONTH, _BATCH)
+                      .join(ids, "order_id", "left_semi")
+                      for t in spec.sources if t != ORDERS}
+        restricted[ORDERS] = orders
         fresh = spec.compute(restricted, self.lookups)
         out = fresh.select(*[c for c in spec.columns if c != spec.partition_col],
                            spec.partition_col)
-        (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(spec.partition_col).parquet(self.mart_path))
+        self._write(out, self.mart_path, spec.partition_col)
 
     def start(self, source_dirs: Mapping[str, str], checkpoint_dir: str,
               available_now: bool = True) -> StreamingQuery:

@@ -64,3 +64,35 @@ def test_payment_mix_absorbs_late_rows(spark, scratch):
         staging.stg_order_payments(_payments(spark, payments)),
         staging.stg_orders(_orders(spark, orders))))
     assert sorted(map(tuple, mart.result().collect())) == sorted(map(tuple, batch.collect()))
+
+
+def _batch(spark, orders=(), payments=()):
+    from pyspark.sql import functions as F
+    o = _orders(spark, list(orders)).withColumn("_source", F.lit("shop_orders"))
+    p = _payments(spark, list(payments)).withColumn("_source", F.lit("order_payments"))
+    return o.unionByName(p, allowMissingColumns=True)
+
+
+def test_rows_wait_for_their_order_and_replays_change_nothing(spark, scratch):
+    orders = [("o1", "c", "delivered", T(2018, 1, 3), None, None, None, T(2018, 2, 1)),
+              ("o2", "c", "delivered", T(2018, 3, 9), None, None, None, T(2018, 4, 1))]
+    payments = [("o1", 1, "credit_card", 2, Decimal("75.00")),
+                ("o2", 1, "voucher", 1, Decimal("25.00")),
+                ("o1", 2, "voucher", 1, Decimal("5.00"))]
+    mart = StreamingMart(spark, PAYMENT_MIX, os.path.join(scratch, "state"))
+    # Batch 0 and 1 bring only legs of o1; its order comes in batch 2, o2 with its leg in 3.
+    mart._apply(_batch(spark, payments=payments[:1]), 0)
+    mart._apply(_batch(spark, payments=payments[2:]), 1)
+    assert not os.path.exists(mart.mart_path) or mart.result().count() == 0
+    mart._apply(_batch(spark, orders=orders[:1]), 2)
+    mart._apply(_batch(spark, orders=orders[1:], payments=payments[1:2]), 3)
+    first = sorted(map(tuple, mart.result().collect()))
+    # A batch run again after a stop rewrites its own partitions with the same rows.
+    mart._apply(_batch(spark, orders=orders[:1]), 2)
+    mart._apply(_batch(spark, orders=orders[1:], payments=payments[1:2]), 3)
+    again = sorted(map(tuple, mart.result().collect()))
+    batch = marts.mart_payment_mix(core.fct_payments(
+        staging.stg_order_payments(_payments(spark, payments)),
+        staging.stg_orders(_orders(spark, orders))))
+    assert first == again == sorted(map(tuple, batch.collect()))
+    assert spark.read.parquet(mart.bronze_path("order_payments")).count() == 3
