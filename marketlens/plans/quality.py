@@ -104,22 +104,36 @@ SUITE: tuple[Check, ...] = (
     *ACCEPTED, *RELATIONSHIPS, *COMPOSITE)
 
 
-def run_checks(checks: Sequence[Check], get: Callable[[str], DataFrame]) -> DataFrame:
+ROW_COUNT = "row_count"
+
+
+def run_checks(checks: Sequence[Check], get: Callable[[str], DataFrame],
+               count_rows: Sequence[str] = ()) -> DataFrame:
     """(table_name, check_name, column_name, failures) for every check.
 
     The not-NULL checks of one model share a single aggregation pass; the
-    other checks are one aggregate each, all unioned into one job.
+    other checks are one aggregate each, all unioned into one job. Each
+    model named in ``count_rows`` also gets its row count (check_name
+    'row_count', failures holding the count), taken in that same pass.
     """
     parts: list[DataFrame] = []
     null_checks: dict[str, list[str]] = defaultdict(list)
     for c in checks:
         if c.kind == "not_null":
             null_checks[c.table].append(c.column)
+    for table in count_rows:
+        null_checks.setdefault(table, [])
     for table, cols in null_checks.items():
-        counts = get(table).agg(*[F.count_if(F.col(c).isNull()).cast("bigint").alias(c)
-                                  for c in cols])
-        parts.append(counts.unpivot([], cols, "column_name", "failures").select(
-            F.lit(table).alias("table_name"), F.lit("not_null").alias("check_name"),
+        aggs = [F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols]
+        names = list(cols)
+        if table in count_rows:
+            aggs.append(F.count(F.lit(1)).cast("bigint").alias(ROW_COUNT))
+            names.append(ROW_COUNT)
+        counts = get(table).agg(*aggs)
+        parts.append(counts.unpivot([], names, "column_name", "failures").select(
+            F.lit(table).alias("table_name"),
+            F.when(F.col("column_name") == ROW_COUNT, F.lit(ROW_COUNT))
+             .otherwise(F.lit("not_null")).alias("check_name"),
             "column_name", "failures"))
     for c in checks:
         if c.kind != "not_null":
