@@ -152,6 +152,13 @@ def run_customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_repeat_rate(m.stg_orders, m.stg_customers)
 
 
+def run_delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Late deliveries per purchase month and customer state."""
+    from marketlens.plans.delivery import delivery_punctuality
+    m = models(spark, data_dir)
+    return delivery_punctuality(m.stg_orders, m.stg_customers)
+
+
 # data checks
 def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line items without a price."""

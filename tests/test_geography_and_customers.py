@@ -88,3 +88,23 @@ def test_repeated_order_rows_count_once(spark):
     customers = staging.stg_customers(raw(spark, "customers", [("c1", "p1", "01001", "x", "SP")]))
     r = customer_repeat_rate(orders, customers).first()
     assert (r.customers, r.orders, r.repeat_customers) == (1, 1, 0)
+
+
+def test_late_deliveries_by_customer_state(spark):
+    from marketlens.plans.delivery import delivery_punctuality
+    orders = staging.stg_orders(raw(spark, "shop_orders", [
+        # Delivered late in the evening of the estimated day: on time.
+        _order("o1", "c1", "delivered", T(2018, 1, 3), T(2018, 1, 10, 23, 0), T(2018, 1, 10)),
+        _order("o2", "c2", "delivered", T(2018, 1, 4), T(2018, 1, 13, 8, 0), T(2018, 1, 10)),
+        _order("o3", "c3", "delivered", T(2018, 1, 5), None, T(2018, 1, 10)),
+        _order("o4", "c4", "shipped", T(2018, 1, 5), T(2018, 1, 30), T(2018, 1, 10)),
+        _order("o5", "c5", "delivered", T(2018, 1, 6), T(2018, 1, 8), T(2018, 1, 10))]))
+    customers = staging.stg_customers(raw(spark, "customers", [
+        ("c1", "p1", "01001", "x", "SP"), ("c2", "p2", "01001", "x", "SP"),
+        ("c3", "p3", "01001", "x", "SP"), ("c4", "p4", "01001", "x", "SP"),
+        ("c5", "p5", "20000", "y", "RJ")]))
+    out = {r.customer_state: r for r in delivery_punctuality(orders, customers).collect()}
+    sp, rj = out["SP"], out["RJ"]
+    assert (sp.delivered_orders, sp.late_orders, sp.late_rate) == (2, 1, 0.5)
+    assert (sp.avg_delivery_days, sp.avg_days_late) == (8.0, 3.0)
+    assert (rj.delivered_orders, rj.late_orders, rj.avg_days_late) == (1, 0, None)
