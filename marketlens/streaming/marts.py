@@ -200,9 +200,19 @@ class StreamingMart:
                            spec.partition_col)
         self._write(out, self.mart_path, spec.partition_col)
 
-    def start(self, source_dirs: Mapping[str, str], checkpoint_dir: str,
+    @property
+    def checkpoint_path(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def start(self, source_dirs: Mapping[str, str], checkpoint_dir: str | None = None,
               available_now: bool = True) -> StreamingQuery:
-        """Start the query over the Parquet file streams in ``source_dirs``."""
+        """Start the query over the Parquet file streams in ``source_dirs``.
+
+        Bronze and pending partitions are named by batch id, so the state
+        under ``root`` belongs to one checkpoint; it defaults to a folder
+        inside ``root`` so the two always move together.
+        """
+        checkpoint_dir = checkpoint_dir or self.checkpoint_path
         streams = [self.spark.readStream.schema(SCHEMAS[t]).parquet(source_dirs[t])
                    .withColumn(_SOURCE, F.lit(t)) for t in self.spec.sources]
         union = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)

@@ -96,3 +96,32 @@ def test_rows_wait_for_their_order_and_replays_change_nothing(spark, scratch):
         staging.stg_orders(_orders(spark, orders))))
     assert first == again == sorted(map(tuple, batch.collect()))
     assert spark.read.parquet(mart.bronze_path("order_payments")).count() == 3
+
+
+def test_week_across_two_months_is_recomputed_whole(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from marketlens.streaming.marts import WEEKLY_CATEGORY_SALES
+
+    # The week of Monday 2018-01-29 runs into February.
+    orders = [("o1", "c", "delivered", T(2018, 1, 30), None, None, None, T(2018, 2, 9)),
+              ("o2", "c", "delivered", T(2018, 2, 2), None, None, None, T(2018, 2, 9))]
+    items = [("o1", 1, "p1", "s1", T(2018, 1, 31), Decimal("10.00"), Decimal("1.00")),
+             ("o2", 1, "p1", "s1", T(2018, 2, 3), Decimal("7.00"), Decimal("1.00"))]
+    lookups = {"products": spark.createDataFrame(
+                   [("p1", "beleza_saude", 1, 1, 1, 1, 1, 1, 1)], SCHEMAS["products"]),
+               "product_category_translation": spark.createDataFrame(
+                   [("beleza_saude", "health_beauty")], SCHEMAS["product_category_translation"])}
+    mart = StreamingMart(spark, WEEKLY_CATEGORY_SALES, os.path.join(scratch, "state"), lookups)
+
+    def batch(o, i):
+        a = _orders(spark, o).withColumn("_source", F.lit("shop_orders"))
+        b = spark.createDataFrame(i, SCHEMAS["order_items"]).withColumn(
+            "_source", F.lit("order_items"))
+        return a.unionByName(b, allowMissingColumns=True)
+
+    mart._apply(batch(orders[:1], items[:1]), 0)
+    # Only the February order arrives now; the week must still hold the January one.
+    mart._apply(batch(orders[1:], items[1:]), 1)
+    rows = [tuple(r) for r in mart.result().collect()]
+    assert rows == [(dt.date(2018, 1, 29), "health_beauty", Decimal("17.00"), 2)]
