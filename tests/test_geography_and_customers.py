@@ -1,4 +1,4 @@
-"""The order-spanning date dimension, merchant geography and repeat customers.
+"""Date dimensions, merchant geography, repeat customers and delivery punctuality.
 
 All rows below are made up for the tests.
 """
@@ -108,3 +108,11 @@ def test_late_deliveries_by_customer_state(spark):
     assert (sp.delivered_orders, sp.late_orders, sp.late_rate) == (2, 1, 0.5)
     assert (sp.avg_delivery_days, sp.avg_days_late) == (8.0, 3.0)
     assert (rj.delivered_orders, rj.late_orders, rj.avg_days_late) == (1, 0, None)
+
+
+def test_default_calendar(spark):
+    days = core.dim_date(spark)
+    assert days.count() == 1461
+    first = days.where("date_day = DATE'2016-01-01'").first()
+    assert (first.day_name, first.week_start, first.is_weekend) == ("Friday", D(2015, 12, 28), False)
+    assert days.groupBy("date_day").count().where("count > 1").isEmpty()
