@@ -3,8 +3,11 @@
 A peer group may hold a large share of all rows, so neither median puts a
 whole group into one task's memory.
 
-``exact_medians`` finds the exact interpolated median in three bounded
-passes. A mergeable quantile sketch (``percentile_approx``) first brackets
+``exact_medians`` first counts each group. A group of at most
+``small_group`` values (a checked bound, a few MB of buffer) takes Spark's
+exact ``percentile`` aggregate directly; when every group is that small
+(the driver learns only whether any is not), that is the whole plan. A larger group gets the exact
+interpolated median in three bounded passes: a mergeable quantile sketch (``percentile_approx``) first brackets
 the middle ranks of each group between two values ``lo`` and ``hi``.
 Counting the rows below, equal to and between them is again a partial
 aggregate. Only the rows strictly between ``lo`` and ``hi`` are ranked
@@ -36,18 +39,36 @@ def _wide(long: DataFrame, keys: Sequence[str], names: Sequence[str], col: str)
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column],
-                  accuracy: int = 10_000) -> DataFrame:
+                  accuracy: int = 10_000, small_group: int = 100_000) -> DataFrame:
     """Exact median of each value column per group, as double.
 
     ``values`` maps output names to columns. NULLs are skipped; a group
     whose values are all NULL gets no row for that column (NULL once the
     result is joined to its groups). With an even count the median is the
-    mean of the two middle values.
+    mean of the two middle values. Groups of at most ``small_group``
+    non-NULL values use the exact percentile aggregate; larger ones the
+    bracket method, so no task ever holds more than ``small_group`` values
+    of one group.
     """
     names = list(values)
     g = [*keys, _METRIC]
     v = F.col(_VALUE)
     long = _long(df, keys, values)
+    sizes = long.groupBy(*g).agg(F.count(v).alias("_n"))
+    large = sizes.where(F.col("_n") > small_group).select(*g)
+    if large.isEmpty():
+        # Every group is within the bound: one partial-aggregate pass.
+        direct = long.groupBy(*g).agg(F.percentile(v, 0.5).alias("_median"))
+        return _wide(direct, keys, names, "_median")
+    direct = (long.join(sizes.where(F.col("_n") <= small_group).select(*g), g, "left_semi")
+              .groupBy(*g).agg(F.percentile(v, 0.5).alias("_median")))
+    big = long.join(large, g, "left_semi")
+    return _wide(direct.unionByName(_bracket_medians(big, g, accuracy)), keys, names, "_median")
+
+
+def _bracket_medians(long: DataFrame, g: Sequence[str], accuracy: int) -> DataFrame:
+    """(group, ``_median``) of large groups without gathering any group in one task."""
+    v = F.col(_VALUE)
     delta = 3.0 / accuracy
     stats = (long.groupBy(*g)
              .agg(F.count(v).alias("_n"),
@@ -89,7 +110,7 @@ def exact_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, Colum
     missed = per_group.where(F.col("_missed") > 0).select(*g)
     fallback = (long.join(missed, g, "left_semi")
                 .groupBy(*g).agg(F.percentile(v, 0.5).alias("_median")))
-    return _wide(bracketed.unionByName(fallback), keys, names, "_median")
+    return bracketed.unionByName(fallback)
 
 
 def approx_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column],
