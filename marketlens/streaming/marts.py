@@ -6,22 +6,24 @@ query, so one checkpoint covers them all. Every micro-batch is
 1. filed into a bronze copy of each source, partitioned by the purchase
    month of the row's order and by batch id. Orders carry their own
    month. A line item, payment leg or review whose order is not there yet
-   waits in a pending table (one partition per batch, holding every row
-   still waiting after that batch) and is filed by the first batch that
-   brings its order. A replayed batch rewrites exactly its own partitions
-   from the same inputs, so a restart never doubles or loses rows.
+   is filed under a NULL month in its batch; the next batch takes those
+   waiting rows up again with its own and files them once their order has
+   come. A replayed batch rewrites exactly its own partitions from the same
+   inputs, so a restart never doubles or loses rows.
 2. used to find the mart partitions it can change (the purchase weeks or
-   months of its new orders and of the orders of every row it filed), and
-   those partitions are recomputed from the bronze month partitions that
-   hold them, then replaced with dynamic partition overwrite.
-
-So a batch reads the order index (order id and month of every order, two
-narrow columns), the previous pending rows and the bronze partitions of
-the months it touches; it never rescans the other months. No row is ever
-dropped for lateness. Order ids are unique, as in the orders export, so a
-row is filed under exactly one month. The touched partitions are bounded
-by the calendar (weeks or months), so they are gathered on the driver and
-turned into partition filters.
+   months of its new orders and of the orders of every row it filed; each
+   filed row keeps its order's mart partition), and those partitions are
+   recomputed from the bronze month partitions that hold them, then
+   replaced with dynamic partition overwrite.
+
+So a batch reads the order index (order id, month and mart partition of
+every order: narrow columns, restricted at once to the orders the batch
+needs), the rows still waiting after the previous batch and the bronze
+partitions of the months it touches; it never rescans the other months.
+No row is ever dropped for lateness. Order ids are unique, as in the
+orders export, so a row is filed under exactly one month. The touched
+partitions are bounded by the calendar (weeks or months), so they are
+gathered on the driver and turned into partition filters.
 """
 
 from __future__ import annotations
@@ -128,27 +130,22 @@ class StreamingMart:
     def bronze_path(self, table: str) -> str:
         return f"{self.root}/bronze/{table}"
 
-    def pending_path(self, table: str) -> str:
-        return f"{self.root}/pending/{table}"
-
-    def _read(self, path: str, table: str, partitions: tuple[str, ...]) -> DataFrame:
-        fields = SCHEMAS[table].fields + [
-            T.StructField(c, T.DateType() if c == _MONTH else T.LongType()) for c in partitions]
+    def _bronze(self, table: str) -> DataFrame:
+        """The bronze copy of ``table``; line items, legs and reviews also carry ``_part``."""
+        extra = [] if table == ORDERS else [T.StructField(_PART, T.DateType())]
+        fields = SCHEMAS[table].fields + extra + [T.StructField(_MONTH, T.DateType()),
+                                                  T.StructField(_BATCH, T.LongType())]
+        schema = T.StructType(fields)
         try:
-            return self.spark.read.schema(T.StructType(fields)).parquet(path)
+            return self.spark.read.schema(schema).parquet(self.bronze_path(table))
         except Exception:
-            empty = self.spark.createDataFrame([], SCHEMAS[table])
-            for c in partitions:
-                empty = empty.withColumn(c, F.lit(None).cast(
-                    "date" if c == _MONTH else "bigint"))
-            return empty
-
-    def _bronze(self, table: str) -> DataFrame:
-        return self._read(self.bronze_path(table), table, (_MONTH, _BATCH))
+            return self.spark.createDataFrame([], schema)
 
-    def _pending(self, table: str, batch_id: int) -> DataFrame:
-        df = self._read(self.pending_path(table), table, (_BATCH,))
-        return df.where(F.col(_BATCH) == batch_id).drop(_BATCH)
+    def _waiting(self, table: str, batch_id: int) -> DataFrame:
+        """Rows of ``table`` still without their order after batch ``batch_id``."""
+        df = self._bronze(table)
+        return (df.where(F.col(_MONTH).isNull() & (F.col(_BATCH) == batch_id))
+                .select(*SCHEMAS[table].fieldNames()))
 
     @staticmethod
     def _write(df: DataFrame, path: str, *partitions: str) -> None:
@@ -163,26 +160,25 @@ class StreamingMart:
         new_orders = rows[ORDERS]
         self._write(new_orders.withColumns({_MONTH: _purchase_month(new_orders), _BATCH: stamp}),
                     self.bronze_path(ORDERS), _MONTH, _BATCH)
+        children = [t for t in spec.sources if t != ORDERS]
+        waiting = {t: rows[t].unionByName(self._waiting(t, batch_id - 1)) for t in children}
         bronze_orders = self._bronze(ORDERS)
-        # The order index: one row per order (ids are unique), kept for this batch only.
-        index = bronze_orders.select("order_id", _MONTH,
-                                     spec.order_partition(bronze_orders).alias(_PART)).persist()
+        wanted = reduce(DataFrame.unionByName, [w.select("order_id") for w in waiting.values()])
+        # The index entries of the orders this batch's rows belong to, kept for this batch.
+        index = (bronze_orders.join(wanted, "order_id", "left_semi")
+                 .select("order_id", _MONTH, spec.order_partition(bronze_orders).alias(_PART))
+                 .persist())
         try:
-            touched = [new_orders.select(spec.order_partition(new_orders).alias(_PART))]
-            for t in spec.sources:
-                if t == ORDERS:
-                    continue
-                waiting = rows[t].unionByName(self._pending(t, batch_id - 1))
-                filed = waiting.join(index, "order_id")
-                self._write(filed.drop(_PART).withColumn(_BATCH, stamp),
+            for t in children:
+                self._write(waiting[t].join(index, "order_id", "left").withColumn(_BATCH, stamp),
                             self.bronze_path(t), _MONTH, _BATCH)
-                self._write(waiting.join(index, "order_id", "left_anti").withColumn(_BATCH, stamp),
-                            self.pending_path(t), _BATCH)
-                touched.append(filed.select(_PART))
-            parts = sorted({r[0] for r in reduce(DataFrame.unionByName, touched)
-                            .where(F.col(_PART).isNotNull()).distinct().collect()})
         finally:
             index.unpersist()
+        touched = [new_orders.select(spec.order_partition(new_orders).alias(_PART))]
+        touched += [self._bronze(t).where((F.col(_BATCH) == batch_id) & F.col(_MONTH).isNotNull())
+                    .select(_PART) for t in children]
+        parts = sorted({r[0] for r in reduce(DataFrame.unionByName, touched)
+                        .where(F.col(_PART).isNotNull()).distinct().collect()})
         if not parts:
             return
         months = sorted({m for p in parts for m in spec.months_of(p)})
@@ -191,9 +187,9 @@ class StreamingMart:
                   .where(spec.order_partition(bronze_orders).isin(parts))
                   .drop(_MONTH, _BATCH))
         ids = orders.select("order_id")
-        restricted = {t: self._bronze(t).where(in_months).drop(_MONTH, _BATCH)
+        restricted = {t: self._bronze(t).where(in_months).select(*SCHEMAS[t].fieldNames())
                       .join(ids, "order_id", "left_semi")
-                      for t in spec.sources if t != ORDERS}
+                      for t in children}
         restricted[ORDERS] = orders
         fresh = spec.compute(restricted, self.lookups)
         out = fresh.select(*[c for c in spec.columns if c != spec.partition_col],
@@ -208,7 +204,7 @@ class StreamingMart:
               available_now: bool = True) -> StreamingQuery:
         """Start the query over the Parquet file streams in ``source_dirs``.
 
-        Bronze and pending partitions are named by batch id, so the state
+        Bronze partitions are named by batch id, so the state
         under ``root`` belongs to one checkpoint; it defaults to a folder
         inside ``root`` so the two always move together.
         """

@@ -95,7 +95,8 @@ def test_rows_wait_for_their_order_and_replays_change_nothing(spark, scratch):
         staging.stg_order_payments(_payments(spark, payments)),
         staging.stg_orders(_orders(spark, orders))))
     assert first == again == sorted(map(tuple, batch.collect()))
-    assert spark.read.parquet(mart.bronze_path("order_payments")).count() == 3
+    filed = spark.read.parquet(mart.bronze_path("order_payments")).where("_month IS NOT NULL")
+    assert filed.count() == 3
 
 
 def test_week_across_two_months_is_recomputed_whole(spark, scratch):
