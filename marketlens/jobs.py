@@ -136,6 +136,13 @@ def run_mart_payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stored(spark, data_dir, "mart_payment_mix")
 
 
+def run_merchant_region_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant-month against the median of its state-and-category peers."""
+    from marketlens.plans.regional import region_benchmark
+    m = models(spark, data_dir)
+    return region_benchmark(m.merchant_monthly_kpis, m.dim_merchant)
+
+
 def run_peer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     m = models(spark, data_dir)
     return marts.peer_median_approx(m.merchant_monthly_kpis, m.dim_merchant)

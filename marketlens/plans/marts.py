@@ -82,7 +82,7 @@ def peer_medians(labelled: DataFrame, exact: bool = True, accuracy: int = 10_000
                           "category_peer_count"))
 
 
-def _materialized_peers(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
+def materialized_peers(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     """Labelled merchant-months, checkpointed to the shared folder.
 
     The exact median reads its input in several passes, and the benchmark
@@ -96,7 +96,7 @@ def _materialized_peers(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
 
 def category_peer_medians(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     """Exact peer medians of merchants listed in ``merchants`` (``dim_merchant``)."""
-    return peer_medians(_materialized_peers(kpis, merchants))
+    return peer_medians(materialized_peers(kpis, merchants))
 
 
 def peer_median_approx(kpis: DataFrame, merchants: DataFrame,
@@ -117,7 +117,7 @@ def benchmark(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     back; that group table is small, so adaptive execution broadcasts it
     instead of shuffling the merchant-months a second time.
     """
-    labelled = _materialized_peers(kpis, merchants)
+    labelled = materialized_peers(kpis, merchants)
     medians = peer_medians(labelled)
     out = labelled.join(medians, ["primary_category", "month_start"])
     gmv = F.col("gmv").cast("double")

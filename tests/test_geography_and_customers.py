@@ -1,4 +1,4 @@
-"""Date dimensions, merchant geography, repeat customers and delivery punctuality.
+"""Date dimensions, merchant geography, regional benchmarks, repeat customers and punctuality.
 
 All rows below are made up for the tests.
 """
@@ -116,3 +116,22 @@ def test_default_calendar(spark):
     first = days.where("date_day = DATE'2016-01-01'").first()
     assert (first.day_name, first.week_start, first.is_weekend) == ("Friday", D(2015, 12, 28), False)
     assert days.groupBy("date_day").count().where("count > 1").isEmpty()
+
+
+def test_regional_peers_are_cut_by_state(spark):
+    from pyspark.sql import functions as F
+
+    from marketlens.plans.regional import region_benchmark
+    jan = D(2018, 1, 1)
+    kpis = spark.createDataFrame(
+        [("m1", jan, 10, 1, 10.0), ("m2", jan, 30, 1, 30.0), ("m3", jan, 100, 2, 50.0)],
+        "merchant_id string, month_start date, gmv int, orders int, avg_order_value double"
+    ).withColumn("gmv", F.col("gmv").cast("decimal(28,2)"))
+    merchants = spark.createDataFrame(
+        [("m1", "A", "SP", "toys"), ("m2", "A", "SP", "toys"), ("m3", "B", "RJ", "toys")],
+        "merchant_id string, merchant_city string, merchant_state string, "
+        "primary_category string")
+    out = {r.merchant_id: r for r in region_benchmark(kpis, merchants).collect()}
+    assert (out["m1"].regional_median_gmv, out["m1"].regional_peer_count) == (20.0, 2)
+    assert out["m1"].gmv_vs_regional_median_pct == -0.5
+    assert (out["m3"].regional_median_gmv, out["m3"].gmv_vs_regional_median_pct) == (100.0, 0.0)
