@@ -152,6 +152,13 @@ def run_merchant_month_orders_approx(spark: SparkSession, data_dir: str) -> Data
     return marts.merchant_month_orders_approx(models(spark, data_dir).fct_orders)
 
 
+def run_category_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item-weighted review scores per purchase month and product category."""
+    from marketlens.plans.satisfaction import category_review_trend
+    m = models(spark, data_dir)
+    return category_review_trend(m.fct_orders, m.dim_product)
+
+
 def run_customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """People buying per month, and how many of them repeat or return."""
     from marketlens.plans.customers import customer_repeat_rate

@@ -1,4 +1,4 @@
-"""Date dimensions, merchant geography, regional benchmarks, repeat customers and punctuality.
+"""Date dimensions, geography, regional benchmarks, customers, punctuality and reviews.
 
 All rows below are made up for the tests.
 """
@@ -135,3 +135,33 @@ def test_regional_peers_are_cut_by_state(spark):
     assert (out["m1"].regional_median_gmv, out["m1"].regional_peer_count) == (20.0, 2)
     assert out["m1"].gmv_vs_regional_median_pct == -0.5
     assert (out["m3"].regional_median_gmv, out["m3"].gmv_vs_regional_median_pct) == (100.0, 0.0)
+
+
+def test_category_review_trend_weighs_by_item(spark):
+    from decimal import Decimal
+
+    from marketlens.plans.satisfaction import category_review_trend
+    orders = staging.stg_orders(raw(spark, "shop_orders", [
+        _order("o1", "c1", "delivered", T(2018, 1, 3)),
+        _order("o2", "c2", "delivered", T(2018, 1, 5)),
+        _order("o3", "c3", "delivered", T(2018, 1, 7)),
+        _order("o4", "c4", "canceled", T(2018, 1, 7))]))
+
+    def item(order_id, n):
+        return (order_id, n, "p1", "s1", T(2018, 1, 8), Decimal("10.00"), Decimal("1.00"))
+
+    items = staging.stg_order_items(raw(spark, "order_items", [
+        item("o1", 1), item("o1", 2), item("o1", 3), item("o2", 1), item("o3", 1),
+        item("o4", 1)]))
+    reviews = staging.stg_order_reviews(raw(spark, "order_reviews", [
+        ("r1", "o1", 5, None, None, T(2018, 1, 9), T(2018, 1, 9)),
+        ("r2", "o2", 1, None, None, T(2018, 1, 9), T(2018, 1, 9)),
+        ("r4", "o4", 1, None, None, T(2018, 1, 9), T(2018, 1, 9))]))
+    products = core.dim_product(
+        staging.stg_products(raw(spark, "products", [("p1", "beleza_saude", 1, 1, 1, 1, 1, 1, 1)])),
+        staging.stg_category_translation(raw(spark, "product_category_translation",
+                                             [("beleza_saude", "health_beauty")])))
+    fct = core.fct_orders(items, orders, reviews)
+    r = category_review_trend(fct, products).first()
+    assert (r.product_category, r.items, r.reviewed_items) == ("health_beauty", 5, 4)
+    assert (r.avg_review_score, r.low_score_share) == (4.0, 0.25)
