@@ -159,6 +159,13 @@ def run_category_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return category_review_trend(m.fct_orders, m.dim_product)
 
 
+def run_freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Freight against item revenue per purchase month and seller state."""
+    from marketlens.plans.freight import freight_share_by_state
+    m = models(spark, data_dir)
+    return freight_share_by_state(m.order_lines, m.stg_sellers)
+
+
 def run_customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """People buying per month, and how many of them repeat or return."""
     from marketlens.plans.customers import customer_repeat_rate

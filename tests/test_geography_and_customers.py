@@ -1,4 +1,4 @@
-"""Date dimensions, geography, regional benchmarks, customers, punctuality and reviews.
+"""Calendar, geography, regional peers, customers, punctuality, reviews and freight.
 
 All rows below are made up for the tests.
 """
@@ -165,3 +165,27 @@ def test_category_review_trend_weighs_by_item(spark):
     r = category_review_trend(fct, products).first()
     assert (r.product_category, r.items, r.reviewed_items) == ("health_beauty", 5, 4)
     assert (r.avg_review_score, r.low_score_share) == (4.0, 0.25)
+
+
+def test_freight_share_by_seller_state(spark):
+    from decimal import Decimal
+
+    from marketlens.plans.freight import freight_share_by_state
+    orders = staging.stg_orders(raw(spark, "shop_orders", [
+        _order("o1", "c1", "delivered", T(2018, 1, 3)),
+        _order("o2", "c2", "canceled", T(2018, 1, 5)),
+        _order("o3", "c3", "delivered", T(2018, 2, 7))]))
+    items = staging.stg_order_items(raw(spark, "order_items", [
+        ("o1", 1, "p1", "s1", T(2018, 1, 4), Decimal("30.00"), Decimal("6.00")),
+        ("o1", 2, "p1", "s1", T(2018, 1, 4), Decimal("10.00"), Decimal("2.00")),
+        ("o1", 3, "p1", "s9", T(2018, 1, 4), Decimal("10.00"), Decimal("2.00")),   # unknown seller
+        ("o2", 1, "p1", "s1", T(2018, 1, 6), Decimal("99.00"), Decimal("9.00")),   # canceled
+        ("o3", 1, "p1", "s2", T(2018, 2, 8), Decimal("0.00"), Decimal("5.00"))]))
+    sellers = staging.stg_sellers(raw(spark, "sellers", [
+        ("s1", "01001", "sao paulo", "SP"), ("s2", "20000", "rio", "RJ")]))
+    out = {r.seller_state: r for r in freight_share_by_state(
+        core.order_lines(items, orders), sellers).collect()}
+    sp, rj = out["SP"], out["RJ"]
+    assert (sp.items, sp.item_revenue, sp.freight_value) == (2, Decimal("40.00"), Decimal("8.00"))
+    assert (sp.freight_share, sp.avg_freight_per_item) == (0.2, 4.0)
+    assert (rj.freight_share, rj.avg_freight_per_item) == (None, 5.0)
