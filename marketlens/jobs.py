@@ -166,6 +166,12 @@ def run_freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight_share_by_state(m.order_lines, m.stg_sellers)
 
 
+def run_merchant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merchants still selling in each month after their first delivered sale."""
+    from marketlens.plans.cohorts import merchant_cohort_retention
+    return merchant_cohort_retention(models(spark, data_dir).merchant_monthly_kpis)
+
+
 def run_customer_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """People buying per month, and how many of them repeat or return."""
     from marketlens.plans.customers import customer_repeat_rate

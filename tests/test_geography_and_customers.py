@@ -189,3 +189,16 @@ def test_freight_share_by_seller_state(spark):
     assert (sp.items, sp.item_revenue, sp.freight_value) == (2, Decimal("40.00"), Decimal("8.00"))
     assert (sp.freight_share, sp.avg_freight_per_item) == (0.2, 4.0)
     assert (rj.freight_share, rj.avg_freight_per_item) == (None, 5.0)
+
+
+def test_merchant_cohorts(spark):
+    from marketlens.plans.cohorts import merchant_cohort_retention
+    jan, feb, mar = D(2018, 1, 1), D(2018, 2, 1), D(2018, 3, 1)
+    kpis = spark.createDataFrame(
+        [("m1", jan), ("m2", jan), ("m1", mar), ("m3", feb), ("m3", mar), ("m2", mar)],
+        "merchant_id string, month_start date")
+    out = {(r.cohort_month, r.month_start): r for r in merchant_cohort_retention(kpis).collect()}
+    assert set(out) == {(jan, jan), (jan, mar), (feb, feb), (feb, mar)}
+    assert (out[(jan, mar)].cohort_size, out[(jan, mar)].active_merchants,
+            out[(jan, mar)].months_since_first, out[(jan, mar)].retention_rate) == (2, 2, 2, 1.0)
+    assert out[(feb, feb)].retention_rate == 1.0
