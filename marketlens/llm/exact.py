@@ -34,12 +34,13 @@ def duplicate_report(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(True).alias("kept"), "text_sha256")
 
-    # Rows alike in all three columns are counted here and laid out again below.
+    # Rows alike in all three columns are counted here and laid out again below. The groups are
+    # stored, so that Spark can split a large one among the tasks of the join.
     again = (rows.filter(repeated(key)).groupBy("text_sha256", "doc_id", "length")
              .agg(F.count("*").alias("rows")))
     rank = F.struct(-F.col("length"), F.col("doc_id").isNull(), F.col("doc_id"))
     groups = again.groupBy("text_sha256").agg(
-        F.min(rank).alias("best"), F.sum("rows").alias("group_size"))
+        F.min(rank).alias("best"), F.sum("rows").alias("group_size")).checkpoint()
     dealt = (again.join(groups, "text_sha256")
              .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("rows")))))
     return once.unionByName(dealt.select(
