@@ -19,12 +19,13 @@ def text_function(start: Callable[[], Callable[[bytes], object]],
 
     ``start`` is called once per task and returns the function from one UTF-8
     text to its value; NULL texts reach it as empty ones. ``bytes.split()``
-    cuts such a text at exactly the white space of ``SPACE``.
+    cuts such a text at exactly the white space of ``SPACE``. Given a struct
+    column instead, the function gets each row's fields as a dictionary.
     """
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         value = start()
         for batch in batches:
-            texts = batch.cast(pa.binary())
+            texts = batch if pa.types.is_struct(batch.type) else batch.cast(pa.binary())
             yield pa.array((value(t.as_py() or b"") for t in texts), returns, size=len(texts))
 
     return F.arrow_udf(run, sql_type)

@@ -6,13 +6,30 @@ Each function takes (spark, data_dir) and covers every row and the whole texts.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, exact, mixing, quality, simhash
+from marketlens.llm import (
+    bpe, exact, language, licenses, lines, mixing, passages, quality, shards, simhash)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard licence notices found in each document."""
+    return licenses.license_matches(_documents(spark, data_dir), licenses.standard_notices(spark))
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines that repeat an earlier one exactly or but for one word."""
+    return lines.repeated_lines(_documents(spark, data_dir))
+
+
+def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents in 40 shards of near-equal bytes, copies of a text together."""
+    return shards.balanced_shards(_documents(spark, data_dir), shards=40).withColumns(
+        {"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+
+
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document and the SHA-256 of its ids and of its decoded text."""
     coded = bpe.decoded(bpe.encoded(_documents(spark, data_dir)))
@@ -20,6 +37,16 @@ def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, learnt from the labels of those not held out."""
+    docs = _documents(spark, data_dir)
+    apart = language.held_out(F.col("doc_id"))
+    trees = language.learn(docs.filter(~apart & F.col("doc_id").isNotNull()))
+    return docs.select("doc_id", apart.alias("held_out"),
+                       language.predicted_language(docs, trees).alias("found")).select(
+        "doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document the one that stays for its text, and the size of their group."""
     return exact.duplicate_report(_documents(spark, data_dir))
@@ -40,6 +67,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
                        "base_failed", "kept", "good")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words each document keeps once passages of 35 words found elsewhere are cut out."""
+    rows = passages.without_repeats(_documents(spark, data_dir), window=35)
+    return rows.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest doc_id among its near duplicates."""
     return simhash.near_duplicates(_documents(spark, data_dir), shingle=3, distance=2)
