@@ -142,8 +142,10 @@ class WordPairs:
         return [symbol for symbol in symbols if symbol >= 0]
 
 
-#: One coder per worker process: what it has learnt of words serves its later tasks.
-_word_pairs = lru_cache(maxsize=1)(WordPairs)
+@lru_cache(maxsize=1)
+def _word_pairs(definition: str) -> WordPairs:
+    """One coder per worker process: what it has learnt of words serves its later tasks."""
+    return WordPairs(definition)
 
 
 def _coder(docs: DataFrame, path: str | None):

@@ -88,7 +88,8 @@ def license_matches(docs: DataFrame, notices: DataFrame, doc_id: str = "doc_id",
     bands = templates.select("license", "template", "count",
                              F.posexplode(_min_hashes(F.col("template"))).alias("band", "value"))
     share = F.size(F.array_intersect("template", "window")) / F.col("count")
-    matches = (windows.join(bands, ["count", "band", "value"])
+    # The driver holds every template above, so their bands are small enough to broadcast.
+    matches = (windows.join(F.broadcast(bands), ["count", "band", "value"])
                .select("doc_id", "text_id", "count", "first_word", "license", share.alias("share"))
                .filter(F.col("share") >= containment)
                .groupBy("doc_id", "text_id", "count", "first_word")

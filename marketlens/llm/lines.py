@@ -11,13 +11,15 @@ edited word, at least half of the line, is also found in another line. That is
 checked first, so few lines need variants.
 """
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bloom import hash_filter
-from marketlens.llm.common import WordIds, powers, running_hash, text_function
+from marketlens.llm.common import SPACE, WORD, WordIds, powers, running_hash, text_function
 
 _LONGS = pa.list_(pa.int64())
 _MIX = 0x9E3779B97F4A7C15
@@ -30,22 +32,25 @@ def _seal(hashes: np.ndarray, *marks: int) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
 
 
-def _halves(least_words: int):
-    def start():
-        known = WordIds()
+def _halves(line: Column, least_words: int) -> Column:
+    """Hashes of the first and the last half of a line, as part of either line of a pair.
 
-        def halves(line: bytes) -> np.ndarray:
-            ids = known.of(line.split())
-            if len(ids) < least_words:
-                return []
-            sums, out = running_hash(ids), []
-            for longer in (len(ids), len(ids) + 1):  # words of the longer line of a pair
-                half = longer // 2
-                tail = (sums[-1:] - sums[-1 - half]) * powers(len(ids) - half + 1, inverse=True)[-1:]
-                out += [_seal(sums[half:half + 1], longer, 1), _seal(tail, longer, 2)]
-            return np.concatenate(out)
-        return halves
-    return text_function(start, _LONGS, "array<long>")
+    Of two lines one word apart, the longer of ``n`` words, the first or the
+    last ``n // 2`` words are equal.
+    """
+    split = F.split(F.regexp_replace(line, f"^{SPACE}+|{SPACE}+$", ""), f"{SPACE}+")
+
+    def hashes(words: Column) -> Column:
+        count = F.size(words)
+        parts = []
+        for longer in (count, count + 1):
+            half = F.floor(longer / 2).cast("int")
+            parts += [F.xxhash64(F.lit("first"), longer, F.slice(words, 1, half)),
+                      F.xxhash64(F.lit("last"), longer, F.slice(words, count - half + 1, half))]
+        return F.when(count >= least_words, F.array(*parts))
+
+    # The one-element array binds the words, which would else be split again for every part.
+    return F.transform(F.array(split), hashes)[0]
 
 
 def _variants():
@@ -83,48 +88,53 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     left alone. A line goes if an earlier one (by doc_id, then line_no; NULL
     ids come first) has the same text or, with ``least_words`` words or more,
     differs from it in one word. It is reported with the earliest such line.
-    Repeated rows of one document count as one. NULL texts have no lines;
+    Repeated rows of one document hold the same lines at the same places, so neither
+    makes the other go. NULL texts have no lines;
     further columns of ``docs`` are ignored.
     """
     lines = (docs.select(docs[doc_id].alias("doc_id"), F.posexplode(F.split(docs[text], "\n"))
                          .alias("line_no", "line"))
-             .filter(F.col("line").rlike(r"[^\x20\x09-\x0D]")).withColumn("key", F.md5("line")))
-    first = (lines.groupBy("key").agg(F.min(F.struct("doc_id", "line_no")).alias("first")).checkpoint())
-
-    halves = lines.select("key", F.explode(_halves(least_words)("line")).alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("key").alias("a"), F.max("key").alias("b"))
+             .filter(F.col("line").rlike(WORD)).withColumn("key", F.unhex(F.md5("line"))))
+    key_id, place = F.xxhash64("key"), F.struct("doc_id", "line_no")
+    first = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).checkpoint()
+
+    # Lines that share a half with another line, each once.
+    halved = lines.withColumn("halves", _halves(F.col("line"), least_words))
+    shared = (halved.select(key_id.alias("id"), F.explode("halves").alias("half"))
+              .groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .filter("a <> b").select("half").checkpoint())
-    near = halves.join(shared, "half", "left_semi").select("key").distinct().checkpoint()
-    likely = hash_filter(near.select(F.xxhash64("key")), near.count())(F.xxhash64("key"))
-    texts = (lines.filter(likely).groupBy("key").agg(F.any_value("line").alias("line"))
-             .join(near, "key", "left_semi").join(first, "key").checkpoint())
+    found = hash_filter(shared, shared.count())
+    likely = reduce(Column.__or__, [found(F.coalesce(F.col("halves")[i], F.lit(0))) for i in range(4)])
+    texts = (halved.filter(F.col("halves").isNotNull()).filter(likely).groupBy("key")
+             .agg(F.any_value("line").alias("line")).join(first, "key")
+             .select(key_id.alias("id"), "key", "line", "first").checkpoint())
 
     # Roles: 0 a word replaced, 1 a word left out, 2 the line itself, met by those of role 1.
-    found = texts.select("first", "key", _variants()("line").alias("of"))
-    variants = found.select("first", "key", F.explode(F.concat(*[
-        F.transform(f"of.{name}", lambda h: F.struct(F.lit(role).alias("role"), h.alias("hash")))
-        for role, name in enumerate(("replaced", "shorter", "whole"))])).alias("v")).select(
-            "first", "key", "v.*").checkpoint()
-    earliest = F.struct("first", "key")
-    groups = (variants.groupBy("hash").agg(
-        F.count("*").alias("rows"),
-        *[F.min(F.when(F.col("role") == role, earliest)).alias(f"of{role}") for role in range(3)])
-        .filter("rows > 1").checkpoint())
+    def in_role(role: int, name: str) -> Column:
+        return F.transform(f"of.{name}", lambda h: F.struct(F.lit(role).alias("role"), h.alias("hash")))
+
+    variants = texts.select("id", _variants()("line").alias("of")).select("id", F.explode(F.concat(
+        in_role(0, "replaced"), in_role(1, "shorter"), in_role(2, "whole"))).alias("v")).select("id", "v.*")
+    repeated = hash_filter(variants.select("hash"), variants.count(), times=2)
+    met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
+    earliest = F.struct("first", "id")
+    groups = met.groupBy("hash").agg(*[
+        F.min(F.when(F.col("role") == role, earliest)).alias(f"of{role}") for role in range(3)]).checkpoint()
     other = F.when(F.col("role") == 0, F.col("of0")).when(F.col("role") == 1, F.col("of2")).otherwise(
         F.col("of1"))
-    best = (variants.join(groups, "hash").withColumn("kept", other)
-            .filter(F.col("kept.first") < F.col("first")).groupBy("key").agg(F.min("kept").alias("kept")))
-    kept_texts = texts.select(F.col("key").alias("kept_key"), F.col("line").alias("kept"))
-    checked = (best.select("key", F.col("kept.first").alias("near"), F.col("kept.key").alias("kept_key"))
-               .join(texts.select("key", "line"), "key").join(kept_texts, "kept_key")
-               .filter(_one_word_apart()(F.struct("line", "kept"))).select("key", "near"))
+    best = (met.join(groups, "hash").withColumn("kept", other)
+            .filter(F.col("kept.first") < F.col("first")).groupBy("id").agg(F.min("kept").alias("kept")))
+    near = (best.select("id", F.col("kept.first").alias("near"), F.col("kept.id").alias("kept_id"))
+            .join(texts.select("id", "key", "line"), "id")
+            .join(texts.select(F.col("id").alias("kept_id"), F.col("line").alias("kept")), "kept_id")
+            .filter(_one_word_apart()(F.struct("line", "kept"))).select("key", "near"))
 
     # Only lines found twice, or near an earlier one, are joined back.
-    keeps = first.join(checked, "key", "left").checkpoint()
-    own, near_first = F.struct("doc_id", "line_no"), F.col("near").isNotNull() & (F.col("near") < F.col("first"))
-    keep = F.when(near_first, F.col("near")).otherwise(F.col("first"))
-    return (lines.select("doc_id", "line_no", "key").distinct().join(keeps, "key")
-            .withColumn("keep", keep).filter(F.col("keep") < own)
+    keeps = first.join(near, "key", "left").filter("rows > 1 or near is not null").checkpoint()
+    back = hash_filter(keeps.select(key_id), keeps.count())(key_id)
+    nearer = F.coalesce(F.col("near") < F.col("first"), F.lit(False))
+    return (lines.select("doc_id", "line_no", "key").filter(back).join(keeps, "key")
+            .withColumn("keep", F.when(nearer, F.col("near")).otherwise(F.col("first")))
+            .filter(F.col("keep") < place)
             .select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"),
-                    F.col("keep.line_no").alias("keep_line_no"),
-                    near_first.cast("int").alias("words_apart")))
+                    F.col("keep.line_no").alias("keep_line_no"), nearer.cast("int").alias("words_apart")))
