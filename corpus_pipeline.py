@@ -34,7 +34,7 @@ def source_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The token ids of each document and the text they decode to."""
-    return bpe.decoded(bpe.encoded(docs))
+    return bpe.coded(docs)
 
 
 STAGES = [

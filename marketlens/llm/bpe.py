@@ -18,11 +18,11 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 _NEVER = 1 << 62
 _SHORT = 200
 _ID_BITS = 24
+_ROWS = 250
 
 
 def byte_letters() -> list[str]:
@@ -44,7 +44,7 @@ def byte_letters() -> list[str]:
 class WordPairs:
     """The encoder and decoder of one vocabulary file, given as its JSON text."""
 
-    def __init__(self, definition: str, remembered: int = 500_000):
+    def __init__(self, definition: str, remembered: int = 150_000):
         parts = json.loads(definition)
         model, added = parts["model"], parts["added_tokens"]
         ids = dict(model["vocab"])
@@ -148,42 +148,32 @@ def _word_pairs(definition: str) -> WordPairs:
     return WordPairs(definition)
 
 
-def _coder(docs: DataFrame, path: str | None):
-    """A function that gives a task its :class:`WordPairs`; the file's text is broadcast."""
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    with open(path, encoding="utf-8") as file:
-        definition = docs.sparkSession.sparkContext.broadcast(file.read())
-    return lambda: _word_pairs(definition.value)
-
-
-def encoded(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
-            vocabulary: str | None = None) -> DataFrame:
-    """One row per document: doc_id, n_tokens, tokens (packed little-endian 32-bit ids).
+def coded(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
+          vocabulary: str | None = None) -> DataFrame:
+    """One row per document: doc_id, n_tokens, tokens, decoded.
 
+    ``tokens`` packs the ids as little-endian unsigned 32-bit integers, ready
+    for a training file; ``decoded`` is the text they stand for.
     ``vocabulary`` is a vocabulary file the calling machine can read, by
     default ``word_bpe_49k.json`` in the folder ``TOKENIZER_DIR`` names. NULL
     texts count as empty and have no tokens. Repeated rows stay repeated;
     further columns of ``docs`` are ignored.
     """
-    start = _coder(docs, vocabulary)
-
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = start()
-        for batch in batches:
-            yield pa.array((coder.encode(t.as_py() or "") for t in batch), pa.binary(), size=len(batch))
-
-    return (docs.select(docs[doc_id].alias("doc_id"),
-                        F.arrow_udf(encode, "binary")(docs[text]).alias("tokens"))
-            .select("doc_id", F.expr("octet_length(tokens) div 4").alias("n_tokens"), "tokens"))
-
-
-def decoded(encodings: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """Add ``decoded``, the text that the column ``tokens`` stands for."""
-    start = _coder(encodings, vocabulary)
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        coder = start()
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        coder = _word_pairs(definition.value)
         for batch in batches:
-            yield pa.array((coder.decode(t.as_py()) for t in batch), pa.string(), size=len(batch))
-
-    return encodings.withColumn("decoded", F.arrow_udf(decode, "string")("tokens"))
+            for start in range(0, len(batch), _ROWS):  # results are larger than texts
+                part = batch.slice(start, _ROWS)
+                tokens = [coder.encode(text.as_py() or "") for text in part.column(1)]
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array([len(ids) // 4 for ids in tokens], pa.int64()),
+                     pa.array(tokens, pa.binary()), pa.array(map(coder.decode, tokens), pa.string())],
+                    ["doc_id", "n_tokens", "tokens", "decoded"])
+
+    kind = docs.schema[doc_id].dataType.simpleString()
+    return docs.select(docs[doc_id].alias("doc_id"), docs[text]).mapInArrow(
+        code, f"doc_id {kind}, n_tokens long, tokens binary, decoded string")

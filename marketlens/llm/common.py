@@ -34,7 +34,7 @@ def text_function(start: Callable[[], Callable[[bytes], object]],
 class WordIds(dict):
     """64-bit ids of words, remembered up to ``limit`` words at a time."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 

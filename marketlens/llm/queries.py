@@ -32,7 +32,7 @@ def byte_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of each document and the SHA-256 of its ids and of its decoded text."""
-    coded = bpe.decoded(bpe.encoded(_documents(spark, data_dir)))
+    coded = bpe.coded(_documents(spark, data_dir))
     return coded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
 

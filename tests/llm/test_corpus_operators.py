@@ -118,7 +118,7 @@ def test_encoding_is_that_of_the_tokenizers_library(docs, rows):
         ids = library.encode(row[1] or "", add_special_tokens=False).ids
         expected[row[0], len(ids), b"".join(i.to_bytes(4, "little") for i in ids),
                  library.decode(ids, skip_special_tokens=False)] += 1
-    found = bpe.decoded(bpe.encoded(docs)).collect()
+    found = bpe.coded(docs).collect()
     assert Counter((r[0], r[1], bytes(r[2]), r[3]) for r in found) == expected
 
 
