@@ -12,7 +12,6 @@ import json
 import os
 import unicodedata
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +43,7 @@ def byte_letters() -> list[str]:
 class WordPairs:
     """The encoder and decoder of one vocabulary file, given as its JSON text."""
 
-    def __init__(self, definition: str, remembered: int = 150_000):
+    def __init__(self, definition: str, remembered: int = 100_000):
         parts = json.loads(definition)
         model, added = parts["model"], parts["added_tokens"]
         ids = dict(model["vocab"])
@@ -142,12 +141,6 @@ class WordPairs:
         return [symbol for symbol in symbols if symbol >= 0]
 
 
-@lru_cache(maxsize=1)
-def _word_pairs(definition: str) -> WordPairs:
-    """One coder per worker process: what it has learnt of words serves its later tasks."""
-    return WordPairs(definition)
-
-
 def coded(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
           vocabulary: str | None = None) -> DataFrame:
     """One row per document: doc_id, n_tokens, tokens, decoded.
@@ -164,7 +157,7 @@ def coded(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _word_pairs(definition.value)
+        coder = WordPairs(definition.value)
         for batch in batches:
             for start in range(0, len(batch), _ROWS):  # results are larger than texts
                 part = batch.slice(start, _ROWS)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import WORD, numbered, whole_row
 
 _BUCKETS_LOG2 = 16
+_MOST_BROADCAST = 50_000
 
 
 def fill_to_caps(sources: DataFrame, budget: float, most_epochs: float) -> DataFrame:
@@ -78,6 +79,8 @@ def repetitions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     plans = plans.join(cuts.withColumnRenamed("name", "cut_name"),
                        F.col("name").eqNullSafe(F.col("cut_name")), "left").checkpoint()
 
+    if plans.count() <= _MOST_BROADCAST:  # one row per source; beyond that, rows meet it in a shuffle
+        plans = F.broadcast(plans)
     planned = rows.join(plans, rows["source"].eqNullSafe(plans["name"])).withColumn("bucket", bucket)
 
     def taken(table: DataFrame, extra: Column) -> DataFrame:
