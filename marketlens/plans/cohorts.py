@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window, functions as F
 
 from marketlens.functions.arith import safe_divide
-from marketlens.plans.marts import KPI_CTES
-from marketlens.plans.sql import with_ctes
 
 COHORT_COLUMNS = ("cohort_month", "month_start", "months_since_first", "cohort_size",
                   "active_merchants", "retention_rate")
@@ -39,17 +37,3 @@ def merchant_cohort_retention(kpis: DataFrame) -> DataFrame:
         F.months_between("month_start", "cohort_month").cast("bigint").alias("months_since_first"),
         "cohort_size", "active_merchants",
         safe_divide(F.col("active_merchants"), F.col("cohort_size")).alias("retention_rate"))
-
-
-MERCHANT_COHORT_RETENTION_SQL = with_ctes(*KPI_CTES, """tagged AS (
-  SELECT merchant_id, month_start,
-         min(month_start) OVER (PARTITION BY merchant_id) AS cohort_month
-  FROM (SELECT DISTINCT merchant_id, month_start FROM merchant_monthly_kpis))""", select="""
-SELECT t.cohort_month, t.month_start,
-       CAST(date_diff('month', t.cohort_month, t.month_start) AS BIGINT) AS months_since_first,
-       s.cohort_size, CAST(count(*) AS BIGINT) AS active_merchants,
-       count(*) / s.cohort_size AS retention_rate
-FROM tagged t
-JOIN (SELECT cohort_month, CAST(count(*) AS BIGINT) AS cohort_size FROM tagged
-      WHERE month_start = cohort_month GROUP BY 1) s USING (cohort_month)
-GROUP BY t.cohort_month, t.month_start, s.cohort_size""")

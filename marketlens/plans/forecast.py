@@ -19,8 +19,6 @@ from pyspark.sql import DataFrame, Window, functions as F
 from marketlens.operators import arima
 from marketlens.operators.ranking import top_groups
 from marketlens.operators.series import regularize
-from marketlens.plans.marts import WEEKLY_CTES
-from marketlens.plans.sql import with_ctes
 
 HORIZON = 4
 CONFIDENCE = 0.9
@@ -92,8 +90,12 @@ def fixed_order_forecast(series: DataFrame, horizon: int = HORIZON,
 def _fit_group(horizon: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
-        y = pdf["total_sales"].astype(float).to_numpy()
-        m = arima.auto_arima(y, horizon)
+        sales = pdf["total_sales"].astype(float)
+        known = sales.loc[sales.first_valid_index():sales.last_valid_index()]
+        y = known.interpolate().to_numpy()
+        # Weeks without sales at the end are forecast too, so that the horizon starts after them.
+        open_weeks = len(sales) - 1 - sales.index.get_loc(sales.last_valid_index())
+        m = arima.auto_arima(y, horizon + open_weeks)
         return pd.DataFrame([{
             "product_category": pdf["product_category"].iloc[0],
             "ar_order": len(m.ar), "diff_order": m.d, "ma_order": len(m.ma),
@@ -102,21 +104,24 @@ def _fit_group(horizon: int):
             "ma_coefficients": [float(v) for v in m.ma],
             "sigma2": float(m.sigma2), "aicc": float(m.aicc), "observations": int(len(y)),
             "last_week": pdf["week_start"].iloc[-1], "horizon": int(horizon),
-            "forecast_mean": m.mean, "forecast_se": m.se}])
+            "forecast_mean": m.mean[open_weeks:],
+            "forecast_se": None if m.se is None else m.se[open_weeks:]}])
     return fit
 
 
 def fit_models(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
     """One fitted ARIMA model row per series (``applyInPandas`` per category).
 
-    Weeks with NULL sales (no priced item) cannot be fitted and are left
-    out of the fit.
+    Weeks with NULL sales (no priced item) between others are interpolated for
+    the fit. The forecast starts after the last week of the series, whether or
+    not that week has sales. A series without any sales has no model.
     """
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(arima)
-    clean = series.where(F.col("total_sales").isNotNull()).select(
-        "product_category", "week_start", "total_sales")
+    priced = series.where(F.col("total_sales").isNotNull()).select("product_category").distinct()
+    clean = series.select("product_category", "week_start", "total_sales").join(
+        priced, "product_category", "left_semi")
     return clean.groupBy("product_category").applyInPandas(_fit_group(horizon), MODEL_SCHEMA)
 
 
@@ -159,63 +164,3 @@ def actuals_and_forecast(weekly: DataFrame, predictions: DataFrame) -> DataFrame
 
 
 # ---------------------------------------------------------------------------
-# Cross-check SQL (DuckDB).
-
-TOP_CATEGORIES_CTE = """top_categories AS (
-  SELECT product_category, category_sales,
-         row_number() OVER (ORDER BY category_sales DESC NULLS LAST, product_category) AS sales_rank
-  FROM (SELECT product_category, sum(total_sales) AS category_sales
-        FROM mart_weekly_category_sales GROUP BY 1)
-  QUALIFY sales_rank <= 10)"""
-
-TRAINING_CTE = """forecast_training_set AS (
-  SELECT week_start, product_category, CAST(total_sales AS DOUBLE) AS total_sales
-  FROM mart_weekly_category_sales
-  WHERE product_category IN (SELECT product_category FROM top_categories))"""
-
-GRID_CTE = """grid AS (
-  SELECT product_category, CAST(unnest(generate_series(min(week_start), max(week_start),
-         INTERVAL 7 DAY)) AS DATE) AS week_start
-  FROM forecast_training_set GROUP BY 1),
-placed AS (
-  SELECT g.product_category, g.week_start, t.total_sales, t.week_start IS NULL AS imputed
-  FROM grid g LEFT JOIN forecast_training_set t USING (product_category, week_start))"""
-
-REGULARIZED_CTE = """weekly_series_regularized AS (
-  SELECT p.product_category, p.week_start,
-         CASE WHEN NOT p.imputed THEN p.total_sales ELSE
-           b.total_sales + (a.total_sales - b.total_sales)
-             * (p.week_start - b.week_start) / (a.week_start - b.week_start) END AS total_sales,
-         p.imputed
-  FROM placed p
-  LEFT JOIN LATERAL (SELECT week_start, total_sales FROM forecast_training_set t
-                     WHERE t.product_category = p.product_category AND t.week_start < p.week_start
-                     ORDER BY week_start DESC LIMIT 1) b ON true
-  LEFT JOIN LATERAL (SELECT week_start, total_sales FROM forecast_training_set t
-                     WHERE t.product_category = p.product_category AND t.week_start > p.week_start
-                     ORDER BY week_start LIMIT 1) a ON true)"""
-
-FORECAST_CTES = (*WEEKLY_CTES, TOP_CATEGORIES_CTE, TRAINING_CTE)
-
-TOP_CATEGORIES_SQL = with_ctes(*FORECAST_CTES, select="SELECT * FROM top_categories")
-FORECAST_TRAINING_SET_SQL = with_ctes(*FORECAST_CTES, select="SELECT * FROM forecast_training_set")
-WEEKLY_SERIES_REGULARIZED_SQL = with_ctes(*FORECAST_CTES, GRID_CTE, REGULARIZED_CTE,
-                                          select="SELECT * FROM weekly_series_regularized")
-WEEKLY_SERIES_ZERO_FILL_SQL = with_ctes(*FORECAST_CTES, GRID_CTE, select="""
-SELECT product_category, week_start,
-       CASE WHEN imputed THEN 0.0 ELSE total_sales END AS total_sales, imputed
-FROM placed""")
-
-# ARIMA(0,1,0) without drift: last value, variance h * mean squared change.
-FORECAST_FIXED_ORDER_SQL = with_ctes(*FORECAST_CTES, GRID_CTE, REGULARIZED_CTE, select="""
-SELECT s.product_category, CAST(s.last_week + INTERVAL (7 * h) DAY AS DATE) AS week_start,
-       s.last_value AS forecast_value,
-       s.last_value - 1.6448536269514722 * sqrt(h * s.s2) AS prediction_interval_lower_bound,
-       s.last_value + 1.6448536269514722 * sqrt(h * s.s2) AS prediction_interval_upper_bound
-FROM (SELECT product_category, max(week_start) AS last_week,
-             arg_max(total_sales, week_start) AS last_value,
-             sum(change * change) / nullif(count(*) - 1, 0) AS s2
-      FROM (SELECT *, total_sales - lag(total_sales) OVER (PARTITION BY product_category
-                                                           ORDER BY week_start) AS change
-            FROM weekly_series_regularized)
-      GROUP BY 1) s, range(1, 5) r(h)""")

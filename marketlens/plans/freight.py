@@ -12,10 +12,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlens.functions.arith import safe_divide
 from marketlens.functions.dates import month_start
-from marketlens.plans.core import FCT_ORDERS_CTES
 from marketlens.plans.marts import DELIVERED
-from marketlens.plans.sql import with_ctes
-from marketlens.plans.staging import STG_SELLERS_CTE
 
 FREIGHT_SHARE_COLUMNS = ("month_start", "seller_state", "items", "item_revenue",
                          "freight_value", "freight_share", "avg_freight_per_item")
@@ -42,15 +39,3 @@ def freight_share_by_state(lines: DataFrame, sellers: DataFrame,
                       safe_divide(F.col("freight_value"), F.col("item_revenue"))
                       .alias("freight_share"),
                       "avg_freight_per_item")
-
-
-FREIGHT_SHARE_BY_STATE_SQL = with_ctes(*FCT_ORDERS_CTES, STG_SELLERS_CTE, select="""
-SELECT CAST(date_trunc('month', f.order_purchase_date) AS DATE) AS month_start,
-       s.seller_state, CAST(count(*) AS BIGINT) AS items, sum(f.item_revenue) AS item_revenue,
-       sum(f.freight_value) AS freight_value,
-       CAST(sum(f.freight_value) AS DOUBLE) / nullif(CAST(sum(f.item_revenue) AS DOUBLE), 0)
-         AS freight_share,
-       avg(CAST(f.freight_value AS DOUBLE)) AS avg_freight_per_item
-FROM fct_orders f JOIN stg_sellers s ON f.merchant_id = s.seller_id
-WHERE f.order_status = 'delivered'
-GROUP BY 1, 2""")

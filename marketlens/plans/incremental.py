@@ -101,8 +101,10 @@ class BenchmarkTable:
             staging.stg_order_items(full["order_items"]).join(ids, "order_id", "left_semi"),
             in_months,
             staging.stg_order_reviews(full["order_reviews"].join(ids, "order_id", "left_semi")))
-        dim = self.store.write(dim, "state", "dim_merchant")
+        # The merchants are stored last: a run stopped before that finds the same changes again.
+        dim = dim.checkpoint()
         self._write(marts.benchmark(marts.merchant_monthly_kpis(fct), dim))
+        self.store.write(dim, "state", "dim_merchant")
         return self.read()
 
 

@@ -16,9 +16,6 @@ from marketlens.functions.arith import safe_divide
 from marketlens.functions.dates import month_start, week_start
 from marketlens.operators.quantiles import approx_medians, exact_medians
 from marketlens.operators.shares import share_of_total
-from marketlens.plans.core import (
-    FCT_ORDERS_CTES, FCT_PAYMENTS_CTES, MERCHANT_CTES, PRODUCT_CTES)
-from marketlens.plans.sql import with_ctes
 
 DELIVERED = "delivered"
 CANCELED = "canceled"
@@ -174,85 +171,3 @@ def merchant_month_orders_approx(fct: DataFrame, relative_error: float = 0.01,
 
 
 # ---------------------------------------------------------------------------
-# Cross-check SQL (DuckDB).
-
-KPIS_CTE = """merchant_monthly_kpis AS (
-  SELECT merchant_id, CAST(date_trunc('month', order_purchase_date) AS DATE) AS month_start,
-         sum(item_revenue) AS gmv, count(DISTINCT order_id) AS orders,
-         CAST(sum(item_revenue) AS DOUBLE) / count(DISTINCT order_id) AS avg_order_value,
-         avg(review_score) AS avg_review_score, avg(delivery_days) AS avg_delivery_days
-  FROM fct_orders WHERE order_status = 'delivered'
-  GROUP BY 1, 2)"""
-
-LABELLED_CTE = """labelled AS (
-  SELECT k.*, m.merchant_city, m.merchant_state, m.primary_category
-  FROM merchant_monthly_kpis k JOIN dim_merchant m ON k.merchant_id = m.merchant_id)"""
-
-# The median is the middle value, or the mean of the two middle values.
-PEER_MEDIANS_CTE = """ranked_gmv AS (
-  SELECT primary_category, month_start, CAST(gmv AS DOUBLE) AS v,
-         row_number() OVER (PARTITION BY primary_category, month_start ORDER BY gmv) AS r,
-         count(*) OVER (PARTITION BY primary_category, month_start) AS n
-  FROM labelled WHERE gmv IS NOT NULL),
-ranked_aov AS (
-  SELECT primary_category, month_start, avg_order_value AS v,
-         row_number() OVER (PARTITION BY primary_category, month_start
-                            ORDER BY avg_order_value) AS r,
-         count(*) OVER (PARTITION BY primary_category, month_start) AS n
-  FROM labelled WHERE avg_order_value IS NOT NULL),
-median_gmv AS (
-  SELECT primary_category, month_start, avg(v) AS m FROM ranked_gmv
-  WHERE r IN ((n + 1) // 2, n // 2 + 1) GROUP BY 1, 2),
-median_aov AS (
-  SELECT primary_category, month_start, avg(v) AS m FROM ranked_aov
-  WHERE r IN ((n + 1) // 2, n // 2 + 1) GROUP BY 1, 2),
-category_peer_medians AS (
-  SELECT g.primary_category, g.month_start, mg.m AS category_median_gmv,
-         ma.m AS category_median_aov, g.category_peer_count
-  FROM (SELECT primary_category, month_start, count(*) AS category_peer_count
-        FROM labelled GROUP BY 1, 2) g
-  LEFT JOIN median_gmv mg USING (primary_category, month_start)
-  LEFT JOIN median_aov ma USING (primary_category, month_start))"""
-
-BENCHMARK_CTE = """mart_merchant_benchmarks AS (
-  SELECT l.merchant_id, l.merchant_city, l.merchant_state, l.primary_category, l.month_start,
-         l.gmv, l.orders, l.avg_order_value, l.avg_review_score, l.avg_delivery_days,
-         c.category_median_gmv, c.category_median_aov, c.category_peer_count,
-         (CAST(l.gmv AS DOUBLE) - c.category_median_gmv) / nullif(c.category_median_gmv, 0)
-           AS gmv_vs_median_pct,
-         (l.avg_order_value - c.category_median_aov) / nullif(c.category_median_aov, 0)
-           AS aov_vs_median_pct
-  FROM labelled l JOIN category_peer_medians c USING (primary_category, month_start))"""
-
-WEEKLY_CTE = """mart_weekly_category_sales AS (
-  SELECT CAST(date_trunc('week', f.order_purchase_date) AS DATE) AS week_start,
-         p.product_category, sum(f.item_revenue) AS total_sales,
-         count(DISTINCT f.order_id) AS orders
-  FROM fct_orders f JOIN dim_product p ON f.product_id = p.product_id
-  WHERE f.order_status = 'delivered'
-    AND f.order_purchase_date BETWEEN DATE '2017-01-02' AND DATE '2018-08-19'
-  GROUP BY 1, 2)"""
-
-PAYMENT_MIX_CTE = """mart_payment_mix AS (
-  SELECT month_start, payment_type, payment_count, payment_volume, avg_installments,
-         CAST(payment_volume AS DOUBLE)
-           / nullif(CAST(sum(payment_volume) OVER (PARTITION BY month_start) AS DOUBLE), 0)
-           AS share_of_monthly_volume
-  FROM (SELECT CAST(date_trunc('month', order_purchase_date) AS DATE) AS month_start,
-               payment_type, count(*) AS payment_count, sum(payment_value) AS payment_volume,
-               avg(payment_installments) AS avg_installments
-        FROM fct_payments WHERE order_status <> 'canceled' GROUP BY 1, 2))"""
-
-KPI_CTES = (*FCT_ORDERS_CTES, KPIS_CTE)
-BENCHMARK_CTES = (*KPI_CTES, *MERCHANT_CTES, LABELLED_CTE, PEER_MEDIANS_CTE, BENCHMARK_CTE)
-WEEKLY_CTES = (*FCT_ORDERS_CTES, *PRODUCT_CTES, WEEKLY_CTE)
-PAYMENT_MIX_CTES = (*FCT_PAYMENTS_CTES, PAYMENT_MIX_CTE)
-
-MERCHANT_MONTHLY_KPIS_SQL = with_ctes(*KPI_CTES, select="SELECT * FROM merchant_monthly_kpis")
-CATEGORY_PEER_MEDIANS_SQL = with_ctes(*KPI_CTES, *MERCHANT_CTES, LABELLED_CTE, PEER_MEDIANS_CTE,
-                                      select="SELECT * FROM category_peer_medians")
-MART_MERCHANT_BENCHMARKS_SQL = with_ctes(*BENCHMARK_CTES,
-                                         select="SELECT * FROM mart_merchant_benchmarks")
-MART_WEEKLY_CATEGORY_SALES_SQL = with_ctes(*WEEKLY_CTES,
-                                           select="SELECT * FROM mart_weekly_category_sales")
-MART_PAYMENT_MIX_SQL = with_ctes(*PAYMENT_MIX_CTES, select="SELECT * FROM mart_payment_mix")

@@ -94,7 +94,7 @@ class Models:
     # core
     @cached_property
     def dim_date(self) -> DataFrame:
-        return core.dim_date(self.spark)
+        return core.dim_date_for_orders(self.raw["shop_orders"])
 
     @cached_property
     def dim_product(self) -> DataFrame:

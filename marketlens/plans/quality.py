@@ -16,7 +16,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, functions as F
 
 from marketlens.operators import checks as ops
-from marketlens.plans.core import FCT_ORDERS_CTES, MERCHANT_CTES, PRODUCT_CTES
 from marketlens.plans.sql import with_ctes
 from marketlens.plans.staging import (
     STG_ORDER_ITEMS_CTE, STG_ORDER_PAYMENTS_CTE, STG_ORDER_REVIEWS_CTE, STG_ORDERS_CTE)
@@ -187,9 +186,6 @@ def review_ties_audit(reviews: DataFrame) -> DataFrame:
 CHECK_NOT_NULL_SQL = with_ctes(STG_ORDER_ITEMS_CTE,
                                select="SELECT * FROM stg_order_items WHERE item_price IS NULL")
 
-CHECK_UNIQUE_SQL = with_ctes(*FCT_ORDERS_CTES, select="""SELECT order_item_key, count(*) AS n
-FROM fct_orders WHERE order_item_key IS NOT NULL GROUP BY 1 HAVING count(*) > 1""")
-
 CHECK_COMPOSITE_UNIQUE_SQL = with_ctes(STG_ORDER_ITEMS_CTE, select="""SELECT order_id,
 order_item_id, count(*) AS n FROM stg_order_items GROUP BY 1, 2 HAVING count(*) > 1""")
 
@@ -207,22 +203,6 @@ UNION ALL
 SELECT 'stg_order_reviews', 'review_score', CAST(review_score AS VARCHAR), count(*)
 FROM stg_order_reviews WHERE review_score NOT IN (1, 2, 3, 4, 5) GROUP BY 3""")
 
-CHECK_RELATIONSHIPS_SQL = with_ctes(*FCT_ORDERS_CTES, *MERCHANT_CTES, *PRODUCT_CTES, select="""
-SELECT 'stg_order_items' AS table_name, 'order_id' AS column_name, order_id AS value,
-       count(*) AS n
-FROM stg_order_items WHERE order_id IS NOT NULL
-  AND order_id NOT IN (SELECT order_id FROM stg_orders WHERE order_id IS NOT NULL) GROUP BY 3
-UNION ALL
-SELECT 'fct_orders', 'merchant_id', merchant_id, count(*) FROM fct_orders
-WHERE merchant_id IS NOT NULL
-  AND merchant_id NOT IN (SELECT merchant_id FROM dim_merchant WHERE merchant_id IS NOT NULL)
-GROUP BY 3
-UNION ALL
-SELECT 'fct_orders', 'product_id', product_id, count(*) FROM fct_orders
-WHERE product_id IS NOT NULL
-  AND product_id NOT IN (SELECT product_id FROM dim_product WHERE product_id IS NOT NULL)
-GROUP BY 3""")
-
 REVIEW_TIES_AUDIT_SQL = """
 WITH per_order AS (
   SELECT order_id, count(*) AS reviews, count(review_answer_timestamp) AS answered,
@@ -233,43 +213,3 @@ SELECT p.order_id, p.reviews, p.answered,
                           WHERE r.order_id = p.order_id
                             AND r.review_answer_timestamp = p.latest) >= 2 AS tied
 FROM per_order p"""
-
-
-def _sql_literal(v) -> str:
-    return f"'{v}'" if isinstance(v, str) else str(v)
-
-
-def _check_sql(c: Check) -> str:
-    head = f"SELECT '{c.table}' AS table_name, '{c.kind}' AS check_name, '{c.column}' AS column_name, "
-    if c.kind == "not_null":
-        body = f"count(*) FILTER (WHERE {c.column} IS NULL) FROM {c.table}"
-    elif c.kind == "unique":
-        body = (f"(SELECT count(*) FROM (SELECT {c.column} FROM {c.table} WHERE {c.column} "
-                f"IS NOT NULL GROUP BY 1 HAVING count(*) > 1))")
-    elif c.kind == "accepted_values":
-        allowed = ", ".join(_sql_literal(v) for v in c.values)
-        body = (f"count(DISTINCT {c.column}) FILTER (WHERE {c.column} IS NOT NULL AND "
-                f"{c.column} NOT IN ({allowed})) FROM {c.table}")
-    elif c.kind == "relationships":
-        body = (f"count(*) FILTER (WHERE {c.column} IS NOT NULL AND {c.column} NOT IN "
-                f"(SELECT {c.parent_column} FROM {c.parent} WHERE {c.parent_column} IS NOT NULL)) "
-                f"FROM {c.table}")
-    else:
-        body = (f"(SELECT count(*) FROM (SELECT {c.column} FROM {c.table} GROUP BY ALL "
-                f"HAVING count(*) > 1))")
-    inner = body if body.startswith("(") else f"(SELECT {body})"
-    return head + f"CAST({inner} AS BIGINT) AS failures"
-
-
-def _quality_report_sql() -> str:
-    from marketlens.plans.core import DIM_DATE_CTE, FCT_PAYMENTS_CTES
-    from marketlens.plans.marts import BENCHMARK_CTES, PAYMENT_MIX_CTES, WEEKLY_CTES
-    from marketlens.plans.staging import (
-        STG_CATEGORY_TRANSLATION_CTE, STG_CUSTOMERS_CTE, STG_PRODUCTS_CTE, STG_SELLERS_CTE)
-    ctes = (STG_ORDERS_CTE, STG_ORDER_ITEMS_CTE, STG_ORDER_PAYMENTS_CTE, STG_ORDER_REVIEWS_CTE,
-            STG_PRODUCTS_CTE, STG_SELLERS_CTE, STG_CUSTOMERS_CTE, STG_CATEGORY_TRANSLATION_CTE,
-            DIM_DATE_CTE, *FCT_PAYMENTS_CTES, *BENCHMARK_CTES, *WEEKLY_CTES, *PAYMENT_MIX_CTES)
-    return with_ctes(*ctes, select="\nUNION ALL\n".join(_check_sql(c) for c in SUITE))
-
-
-QUALITY_REPORT_SQL = _quality_report_sql()

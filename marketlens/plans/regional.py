@@ -14,9 +14,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlens.functions.arith import safe_divide
 from marketlens.operators.quantiles import exact_medians
-from marketlens.plans.core import MERCHANT_CTES
-from marketlens.plans.marts import KPI_CTES, LABELLED_CTE, materialized_peers
-from marketlens.plans.sql import with_ctes
+from marketlens.plans.marts import materialized_peers
 
 REGION_KEYS = ("merchant_state", "primary_category", "month_start")
 REGION_BENCHMARK_COLUMNS = (
@@ -48,38 +46,3 @@ def region_benchmark(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
 
 
 # The median is the middle value, or the mean of the two middle values.
-REGION_MEDIANS_CTE = """ranked_gmv_r AS (
-  SELECT merchant_state, primary_category, month_start, CAST(gmv AS DOUBLE) AS v,
-         row_number() OVER (PARTITION BY merchant_state, primary_category, month_start
-                            ORDER BY gmv) AS r,
-         count(*) OVER (PARTITION BY merchant_state, primary_category, month_start) AS n
-  FROM labelled WHERE gmv IS NOT NULL),
-ranked_aov_r AS (
-  SELECT merchant_state, primary_category, month_start, avg_order_value AS v,
-         row_number() OVER (PARTITION BY merchant_state, primary_category, month_start
-                            ORDER BY avg_order_value) AS r,
-         count(*) OVER (PARTITION BY merchant_state, primary_category, month_start) AS n
-  FROM labelled WHERE avg_order_value IS NOT NULL),
-region_medians AS (
-  SELECT g.merchant_state, g.primary_category, g.month_start,
-         mg.m AS regional_median_gmv, ma.m AS regional_median_aov, g.regional_peer_count
-  FROM (SELECT merchant_state, primary_category, month_start,
-               count(*) AS regional_peer_count
-        FROM labelled GROUP BY 1, 2, 3) g
-  LEFT JOIN (SELECT merchant_state, primary_category, month_start, avg(v) AS m
-             FROM ranked_gmv_r WHERE r IN ((n + 1) // 2, n // 2 + 1) GROUP BY 1, 2, 3) mg
-    USING (merchant_state, primary_category, month_start)
-  LEFT JOIN (SELECT merchant_state, primary_category, month_start, avg(v) AS m
-             FROM ranked_aov_r WHERE r IN ((n + 1) // 2, n // 2 + 1) GROUP BY 1, 2, 3) ma
-    USING (merchant_state, primary_category, month_start))"""
-
-MERCHANT_REGION_BENCHMARKS_SQL = with_ctes(*KPI_CTES, *MERCHANT_CTES, LABELLED_CTE,
-                                           REGION_MEDIANS_CTE, select="""
-SELECT l.merchant_id, l.merchant_city, l.merchant_state, l.primary_category, l.month_start,
-       l.gmv, l.orders, l.avg_order_value, g.regional_median_gmv, g.regional_median_aov,
-       g.regional_peer_count,
-       (CAST(l.gmv AS DOUBLE) - g.regional_median_gmv) / nullif(g.regional_median_gmv, 0)
-         AS gmv_vs_regional_median_pct,
-       (l.avg_order_value - g.regional_median_aov) / nullif(g.regional_median_aov, 0)
-         AS aov_vs_regional_median_pct
-FROM labelled l JOIN region_medians g USING (merchant_state, primary_category, month_start)""")

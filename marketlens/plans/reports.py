@@ -9,9 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from marketlens.functions.arith import safe_divide
-from marketlens.plans.forecast import FORECAST_CTES
-from marketlens.plans.marts import BENCHMARK_CTES, PAYMENT_MIX_CTES
-from marketlens.plans.sql import with_ctes
 
 
 def _scorecard_measures():
@@ -72,33 +69,3 @@ def sales_outlook(stacked: DataFrame, top: DataFrame | None = None,
 
 
 # ---------------------------------------------------------------------------
-# Cross-check SQL (DuckDB).
-
-REPORT_SCORECARDS_SQL = with_ctes(*BENCHMARK_CTES, select="""
-SELECT CAST(sum(gmv) AS DECIMAL(38,2)) AS total_gmv, CAST(sum(orders) AS BIGINT) AS total_orders,
-       CAST(sum(gmv) AS DOUBLE) / nullif(sum(orders), 0) AS avg_order_value,
-       avg(avg_review_score) AS avg_review_score
-FROM mart_merchant_benchmarks""")
-
-REPORT_SCORECARDS_BY_CATEGORY_SQL = with_ctes(*BENCHMARK_CTES, select="""
-SELECT primary_category, CAST(sum(gmv) AS DECIMAL(38,2)) AS total_gmv,
-       CAST(sum(orders) AS BIGINT) AS total_orders,
-       CAST(sum(gmv) AS DOUBLE) / nullif(sum(orders), 0) AS avg_order_value,
-       avg(avg_review_score) AS avg_review_score
-FROM mart_merchant_benchmarks GROUP BY 1""")
-
-REPORT_MERCHANT_VS_PEERS_SQL = with_ctes(*BENCHMARK_CTES, select="""
-SELECT merchant_id, month_start, gmv, category_median_gmv, category_peer_count, gmv_vs_median_pct
-FROM mart_merchant_benchmarks
-WHERE primary_category = (SELECT primary_category FROM mart_merchant_benchmarks GROUP BY 1
-                          ORDER BY sum(gmv) DESC NULLS LAST, primary_category LIMIT 1)""")
-
-REPORT_PAYMENT_SHARE_SQL = with_ctes(*PAYMENT_MIX_CTES, select="""
-SELECT month_start, payment_type, share_of_monthly_volume FROM mart_payment_mix""")
-
-# Actual rows of the top-ranked category; its forecast rows have no fixed values.
-REPORT_SALES_OUTLOOK_ACTUALS_SQL = with_ctes(*FORECAST_CTES, select="""
-SELECT week_start, 'actual' AS series_type, CAST(total_sales AS DOUBLE) AS sales,
-       CAST(NULL AS DOUBLE) AS lower_bound, CAST(NULL AS DOUBLE) AS upper_bound
-FROM mart_weekly_category_sales
-WHERE product_category = (SELECT product_category FROM top_categories WHERE sales_rank = 1)""")

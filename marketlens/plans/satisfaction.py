@@ -13,9 +13,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from marketlens.functions.arith import safe_divide
 from marketlens.functions.dates import month_start
-from marketlens.plans.core import FCT_ORDERS_CTES, PRODUCT_CTES
 from marketlens.plans.marts import DELIVERED
-from marketlens.plans.sql import with_ctes
 
 LOW_SCORES = (1, 2)
 CATEGORY_REVIEW_TREND_COLUMNS = ("month_start", "product_category", "items", "reviewed_items",
@@ -42,15 +40,3 @@ def category_review_trend(fct: DataFrame, products: DataFrame,
     return out.select("month_start", "product_category", "items", "reviewed_items",
                       "avg_review_score",
                       safe_divide(F.col("_low"), F.col("reviewed_items")).alias("low_score_share"))
-
-
-CATEGORY_REVIEW_TREND_SQL = with_ctes(*FCT_ORDERS_CTES, *PRODUCT_CTES, select="""
-SELECT CAST(date_trunc('month', f.order_purchase_date) AS DATE) AS month_start,
-       p.product_category, CAST(count(*) AS BIGINT) AS items,
-       CAST(count(f.review_score) AS BIGINT) AS reviewed_items,
-       avg(f.review_score) AS avg_review_score,
-       count(*) FILTER (WHERE f.review_score IN (1, 2))
-         / nullif(count(f.review_score), 0) AS low_score_share
-FROM fct_orders f JOIN dim_product p ON f.product_id = p.product_id
-WHERE f.order_status = 'delivered'
-GROUP BY 1, 2""")

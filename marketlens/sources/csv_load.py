@@ -29,6 +29,7 @@ CSV_READ_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "mode": "FAILFAST",
+    "nullValue": "\u0000",  # cannot occur, so a quoted empty text stays a text
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",

@@ -136,10 +136,10 @@ class StreamingMart:
         fields = SCHEMAS[table].fields + extra + [T.StructField(_MONTH, T.DateType()),
                                                   T.StructField(_BATCH, T.LongType())]
         schema = T.StructType(fields)
-        try:
-            return self.spark.read.schema(schema).parquet(self.bronze_path(table))
-        except Exception:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.bronze_path(table))
+        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
             return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.bronze_path(table))
 
     def _waiting(self, table: str, batch_id: int) -> DataFrame:
         """Rows of ``table`` still without their order after batch ``batch_id``."""

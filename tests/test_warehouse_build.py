@@ -52,7 +52,7 @@ def test_clean_tables_build_every_model_and_pass_every_check(spark, scratch):
     assert len(report) == len(MODEL_INPUTS) + len(SUITE)
     assert report["stg_orders"] == ("model", "built", 3)
     assert report["fct_orders"] == ("model", "built", 3)
-    assert report["dim_date"] == ("model", "built", 1461)
+    assert report["dim_date"] == ("model", "built", 365)
     assert report["mart_merchant_benchmarks"] == ("model", "built", 2)
     assert report["fct_orders.relationships.merchant_id"] == ("check", "pass", 0)
     # Report rows keep the build order: each model, then its checks.
