@@ -60,8 +60,8 @@ def license_matches(docs: DataFrame, notices: DataFrame, doc_id: str = "doc_id",
 
     ``notices`` has one row (license, notice) per template; a notice needs five
     words. ``containment`` is the largest share of a template's shingles found
-    in one window, ``first_word`` where that window begins (from 0). Of templates
-    of one length in the same window, those with the largest share are reported. Documents
+    in and next to one window, ``first_word`` where that window begins (from 0). Of
+    templates of one length there, those with the largest share are reported. Documents
     without a notice, NULL texts and blank ones have no row. Rows that agree in
     doc_id and text are reported once. Further columns of ``docs`` are ignored.
     """
@@ -83,11 +83,14 @@ def license_matches(docs: DataFrame, notices: DataFrame, doc_id: str = "doc_id",
                    "sequence(0, greatest(size(shingles) - count, 0), count)")))
                .withColumn("window", F.slice("shingles", F.col("first_word") + 1, 2 * F.col("count")))
                .filter(F.arrays_overlap("window", of_templates))
-               .select("doc_id", "text_id", "count", "first_word", "window",
+               # The window and half as much text on either side: a notice that it cuts is whole in there.
+               .withColumn("around", F.slice("shingles", F.greatest(
+                   F.col("first_word") - F.col("count"), F.lit(0)) + 1, 4 * F.col("count")))
+               .select("doc_id", "text_id", "count", "first_word", "around",
                        F.posexplode(_min_hashes(F.col("window"))).alias("band", "value")))
     bands = templates.select("license", "template", "count",
                              F.posexplode(_min_hashes(F.col("template"))).alias("band", "value"))
-    share = F.size(F.array_intersect("template", "window")) / F.col("count")
+    share = F.size(F.array_intersect("template", "around")) / F.col("count")
     matches = (windows.join(bands, ["count", "band", "value"])
                .select("doc_id", "text_id", "count", "first_word", "license", share.alias("share"))
                .filter(F.col("share") >= containment)
