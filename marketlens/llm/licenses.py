@@ -46,8 +46,8 @@ def _shingles(text: Column) -> Column:
 
 
 def _min_hashes(shingles: Column) -> Column:
-    return F.array(*[F.array_min(F.transform(shingles, lambda h: F.xxhash64(h, F.lit(band))))
-                     for band in range(BANDS)])
+    return F.transform(F.sequence(F.lit(1), F.lit(BANDS)), lambda band: F.array_min(
+        F.transform(shingles, lambda h: F.xxhash64(h, band))))
 
 
 def standard_notices(spark: SparkSession) -> DataFrame:
@@ -87,11 +87,12 @@ def license_matches(docs: DataFrame, notices: DataFrame, doc_id: str = "doc_id",
                .withColumn("around", F.slice("shingles", F.greatest(
                    F.col("first_word") - F.col("count"), F.lit(0)) + 1, 4 * F.col("count")))
                .select("doc_id", "text_id", "count", "first_word", "around",
-                       F.posexplode(_min_hashes(F.col("window"))).alias("band", "value")))
+                       F.posexplode_outer(_min_hashes(F.col("window"))).alias("band", "value")))
     bands = templates.select("license", "template", "count",
                              F.posexplode(_min_hashes(F.col("template"))).alias("band", "value"))
     share = F.size(F.array_intersect("template", "around")) / F.col("count")
-    matches = (windows.join(bands, ["count", "band", "value"])
+    # The driver holds every template above, so their bands are small enough to broadcast.
+    matches = (windows.join(F.broadcast(bands), ["count", "band", "value"])
                .select("doc_id", "text_id", "count", "first_word", "license", share.alias("share"))
                .filter(F.col("share") >= containment)
                .groupBy("doc_id", "text_id", "count", "first_word")
