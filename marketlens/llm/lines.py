@@ -11,15 +11,14 @@ edited word, at least half of the line, is also found in another line. That is
 checked first, so few lines need variants.
 """
 
-from functools import reduce
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from marketlens.llm.bloom import hash_filter
-from marketlens.llm.common import SPACE, WORD, WordIds, powers, running_hash, text_function
+from marketlens.llm.common import WORD, WordIds, powers, running_hash, text_function
 
 _LONGS = pa.list_(pa.int64())
 _MIX = 0x9E3779B97F4A7C15
@@ -32,25 +31,22 @@ def _seal(hashes: np.ndarray, *marks: int) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
 
 
-def _halves(line: Column, least_words: int) -> Column:
+def _halves(least_words: int):
     """Hashes of the first and the last half of a line, as part of either line of a pair.
 
     Of two lines one word apart, the longer of ``n`` words, the first or the
-    last ``n // 2`` words are equal.
+    last ``n // 2`` words are equal. Lines of fewer than ``least_words`` words have none.
     """
-    split = F.split(F.regexp_replace(line, f"^{SPACE}+|{SPACE}+$", ""), f"{SPACE}+")
-
-    def hashes(words: Column) -> Column:
-        count = F.size(words)
-        parts = []
-        for longer in (count, count + 1):
-            half = F.floor(longer / 2).cast("int")
-            parts += [F.xxhash64(F.lit("first"), longer, F.slice(words, 1, half)),
-                      F.xxhash64(F.lit("last"), longer, F.slice(words, count - half + 1, half))]
-        return F.when(count >= least_words, F.array(*parts))
-
-    # The one-element array binds the words, which would else be split again for every part.
-    return F.transform(F.array(split), hashes)[0]
+    def halves(line: bytes) -> list[int]:
+        words = line.split()
+        count, found = len(words), []
+        if count >= least_words:
+            for longer in (count, count + 1):
+                half = longer // 2
+                for last, part in enumerate((words[:half], words[count - half:])):
+                    found.append(xxh64_intdigest(b" ".join(part), 2 * longer + last) - (1 << 63))
+        return found
+    return text_function(lambda: halves, _LONGS, "array<long>")
 
 
 def _variants():
@@ -96,18 +92,19 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          .alias("line_no", "line"))
              .filter(F.col("line").rlike(WORD)).withColumn("key", F.unhex(F.md5("line"))))
     key_id, place = F.xxhash64("key"), F.struct("doc_id", "line_no")
-    first = lines.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).checkpoint()
+    halved = lines.select("doc_id", "line_no", "key", _halves(least_words)("line").alias("halves")).checkpoint()
+    first = halved.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).checkpoint()
 
     # Lines that share a half with another line, each once.
-    halved = lines.withColumn("halves", _halves(F.col("line"), least_words))
-    shared = (halved.select(key_id.alias("id"), F.explode("halves").alias("half"))
-              .groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+    halves = halved.select(key_id.alias("id"), F.explode("halves").alias("half"))
+    shared = (halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .filter("a <> b").select("half").checkpoint())
-    found = hash_filter(shared, shared.count())
-    likely = reduce(Column.__or__, [found(F.coalesce(F.col("halves")[i], F.lit(0))) for i in range(4)])
-    texts = (halved.filter(F.col("halves").isNotNull()).filter(likely).groupBy("key")
+    ids = halves.filter(hash_filter(shared, shared.count())("half")).select("id").distinct().checkpoint()
+    texts = (lines.filter(hash_filter(ids, ids.count())(key_id)).groupBy("key")
              .agg(F.any_value("line").alias("line")).join(first, "key")
-             .select(key_id.alias("id"), "key", "line", "first").checkpoint())
+             .select(key_id.alias("id"), "key", "line", "first",
+                     F.regexp_count("line", F.lit(WORD)).alias("words"))
+             .join(ids, "id", "left_semi").checkpoint())
 
     # Roles: 0 a word replaced, 1 a word left out, 2 the line itself, met by those of role 1.
     def in_role(role: int, name: str) -> Column:
@@ -115,7 +112,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     variants = texts.select("id", _variants()("line").alias("of")).select("id", F.explode(F.concat(
         in_role(0, "replaced"), in_role(1, "shorter"), in_role(2, "whole"))).alias("v")).select("id", "v.*")
-    repeated = hash_filter(variants.select("hash"), variants.count(), times=2)
+    count = texts.agg(F.sum(2 * F.col("words") + 1)).first()[0] or 0
+    repeated = hash_filter(variants.select("hash"), count, times=2)
     met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
     earliest = F.struct("first", "id")
     groups = met.groupBy("hash").agg(*[
@@ -133,7 +131,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keeps = first.join(near, "key", "left").filter("rows > 1 or near is not null").checkpoint()
     back = hash_filter(keeps.select(key_id), keeps.count())(key_id)
     nearer = F.coalesce(F.col("near") < F.col("first"), F.lit(False))
-    return (lines.select("doc_id", "line_no", "key").filter(back).join(keeps, "key")
+    return (halved.select("doc_id", "line_no", "key").filter(back).join(keeps, "key")
             .withColumn("keep", F.when(nearer, F.col("near")).otherwise(F.col("first")))
             .filter(F.col("keep") < place)
             .select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"),
