@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.plans import marts
 from marketlens.plans.models import Models
@@ -145,11 +145,11 @@ def run_merchant_region_benchmarks(spark: SparkSession, data_dir: str) -> DataFr
 
 def run_peer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     m = models(spark, data_dir)
-    return marts.peer_median_approx(m.merchant_monthly_kpis, m.dim_merchant)
+    return marts.peer_median_approx(m.merchant_monthly_sales, m.dim_merchant)
 
 
 def run_merchant_month_orders_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.merchant_month_orders_approx(models(spark, data_dir).fct_orders)
+    return marts.merchant_month_orders_approx(models(spark, data_dir).order_lines)
 
 
 def run_category_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,7 +196,7 @@ def run_check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated item-fact keys with their counts."""
     from marketlens.operators.checks import unique
-    return unique(models(spark, data_dir).fct_orders, "order_item_key")
+    return unique(models(spark, data_dir).order_lines, "order_item_key")
 
 
 def run_check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,8 +205,10 @@ def run_check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows without their parent; the item fact is checked without its reviews."""
     from marketlens.plans.quality import relationships_report
-    return relationships_report(models(spark, data_dir).get)
+    m = models(spark, data_dir)
+    return relationships_report(lambda name: m.order_lines if name == "fct_orders" else m.get(name))
 
 
 def run_check_composite_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,19 +229,31 @@ def run_review_ties_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # reports
+def _scored_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dated merchant-months with their primary category, without any median."""
+    m = models(spark, data_dir)
+    return marts.with_primary_category(m.merchant_monthly_kpis, m.dim_merchant).where(
+        "month_start is not null")
+
+
 def run_report_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.plans.reports import scorecards
-    return scorecards(models(spark, data_dir).mart_merchant_benchmarks)
+    return scorecards(_scored_months(spark, data_dir))
 
 
 def run_report_scorecards_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.plans.reports import scorecards_by_category
-    return scorecards_by_category(models(spark, data_dir).mart_merchant_benchmarks)
+    return scorecards_by_category(_scored_months(spark, data_dir))
 
 
 def run_report_merchant_vs_peers(spark: SparkSession, data_dir: str) -> DataFrame:
-    from marketlens.plans.reports import merchant_vs_peers
-    return merchant_vs_peers(models(spark, data_dir).mart_merchant_benchmarks)
+    """The category is chosen first, so only its medians are taken."""
+    from marketlens.plans.reports import largest_gmv_category, peer_panel
+    m = models(spark, data_dir)
+    months = marts.with_primary_category(m.merchant_monthly_sales, m.dim_merchant)
+    chosen = largest_gmv_category(months.where("month_start is not null"))
+    merchants = m.dim_merchant.join(F.broadcast(chosen), "primary_category", "left_semi")
+    return peer_panel(marts.benchmark(m.merchant_monthly_sales, merchants))
 
 
 def run_report_payment_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,19 +3,14 @@
 A peer group may hold a large share of all rows, so neither median puts a
 whole group into one task's memory.
 
-``exact_medians`` first counts each group. A group of at most
-``small_group`` values (a checked bound, a few MB of buffer) takes Spark's
-exact ``percentile`` aggregate directly; when every group is that small
-(the driver learns only whether any is not), that is the whole plan. A larger group gets the exact
-interpolated median in three bounded passes: a mergeable quantile sketch (``percentile_approx``) first brackets
-the middle ranks of each group between two values ``lo`` and ``hi``.
-Counting the rows below, equal to and between them is again a partial
-aggregate. Only the rows strictly between ``lo`` and ``hi`` are ranked
-exactly; there are at most about ``8 n / accuracy`` of them, whatever ties
-the data holds. The counts prove that the bracket holds both middle ranks.
-A group whose bracket misses (which the sketch's error bound rules out) is
-computed by the exact percentile aggregate instead, so the result is always
-exact.
+``exact_medians`` works in three bounded passes, the same for groups of every
+size. A mergeable quantile sketch (``percentile_approx``) brackets the middle
+ranks of each group between two values ``lo`` and ``hi``. Counting the rows
+below, equal to and between them is again a partial aggregate. Only the rows
+strictly between ``lo`` and ``hi`` are ranked exactly; there are at most about
+``22 n / accuracy`` of them, whatever ties the data holds. The bracket is ten
+times as wide as the sketch's error bound, so it holds both middle ranks; the
+counts check that, and the job fails rather than return another value.
 """
 
 from __future__ import annotations
@@ -39,37 +34,22 @@ def _wide(long: DataFrame, keys: Sequence[str], names: Sequence[str], col: str)
 
 
 def exact_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column],
-                  accuracy: int = 10_000, small_group: int = 100_000) -> DataFrame:
+                  accuracy: int = 10_000) -> DataFrame:
     """Exact median of each value column per group, as double.
 
     ``values`` maps output names to columns. NULLs are skipped; a group
     whose values are all NULL gets no row for that column (NULL once the
     result is joined to its groups). With an even count the median is the
-    mean of the two middle values. Groups of at most ``small_group``
-    non-NULL values use the exact percentile aggregate; larger ones the
-    bracket method, so no task ever holds more than ``small_group`` values
-    of one group.
+    mean of the two middle values.
     """
-    names = list(values)
-    g = [*keys, _METRIC]
-    v = F.col(_VALUE)
-    long = _long(df, keys, values)
-    sizes = long.groupBy(*g).agg(F.count(v).alias("_n"))
-    large = sizes.where(F.col("_n") > small_group).select(*g)
-    if large.isEmpty():
-        # Every group is within the bound: one partial-aggregate pass.
-        direct = long.groupBy(*g).agg(F.percentile(v, 0.5).alias("_median"))
-        return _wide(direct, keys, names, "_median")
-    direct = (long.join(sizes.where(F.col("_n") <= small_group).select(*g), g, "left_semi")
-              .groupBy(*g).agg(F.percentile(v, 0.5).alias("_median")))
-    big = long.join(large, g, "left_semi")
-    return _wide(direct.unionByName(_bracket_medians(big, g, accuracy)), keys, names, "_median")
+    medians = _bracket_medians(_long(df, keys, values), [*keys, _METRIC], accuracy)
+    return _wide(medians, keys, list(values), "_median")
 
 
 def _bracket_medians(long: DataFrame, g: Sequence[str], accuracy: int) -> DataFrame:
-    """(group, ``_median``) of large groups without gathering any group in one task."""
+    """(group, ``_median``) without gathering any group in one task."""
     v = F.col(_VALUE)
-    delta = 3.0 / accuracy
+    delta = min(10.0 / accuracy, 0.5)
     stats = (long.groupBy(*g)
              .agg(F.count(v).alias("_n"),
                   F.percentile_approx(v, [0.5 - delta, 0.5 + delta], accuracy).alias("_b"))
@@ -103,23 +83,20 @@ def _bracket_medians(long: DataFrame, g: Sequence[str], accuracy: int) -> DataFr
                       F.when(F.col("_where") == "lo", lo)
                        .when(F.col("_where") == "hi", hi)
                        .otherwise(v).alias("_pick")))
-    per_group = picked.groupBy(*g).agg(
-        F.avg("_pick").alias("_median"),
-        F.count_if(F.col("_where").isNull()).alias("_missed"))
-    bracketed = per_group.where(F.col("_missed") == 0).select(*g, "_median")
-    missed = per_group.where(F.col("_missed") > 0).select(*g)
-    fallback = (long.join(missed, g, "left_semi")
-                .groupBy(*g).agg(F.percentile(v, 0.5).alias("_median")))
-    return bracketed.unionByName(fallback)
+    missed = F.count_if(F.col("_where").isNull()) > 0
+    return picked.groupBy(*g).agg(
+        F.when(missed, F.raise_error(F.lit("a median lies outside its bracket")).cast("double"))
+        .otherwise(F.avg("_pick")).alias("_median"))
 
 
 def approx_medians(df: DataFrame, keys: Sequence[str], values: Mapping[str, Column],
-                   accuracy: int = 10_000) -> DataFrame:
+                   accuracy: int = 10_000, also: Sequence[Column] = ()) -> DataFrame:
     """Approximate median of each value column per group, as double.
 
     A mergeable sketch per group: the returned value's rank lies within
-    ``n / accuracy`` of the middle rank. NULLs are skipped.
+    ``n / accuracy`` of the middle rank. NULLs are skipped. The aggregates in
+    ``also`` are taken in the same pass.
     """
     return df.groupBy(*keys).agg(*[
         F.percentile_approx(c.cast("double"), 0.5, accuracy).alias(name)
-        for name, c in values.items()])
+        for name, c in values.items()], *also)

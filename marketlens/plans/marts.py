@@ -55,27 +55,26 @@ def merchant_monthly_kpis(fct: DataFrame, status: str = DELIVERED) -> DataFrame:
                        "avg_review_score", "avg_delivery_days")
 
 
-def _with_primary_category(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
+PEER_KEYS = ["primary_category", "month_start"]
+
+
+def with_primary_category(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Merchant-months with their merchant's place and primary category."""
     m = merchants.select("merchant_id", "merchant_city", "merchant_state", "primary_category")
     return kpis.join(m, "merchant_id")
 
 
-def peer_medians(labelled: DataFrame, exact: bool = True, accuracy: int = 10_000) -> DataFrame:
-    """Median GMV and AOV with peer count per primary category and month.
+def peer_medians(labelled: DataFrame) -> DataFrame:
+    """Exact median GMV and AOV with peer count per primary category and month.
 
     ``labelled`` holds merchant-month KPI rows with their merchant's
-    primary category. The peer count includes rows with NULL metrics. With
-    ``exact`` the medians are exact; otherwise within ``1/accuracy`` in rank.
+    primary category. The peer count includes rows with NULL metrics.
     """
-    keys = ["primary_category", "month_start"]
-    values = {"category_median_gmv": F.col("gmv"), "category_median_aov": F.col("avg_order_value")}
-    counts = labelled.groupBy(*keys).agg(F.count(F.lit(1)).alias("category_peer_count"))
-    if exact:
-        medians = exact_medians(labelled, keys, values, accuracy)
-    else:
-        medians = approx_medians(labelled, keys, values, accuracy)
-    return (counts.join(medians, keys, "left")
-                  .select(*keys, "category_median_gmv", "category_median_aov",
+    counts = labelled.groupBy(*PEER_KEYS).agg(F.count(F.lit(1)).alias("category_peer_count"))
+    medians = exact_medians(labelled, PEER_KEYS, {"category_median_gmv": F.col("gmv"),
+                                                  "category_median_aov": F.col("avg_order_value")})
+    return (counts.join(medians, PEER_KEYS, "left")
+                  .select(*PEER_KEYS, "category_median_gmv", "category_median_aov",
                           "category_peer_count"))
 
 
@@ -88,7 +87,7 @@ def materialized_peers(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
     joined again for every pass, and cuts the lineage a lost executor would
     otherwise recompute.
     """
-    return _with_primary_category(kpis, merchants).checkpoint()
+    return with_primary_category(kpis, merchants).checkpoint()
 
 
 def category_peer_medians(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
@@ -99,12 +98,10 @@ def category_peer_medians(kpis: DataFrame, merchants: DataFrame) -> DataFrame:
 def peer_median_approx(kpis: DataFrame, merchants: DataFrame,
                        accuracy: int = 10_000) -> DataFrame:
     """Peer medians from a mergeable quantile sketch, rank error ``n / accuracy``."""
-    medians = peer_medians(_with_primary_category(kpis, merchants), exact=False,
-                           accuracy=accuracy)
-    return medians.select("primary_category", "month_start",
-                          F.col("category_median_gmv").alias("approx_median_gmv"),
-                          F.col("category_median_aov").alias("approx_median_aov"),
-                          "category_peer_count")
+    return approx_medians(
+        with_primary_category(kpis, merchants), PEER_KEYS,
+        {"approx_median_gmv": F.col("gmv"), "approx_median_aov": F.col("avg_order_value")},
+        accuracy, also=[F.count(F.lit(1)).alias("category_peer_count")])
 
 
 def benchmark(kpis: DataFrame, merchants: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from marketlens.plans import core, marts, staging
 
@@ -133,9 +133,15 @@ class Models:
     def merchant_monthly_kpis(self) -> DataFrame:
         return marts.merchant_monthly_kpis(self.get("fct_orders"))
 
+    @cached_property
+    def merchant_monthly_sales(self) -> DataFrame:
+        """The monthly KPIs with NULL review scores, for readers that need no reviews."""
+        return marts.merchant_monthly_kpis(
+            self.get("order_lines").withColumn("review_score", F.lit(None).cast("double")))
+
     @cached_property
     def category_peer_medians(self) -> DataFrame:
-        return marts.category_peer_medians(self.get("merchant_monthly_kpis"),
+        return marts.category_peer_medians(self.get("merchant_monthly_sales"),
                                            self.get("dim_merchant"))
 
     @cached_property

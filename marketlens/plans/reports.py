@@ -47,7 +47,12 @@ def largest_gmv_category(benchmarks: DataFrame) -> DataFrame:
 def merchant_vs_peers(benchmarks: DataFrame, category: str | None = None) -> DataFrame:
     """Monthly GMV deviation from the median peer for one category's merchants."""
     chosen = category if category is not None else largest_gmv_category(benchmarks)
-    return _only(benchmarks, "primary_category", chosen).select(
+    return peer_panel(_only(benchmarks, "primary_category", chosen))
+
+
+def peer_panel(benchmarks: DataFrame) -> DataFrame:
+    """The columns of the merchant-against-peers panel."""
+    return benchmarks.select(
         "merchant_id", "month_start", "gmv", "category_median_gmv", "category_peer_count",
         "gmv_vs_median_pct")
 

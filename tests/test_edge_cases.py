@@ -266,15 +266,15 @@ def test_exact_median_equals_percentile_on_skewed_groups(spark):
     # One hot group with many ties and a long tail, plus many small groups.
     rows = [("hot", float(v % 97) if v % 5 else 7.0) for v in range(30_000)]
     rows += [(f"g{i % 300}", float((i * 7919) % 1000) / 10.0) for i in range(3_000)]
+    rows += [("hot", None), ("one", 3.0), ("one", None), ("two", 1.0), ("two", 2.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     want = {r.g: r.m for r in df.groupBy("g").agg(F.percentile("v", 0.5).alias("m")).collect()}
-    # Every group by the bracket method, only the hot one, and none.
-    for small_group in (0, 1_000, 100_000):
-        got = {r.g: r.m for r in exact_medians(df, ["g"], {"m": F.col("v")}, accuracy=1000,
-                                               small_group=small_group).collect()}
+    # Brackets from half of a group's ranks down to a sliver of them.
+    for accuracy in (40, 1_000, 10_000):
+        got = {r.g: r.m for r in exact_medians(df, ["g"], {"m": F.col("v")}, accuracy).collect()}
         assert got.keys() == want.keys()
         for k in want:
-            assert got[k] == pytest.approx(want[k], rel=1e-12), (small_group, k)
+            assert got[k] == pytest.approx(want[k], rel=1e-12), (accuracy, k)
 
 
 def test_approx_median_rank_bounds(spark):

@@ -90,6 +90,7 @@ def test_approx_queries_within_stated_error(spark, sf001):
     assert max(err) <= 0.20 and np.mean([e <= 0.05 for e in err]) >= 0.95
     med = jobs.run_category_peer_medians(spark, sf001)
     appr = jobs.run_peer_median_approx(spark, sf001)
+    appr = appr.withColumnRenamed("category_peer_count", "peers")
     both = med.join(appr, ["primary_category", "month_start"]).collect()
     assert len(both) == med.count() == appr.count()
-    assert all(r.category_peer_count == r.category_peer_count for r in both)
+    assert all(r.category_peer_count == r.peers for r in both)
