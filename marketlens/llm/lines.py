@@ -11,59 +11,99 @@ edited word, at least half of the line, is also found in another line. That is
 checked first, so few lines need variants.
 """
 
+from collections.abc import Callable, Iterator
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from marketlens.llm.bloom import hash_filter
-from marketlens.llm.common import WORD, WordIds, powers, running_hash, text_function
+from marketlens.llm.common import WORD, WordIds, powers, text_function
 
-_LONGS = pa.list_(pa.int64())
-_MIX = 0x9E3779B97F4A7C15
+_MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _seal(hashes: np.ndarray, *marks: int) -> np.ndarray:
+def _seal(hashes: np.ndarray, *marks: np.ndarray | int) -> np.ndarray:
     """Hashes that also depend on ``marks``, as signed numbers."""
+    hashes = hashes.view(np.uint64)
     for mark in marks:
-        hashes = (hashes ^ (hashes >> np.uint64(29))) * np.uint64(_MIX) + np.uint64(mark)
+        hashes = (hashes ^ (hashes >> np.uint64(29))) * _MIX + np.asarray(mark).astype(np.uint64)
     return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
 
 
-def _halves(least_words: int):
+class _Words:
+    """The words of many lines in one array, with running hashes."""
+
+    def __init__(self, lines: pa.Array, known: WordIds):
+        split = [line.split() for line in lines.cast(pa.binary()).to_pylist()]
+        self.counts = np.fromiter(map(len, split), np.int64, len(split))
+        self.starts = np.cumsum(self.counts) - self.counts
+        self.line = np.repeat(np.arange(len(split)), self.counts)
+        ids = known.of(list(chain.from_iterable(split)))
+        self.place = np.arange(len(ids)) - self.starts[self.line]
+        self.back = powers(int(self.counts.max(initial=0)) + 1, inverse=True)
+        self.sums = np.zeros(len(ids) + 1, np.uint64)
+        np.cumsum(ids * powers(len(self.back))[self.place], out=self.sums[1:])
+
+    def hashes(self, start: np.ndarray, end: np.ndarray, place: np.ndarray) -> np.ndarray:
+        """The hash of the words from ``start`` to ``end``, the first of which stands at ``place``."""
+        return (self.sums[end] - self.sums[start]) * self.back[place]
+
+
+def _line_function(value: Callable[[_Words], pa.Array], sql_type: str) -> Callable[..., Column]:
+    """A column function over lines that works on whole Arrow batches."""
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordIds()
+        for batch in batches:
+            yield value(_Words(batch, known))
+    return F.arrow_udf(run, sql_type)
+
+
+def _halves(least_words: int) -> Callable[..., Column]:
     """Hashes of the first and the last half of a line, as part of either line of a pair.
 
     Of two lines one word apart, the longer of ``n`` words, the first or the
     last ``n // 2`` words are equal. Lines of fewer than ``least_words`` words have none.
     """
-    def halves(line: bytes) -> list[int]:
-        words = line.split()
-        count, found = len(words), []
-        if count >= least_words:
-            for longer in (count, count + 1):
-                half = longer // 2
-                for last, part in enumerate((words[:half], words[count - half:])):
-                    found.append(xxh64_intdigest(b" ".join(part), 2 * longer + last) - (1 << 63))
-        return found
-    return text_function(lambda: halves, _LONGS, "array<long>")
-
-
-def _variants():
-    """The hash of the whole line, of it without each word, and of that at its place."""
-    def start():
-        known = WordIds()
-
-        def variants(line: bytes) -> dict[str, object]:
-            ids = known.of(line.split())
-            count, sums = len(ids), running_hash(ids)
-            without = sums[:-1] + (sums[-1] - sums[1:]) * powers(2, inverse=True)[1]
-            places = np.arange(count, dtype=np.uint64)
-            return {"whole": _seal(sums[-1:], count), "shorter": np.unique(_seal(without, count - 1)),
-                    "replaced": _seal(_seal(without, count).view(np.uint64) + places, 3)}
-        return variants
-    return text_function(start, pa.struct([(n, _LONGS) for n in ("whole", "shorter", "replaced")]),
-                         "struct<whole: array<long>, shorter: array<long>, replaced: array<long>>")
+    def halves(words: _Words) -> pa.Array:
+        long = words.counts >= least_words
+        count, start = words.counts[long], words.starts[long]
+        end, found = start + count, []
+        for longer in (count, count + 1):
+            half = longer // 2
+            found += [_seal(words.hashes(start, start + half, np.zeros_like(half)), 2 * longer),
+                      _seal(words.hashes(end - half, end, count - half), 2 * longer + 1)]
+        offsets = np.concatenate(([0], np.cumsum(4 * long)))
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                        pa.array(np.stack(found, axis=1).ravel()))
+    return _line_function(halves, "array<long>")
+
+
+#: What a hash stands for: the line with a word replaced, with a word left out, or whole.
+_REPLACED, _SHORTER, _WHOLE = range(3)
+
+
+def _variants() -> Callable[..., Column]:
+    """Hashes of a line without each word, alone and together with its place, and of the whole line."""
+    def variants(words: _Words) -> pa.Array:
+        count, line, place = words.counts, words.line, words.place
+        start, at, ends = words.starts[line], np.arange(len(line)), words.starts + count
+        # The words behind the one left out move one place forward.
+        without = (words.sums[at] - words.sums[start]
+                   + words.hashes(at + 1, ends[line], np.ones_like(at)))
+        offsets = np.concatenate(([0], np.cumsum(2 * count + 1)))
+        first = offsets[:-1]
+        hashes, roles = np.empty(offsets[-1], np.int64), np.full(offsets[-1], _WHOLE, np.int8)
+        hashes[first + 2 * count] = _seal(words.sums[ends] - words.sums[words.starts], count)
+        for role, found in ((_REPLACED, _seal(without, count[line], place, 3)),
+                            (_SHORTER, _seal(without, count[line] - 1))):
+            spot = first[line] + role * count[line] + place
+            hashes[spot], roles[spot] = found, role
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(roles), pa.array(hashes)], ["role", "hash"]))
+    return _line_function(variants, "array<struct<role: byte, hash: long>>")
 
 
 def _one_word_apart():
@@ -106,20 +146,17 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                      F.regexp_count("line", F.lit(WORD)).alias("words"))
              .join(ids, "id", "left_semi").checkpoint())
 
-    # Roles: 0 a word replaced, 1 a word left out, 2 the line itself, met by those of role 1.
-    def in_role(role: int, name: str) -> Column:
-        return F.transform(f"of.{name}", lambda h: F.struct(F.lit(role).alias("role"), h.alias("hash")))
-
-    variants = texts.select("id", _variants()("line").alias("of")).select("id", F.explode(F.concat(
-        in_role(0, "replaced"), in_role(1, "shorter"), in_role(2, "whole"))).alias("v")).select("id", "v.*")
+    variants = texts.select("id", F.explode(_variants()("line")).alias("v")).select("id", "v.*")
     count = texts.agg(F.sum(2 * F.col("words") + 1)).first()[0] or 0
     repeated = hash_filter(variants.select("hash"), count, times=2)
     met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
     earliest = F.struct("first", "id")
     groups = met.groupBy("hash").agg(*[
-        F.min(F.when(F.col("role") == role, earliest)).alias(f"of{role}") for role in range(3)]).checkpoint()
-    other = F.when(F.col("role") == 0, F.col("of0")).when(F.col("role") == 1, F.col("of2")).otherwise(
-        F.col("of1"))
+        F.min(F.when(F.col("role") == role, earliest)).alias(f"of{role}")
+        for role in (_REPLACED, _SHORTER, _WHOLE)]).checkpoint()
+    # A line meets others that lack a word at the same place; one that lacks a word, whole lines.
+    other = (F.when(F.col("role") == _REPLACED, F.col(f"of{_REPLACED}"))
+             .when(F.col("role") == _SHORTER, F.col(f"of{_WHOLE}")).otherwise(F.col(f"of{_SHORTER}")))
     best = (met.join(groups, "hash").withColumn("kept", other)
             .filter(F.col("kept.first") < F.col("first")).groupBy("id").agg(F.min("kept").alias("kept")))
     near = (best.select("id", F.col("kept.first").alias("near"), F.col("kept.id").alias("kept_id"))
