@@ -31,6 +31,15 @@ def days_between(end: Column | str, start: Column | str) -> Column:
     return F.datediff(_c(end), _c(start)).cast("bigint")
 
 
+def hours_between(end: Column | str, start: Column | str) -> Column:
+    """Hours from ``start`` to ``end``, to the second, whatever the session zone."""
+    def seconds(at: Column) -> Column:
+        return F.hour(at) * 3600 + F.minute(at) * 60 + F.second(at)
+
+    end, start = _c(end), _c(start)
+    return days_between(to_day(end), to_day(start)) * 24 + (seconds(end) - seconds(start)) / 3600
+
+
 def calendar(spark: SparkSession, start: dt.date, end: dt.date) -> DataFrame:
     """One row per day from ``start`` to ``end``, both included, in ``date_day``."""
     return (spark.range(1)

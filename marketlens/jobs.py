@@ -166,6 +166,20 @@ def run_freight_share_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return freight_share_by_state(m.order_lines, m.stg_sellers)
 
 
+def run_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each order's customer paid against what its items and freight cost."""
+    from marketlens.plans.reconciliation import payment_reconciliation
+    m = models(spark, data_dir)
+    return payment_reconciliation(m.stg_orders, m.stg_order_items, m.stg_order_payments)
+
+
+def run_review_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours from a review to its answer, per merchant and month of the review."""
+    from marketlens.plans.answers import review_answer_delay
+    m = models(spark, data_dir)
+    return review_answer_delay(m.stg_order_reviews, m.stg_order_items)
+
+
 def run_merchant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants still selling in each month after their first delivered sale."""
     from marketlens.plans.cohorts import merchant_cohort_retention
@@ -333,6 +347,25 @@ def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_refresh(workspace_store(spark, data_dir), models(spark, data_dir))
 
 
+def run_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw tables, publish the lasting views and count what a new session reads by name."""
+    from marketlens.plans.models import STAGING_MODELS
+    from marketlens.plans.refresh import publish_forecast_views, train_forecast
+    from marketlens.plans.views import publish_views, published_views
+    from marketlens.sources.csv_load import RAW_NAMESPACE, raw_tables_from_store
+    from marketlens.sources.schemas import RAW_TABLES
+    store = workspace_store(spark, data_dir)
+    for name, table in raw_tables(spark, data_dir).items():
+        store.write(table, RAW_NAMESPACE, name)
+    m = Models(spark, raw_tables_from_store(store, tables=RAW_TABLES))
+    publish_views(store, STAGING_MODELS)
+    train_forecast(store, m)
+    publish_forecast_views(store, m)
+    later = TableStore(spark.newSession(), store.root)
+    counts = [(name, view.count()) for name, view in published_views(later).items()]
+    return spark.createDataFrame(counts, "view_name string, row_count bigint")
+
+
 def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and check every model over the raw tables; one report row per node."""
     from marketlens.plans.warehouse import build_warehouse

@@ -27,7 +27,6 @@ from dataclasses import dataclass, field
 import numpy as np
 
 KPSS_CRITICAL_5PCT = 0.463  # level-stationarity KPSS critical value at 5%
-MIN_OBSERVATIONS = 8        # below this the series is forecast as a random walk
 
 
 @dataclass
@@ -180,16 +179,18 @@ def random_walk(y: np.ndarray, horizon: int) -> ArimaFit:
 def auto_arima(y, horizon: int = 4, max_pq: int = 5, max_d: int = 2) -> ArimaFit:
     """Choose and fit an ARIMA model for ``y`` and forecast ``horizon`` steps."""
     y = np.asarray(y, dtype=float)
-    if len(y) < MIN_OBSERVATIONS or np.ptp(y) == 0 or not np.all(np.isfinite(y)):
+    if np.ptp(y) == 0 or not np.all(np.isfinite(y)):
         return random_walk(y, horizon)
     d = choose_d(y, max_d)
     x = y.copy()
     for _ in range(d):
         x = np.diff(x)
     m = len(x)
-    long_ar = max(1, min(int(np.ceil(np.log(m) ** 1.5)), m // 4))
+    long_ar = max(1, min(int(np.ceil(np.log(max(m, 1)) ** 1.5)), m // 4))
     first = long_ar + max_pq
     n_eff = m - first
+    if n_eff <= 2:  # no order leaves a degree of freedom
+        return random_walk(y, horizon)
     best: ArimaFit | None = None
     for const in ([True, False] if d <= 1 else [False]):
         for p in range(max_pq + 1):

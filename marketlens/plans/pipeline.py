@@ -9,17 +9,21 @@ missed days are not caught up.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marketlens.plans.models import Models
+from marketlens.plans.models import STAGING_MODELS, Models
 from marketlens.plans.refresh import publish_forecast_views, train_forecast
+from marketlens.plans.views import VIEWS_NAMESPACE, publish_views
 from marketlens.plans.warehouse import ANALYTICS, BuildFailed, build_warehouse
 from marketlens.sources.csv_load import load_raw, raw_tables_from_store
 from marketlens.sources.storage import TableStore
 
+log = logging.getLogger(__name__)
+
 STEPS = ("ingest", "build", "forecast_model", "forecast_views")
 SCHEDULE = "0 6 * * *"          # daily at 06:00 UTC
 RETRIES = 2                      # a failed step runs at most three times
@@ -44,6 +48,7 @@ def run_with_retries(step: Callable[[], object], retries: int = RETRIES,
             step()
             return "succeeded", attempt
         except Exception:
+            log.exception("attempt %d of %d failed", attempt, retries + 1)
             if attempt == retries + 1:
                 return "failed", attempt
             sleep(delay.total_seconds())
@@ -62,6 +67,8 @@ class Refresh:
         load_raw(self.spark, self.export_dir, self.store)
 
     def build(self) -> None:
+        publish_views(self.store, [name for name in STAGING_MODELS
+                                   if not self.store.exists(VIEWS_NAMESPACE, name)])
         result = build_warehouse(self.spark, raw_tables_from_store(self.store), self.store)
         self.build_report = result.report
         if not result.passed:

@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame
 
 from marketlens.plans import forecast as fc
 from marketlens.plans.models import Models
-from marketlens.sources.storage import TableStore, publish_view
-
-MODELS_NAMESPACE = "models"
-MODEL_NAME = "category_sales_forecast"
-FORECAST_VIEW = "category_sales_forecast"
-STACKED_VIEW = "actuals_and_forecast"
+from marketlens.plans.views import (
+    ACTUALS_NAME, FORECAST_VIEW, MODEL_NAME, MODELS_NAMESPACE, STACKED_VIEW, open_view, publish_views)
+from marketlens.sources.storage import TableStore
 
 
 def train_forecast(store: TableStore, models: Models, k: int = fc.TOP_K,
@@ -29,11 +26,15 @@ def train_forecast(store: TableStore, models: Models, k: int = fc.TOP_K,
 
 def publish_forecast_views(store: TableStore, models: Models, horizon: int = fc.HORIZON,
                            confidence: float = fc.CONFIDENCE) -> dict[str, DataFrame]:
-    """Publish the forecast view and the actuals-plus-forecast view."""
-    predictions = fc.forecast(store.read(MODELS_NAMESPACE, MODEL_NAME), horizon, confidence)
-    forecast_view = publish_view(predictions, FORECAST_VIEW)
-    stacked = fc.actuals_and_forecast(models.get("mart_weekly_category_sales"), forecast_view)
-    return {FORECAST_VIEW: forecast_view, STACKED_VIEW: publish_view(stacked, STACKED_VIEW)}
+    """Publish the forecast view and the actuals-plus-forecast view for later sessions.
+
+    The weekly sales they show are stored beside the model.
+    """
+    store.write(models.get("mart_weekly_category_sales").select(
+        "product_category", "week_start", "total_sales"), MODELS_NAMESPACE, ACTUALS_NAME)
+    names = (FORECAST_VIEW, STACKED_VIEW)
+    publish_views(store, names, horizon, confidence)
+    return {name: open_view(store, name) for name in names}
 
 
 def forecast_refresh(store: TableStore, models: Models) -> DataFrame:

@@ -63,7 +63,9 @@ class TableStore:
         lost executor restart from the written files, not from the sources.
         """
         self.create_namespace(namespace)
-        stamp = f"{time.time_ns():020d}"
+        # Later than the last commit even if this machine's clock is behind.
+        last = self.current_version(namespace, name)
+        stamp = f"{max(time.time_ns(), int(last[1:21]) + 1 if last else 0):020d}"
         version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
         base = self.table_path(namespace, name)
         df.write.mode("errorifexists").parquet(f"{base}/{version}")
@@ -83,6 +85,6 @@ class TableStore:
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Publish a query under ``name`` as a session view and return it."""
+    """Show a query under ``name`` to the SQL of this session and return it."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
