@@ -36,6 +36,16 @@ def fill_to_caps(sources: DataFrame, budget: float, most_epochs: float) -> DataF
     return sources.withColumn("target", F.least(cap, F.col("weight") * F.lit(level)) if free else cap)
 
 
+def _first_reaching(parts: DataFrame, plans: DataFrame) -> DataFrame:
+    """Add ``cut`` to each plan: the first part at which its source's words reach ``rest``, and those before."""
+    so_far = (Window.partitionBy("source").orderBy("bucket")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (parts.withColumn("after", F.sum("words").over(so_far))
+            .join(plans, F.col("source").eqNullSafe(F.col("name")))
+            .filter(F.col("after") >= F.col("rest")).groupBy(*plans.columns)
+            .agg(F.min(F.struct("bucket", (F.col("after") - F.col("words")).alias("before"))).alias("cut")))
+
+
 def repetitions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5,
                 most_epochs: int = 2, seed: int = 17) -> DataFrame:
@@ -69,13 +79,17 @@ def repetitions(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
         .cast("int").alias("epochs"))
     plans = plans.withColumn("rest", F.col("target") - F.col("epochs") * F.col("source_size"))
 
-    # The bucket in which the seeded order reaches the fraction; only its rows need sorting.
-    before = (Window.partitionBy("source").orderBy("bucket")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    cuts = (buckets.withColumn("after", F.sum("words").over(before))
-            .join(plans, F.col("source").eqNullSafe(F.col("name")))
-            .filter(F.col("after") >= F.col("rest")).groupBy("name")
-            .agg(F.min(F.struct("bucket", (F.col("after") - F.col("words")).alias("before"))).alias("cut")))
+    # The bucket in which the seeded order reaches the fraction; only its rows need sorting. Runs of
+    # buckets are summed first, so that no task has to sort all buckets of a source.
+    run = F.shiftright("bucket", _BUCKETS_LOG2 // 2)
+    runs = buckets.groupBy("source", run.alias("bucket")).agg(F.sum("words").alias("words"))
+    near = _first_reaching(runs, plans.select("name", "rest")).select(
+        "name", "rest", F.col("cut.bucket").alias("run"), F.col("cut.before").alias("earlier")).checkpoint()
+    inside = (buckets.join(near, F.col("source").eqNullSafe(F.col("name")) & (run == F.col("run")))
+              .select("source", "bucket", "words"))
+    cuts = (_first_reaching(inside, near.select("name", (F.col("rest") - F.col("earlier")).alias("rest"), "earlier"))
+            .select("name", F.struct("cut.bucket", (F.col("cut.before") + F.col("earlier")).alias("before"))
+                    .alias("cut")))
     plans = plans.join(cuts.withColumnRenamed("name", "cut_name"),
                        F.col("name").eqNullSafe(F.col("cut_name")), "left").checkpoint()
 
