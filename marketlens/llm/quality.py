@@ -64,7 +64,7 @@ def votes(f: Column) -> Column:
     def rule(poor: Column, good: Column) -> Column:
         return F.when(poor, "0").when(good, "1").otherwise("2")
 
-    words, mean = f["n_words"], f["word_chars"] / f["n_words"]
+    words, mean = f["n_words"], F.try_divide(f["word_chars"], f["n_words"])
     return F.concat(
         rule(10 * f["n_symbols"] > words, 50 * f["n_symbols"] <= words),
         rule(10 * f["n_repeat_words"] > 3 * words, 10 * f["n_repeat_words"] <= words),

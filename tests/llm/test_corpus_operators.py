@@ -147,6 +147,16 @@ def test_quality_counts(spark):
     assert tuple(found[2]) == (0,) * len(quality.FEATURES)
 
 
+def test_texts_without_words_are_rejected_by_the_quality_rules(spark):
+    prose = " ".join(f"word{i}" for i in range(80)) + "\nits end"
+    rows = [(1, prose), (2, None), (3, ""), (4, " \t\n"), (5, "one")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = quality.judged(docs.select("doc_id", quality.text_features()("text").alias("features")))
+    assert {(r["doc_id"], r["base_failed"], r["kept"]) for r in found.collect()} == {
+        (1, False, True), *((i, True, False) for i in range(2, 6))}
+    assert [tuple(r) for r in quality.without_poor(docs).collect()] == rows[:1]
+
+
 def test_quality_estimate_rejects_what_rules_call_poor(spark):
     good = quality.estimate({"111111": 900, "121111": 50, "011111": 40, "001111": 30, "010111": 20})
     assert good["111111"] > 0.9 and good["121111"] > 0.9 and good["001111"] < 0.5
