@@ -1,17 +1,17 @@
-"""Repeated lines: copies of an earlier line, or within one word of it.
+"""Repeated lines: copies of an earlier line, or within one letter or one word of it.
 
-Deletion neighbourhood: two lines are one edited word apart (replaced, added or
-left out) exactly if deleting one word of either or both gives equal word
-sequences at matching places. Each line's variants are hashed, equal hashes are
-grouped, and a group keeps only its earliest line, to which the others are
-compared; no pairs within a group are written.
+Deletion neighbourhood: two lines are one edited letter apart (replaced, added or
+left out) exactly if deleting one letter of either or both gives equal texts at
+matching places. Each line's variants are hashed, equal hashes are grouped, and a
+group keeps only its earliest line, to which the others are compared; no pairs
+within a group are written. Words are treated like letters.
 
 A line can only have such a neighbour if the longer part before or after the
-edited word, at least half of the line, is also found in another line. That is
-checked first, so few lines need variants.
+edited letter or word, at least half of the line, is also found in another line.
+That is checked first, so few lines need variants.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -33,32 +33,31 @@ def _seal(hashes: np.ndarray, *marks: np.ndarray | int) -> np.ndarray:
     return (hashes ^ (hashes >> np.uint64(32))).view(np.int64)
 
 
-class _Words:
-    """The words of many lines in one array, with running hashes."""
+class _Parts:
+    """The words or letters of many lines in one array, with running hashes."""
 
-    def __init__(self, lines: pa.Array, known: WordIds):
-        split = [line.split() for line in lines.cast(pa.binary()).to_pylist()]
-        self.counts = np.fromiter(map(len, split), np.int64, len(split))
+    def __init__(self, counts: Iterable[int], ids: np.ndarray):
+        self.counts = np.array(list(counts), np.int64)
         self.starts = np.cumsum(self.counts) - self.counts
-        self.line = np.repeat(np.arange(len(split)), self.counts)
-        ids = known.of(list(chain.from_iterable(split)))
-        self.place = np.arange(len(ids)) - self.starts[self.line]
+        self.line = np.repeat(np.arange(len(self.counts)), self.counts)
+        self.ids, self.place = ids, np.arange(len(ids)) - self.starts[self.line]
         self.back = powers(int(self.counts.max(initial=0)) + 1, inverse=True)
         self.sums = np.zeros(len(ids) + 1, np.uint64)
         np.cumsum(ids * powers(len(self.back))[self.place], out=self.sums[1:])
 
     def hashes(self, start: np.ndarray, end: np.ndarray, place: np.ndarray) -> np.ndarray:
-        """The hash of the words from ``start`` to ``end``, the first of which stands at ``place``."""
+        """The hash of the parts from ``start`` to ``end``, the first of which stands at ``place``."""
         return (self.sums[end] - self.sums[start]) * self.back[place]
 
 
-def _line_function(value: Callable[[_Words], pa.Array], sql_type: str) -> Callable[..., Column]:
-    """A column function over lines that works on whole Arrow batches."""
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordIds()
-        for batch in batches:
-            yield value(_Words(batch, known))
-    return F.arrow_udf(run, sql_type)
+def _words(lines: list[str], known: WordIds) -> _Parts:
+    split = [line.encode().split() for line in lines]
+    return _Parts(map(len, split), known.of(list(chain.from_iterable(split))))
+
+
+def _letters(lines: list[str]) -> _Parts:
+    codes = np.frombuffer("".join(lines).encode("utf-32-le"), np.uint32)
+    return _Parts(map(len, lines), _seal(codes.astype(np.uint64), 1, 2).view(np.uint64))
 
 
 def _halves(least_words: int) -> Callable[..., Column]:
@@ -67,7 +66,7 @@ def _halves(least_words: int) -> Callable[..., Column]:
     Of two lines one word apart, the longer of ``n`` words, the first or the
     last ``n // 2`` words are equal. Lines of fewer than ``least_words`` words have none.
     """
-    def halves(words: _Words) -> pa.Array:
+    def halves(words: _Parts) -> pa.Array:
         long = words.counts >= least_words
         count, start = words.counts[long], words.starts[long]
         end, found = start + count, []
@@ -78,41 +77,71 @@ def _halves(least_words: int) -> Callable[..., Column]:
         offsets = np.concatenate(([0], np.cumsum(4 * long)))
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
                                         pa.array(np.stack(found, axis=1).ravel()))
-    return _line_function(halves, "array<long>")
 
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known = WordIds()
+        for batch in batches:
+            yield halves(_words(batch.to_pylist(), known))
+    return F.arrow_udf(run, "array<long>")
+
+
+def _letter_halves(line: Column) -> Column:
+    """The same for letters, of lines of every length."""
+    count = F.char_length(line)
+    return F.array(*[F.xxhash64(part(line, F.floor(longer / 2).cast("int")), longer, F.lit(end))
+                     for longer in (count, count + 1) for end, part in enumerate((F.left, F.right))])
 
-#: What a hash stands for: the line with a word replaced, with a word left out, or whole.
+
+#: What a hash stands for: the line with a part replaced, with a part left out, or whole.
 _REPLACED, _SHORTER, _WHOLE = range(3)
+#: Letters of the lines whose variants are made at once, unless one line has more.
+_AT_ONCE = 1 << 19
 
 
-def _variants() -> Callable[..., Column]:
-    """Hashes of a line without each word, alone and together with its place, and of the whole line."""
-    def variants(words: _Words) -> pa.Array:
-        count, line, place = words.counts, words.line, words.place
-        start, at, ends = words.starts[line], np.arange(len(line)), words.starts + count
-        # The words behind the one left out move one place forward.
-        without = (words.sums[at] - words.sums[start]
-                   + words.hashes(at + 1, ends[line], np.ones_like(at)))
-        offsets = np.concatenate(([0], np.cumsum(2 * count + 1)))
-        first = offsets[:-1]
-        hashes, roles = np.empty(offsets[-1], np.int64), np.full(offsets[-1], _WHOLE, np.int8)
-        hashes[first + 2 * count] = _seal(words.sums[ends] - words.sums[words.starts], count)
-        for role, found in ((_REPLACED, _seal(without, count[line], place, 3)),
-                            (_SHORTER, _seal(without, count[line] - 1))):
-            spot = first[line] + role * count[line] + place
-            hashes[spot], roles[spot] = found, role
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays(
-            [pa.array(roles), pa.array(hashes)], ["role", "hash"]))
-    return _line_function(variants, "array<struct<role: byte, hash: long>>")
-
-
-def _one_word_apart():
-    def apart(row: dict) -> bool:
-        a, b = sorted((row["line"].encode().split(), row["kept"].encode().split()), key=len)
+def _variants_of(parts: _Parts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of lines without each part, alone and together with its place, and of whole lines.
+
+    Returns the number of the line, the role and the hash of each variant.
+    """
+    count, line, place = parts.counts, parts.line, parts.place
+    start, at, ends = parts.starts[line], np.arange(len(line)), parts.starts + count
+    # The parts behind the one left out move one place forward.
+    without = parts.sums[at] - parts.sums[start] + parts.hashes(at + 1, ends[line], np.ones_like(at))
+    # Leaving out either of two equal neighbours gives the same line.
+    new = (place == 0) | (parts.ids != np.roll(parts.ids, 1))
+    found = [(line, _seal(without, count[line], place, 3)),
+             (line[new], _seal(without[new], count[line[new]] - 1)),
+             (np.arange(len(count)), _seal(parts.sums[ends] - parts.sums[parts.starts], count))]
+    return (np.concatenate([of for of, _ in found]),
+            np.repeat(np.arange(3, dtype=np.int8), [len(of) for of, _ in found]),
+            np.concatenate([hashes for _, hashes in found]))
+
+
+def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From (id, line, by_words, by_letters) to one row (id, role, hash) per variant."""
+    known = WordIds()
+    for batch in batches:
+        ids, lines, *wanted = (column.to_pylist() for column in batch.columns)
+        for parts_of, chosen in zip((lambda some: _words(some, known), _letters), wanted):
+            own = [i for i, take in enumerate(chosen) if take]
+            piece = np.cumsum([len(lines[i]) for i in own]) // _AT_ONCE
+            for some in np.split(np.array(own, np.int64), np.flatnonzero(np.diff(piece)) + 1):
+                of, roles, hashes = _variants_of(parts_of([lines[i] for i in some]))
+                yield pa.RecordBatch.from_pydict({
+                    "id": np.array([ids[i] for i in some], np.int64)[of], "role": roles, "hash": hashes})
+
+
+def _one_part_apart():
+    def differ_once(a: Sequence, b: Sequence) -> bool:
+        a, b = sorted((a, b), key=len)
         if len(b) - len(a) > 1:
             return False
         same = next((i for i, (x, y) in enumerate(zip(a, b)) if x != y), len(a))
         return a[same + (len(a) == len(b)):] == b[same + 1:]
+
+    def apart(row: dict) -> bool:
+        a, b = row["line"], row["kept"]
+        return differ_once(a, b) or differ_once(a.encode().split(), b.encode().split())
     return text_function(lambda: apart, pa.bool_(), "boolean")
 
 
@@ -122,8 +151,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Lines end at line feeds and are numbered from 0; those without a word are
     left alone. A line goes if an earlier one (by doc_id, then line_no; NULL
-    ids come first) has the same text or, with ``least_words`` words or more,
-    differs from it in one word. It is reported with the earliest such line.
+    ids come first) has the same text, differs from it in one letter (replaced,
+    added or left out; blanks and marks count as letters) or, with ``least_words``
+    words or more, in one word. It is reported with the earliest such line;
+    ``words_apart`` is 0 for the same text and else 1.
     Repeated rows of one document hold the same lines at the same places, so neither
     makes the other go. NULL texts have no lines;
     further columns of ``docs`` are ignored.
@@ -132,29 +163,35 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          .alias("line_no", "line"))
              .filter(F.col("line").rlike(WORD)).withColumn("key", F.unhex(F.md5("line"))))
     key_id, place = F.xxhash64("key"), F.struct("doc_id", "line_no")
-    halved = lines.select("doc_id", "line_no", "key", _halves(least_words)("line").alias("halves")).checkpoint()
+    halved = lines.select("doc_id", "line_no", "key", _halves(least_words)("line").alias("words"),
+                          _letter_halves(F.col("line")).alias("letters")).checkpoint()
     first = halved.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).checkpoint()
 
-    # Lines that share a half with another line, each once.
-    halves = halved.select(key_id.alias("id"), F.explode("halves").alias("half"))
+    # Lines that share a half with another line, each once. The last bit tells letters from words.
+    by_letters = F.col("half").bitwiseAND(F.lit(1)) == 1
+    halves = halved.select(key_id.alias("id"), F.explode(F.concat(
+        F.transform("words", lambda half: half.bitwiseAND(F.lit(-2))),
+        F.transform("letters", lambda half: half.bitwiseOR(F.lit(1))))).alias("half"))
     shared = (halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
               .filter("a <> b").select("half").checkpoint())
-    ids = halves.filter(hash_filter(shared, shared.count())("half")).select("id").distinct().checkpoint()
-    texts = (lines.filter(hash_filter(ids, ids.count())(key_id)).groupBy("key")
+    ids = (halves.filter(hash_filter(shared, shared.count())("half")).groupBy("id")
+           .agg(F.max(~by_letters).alias("by_words"), F.max(by_letters).alias("by_letters")).checkpoint())
+    texts = (lines.filter(hash_filter(ids.select("id"), ids.count())(key_id)).groupBy("key")
              .agg(F.any_value("line").alias("line")).join(first, "key")
-             .select(key_id.alias("id"), "key", "line", "first",
-                     F.regexp_count("line", F.lit(WORD)).alias("words"))
-             .join(ids, "id", "left_semi").checkpoint())
+             .select(key_id.alias("id"), "key", "line", "first").join(ids, "id").checkpoint())
 
-    variants = texts.select("id", F.explode(_variants()("line")).alias("v")).select("id", "v.*")
-    count = texts.agg(F.sum(2 * F.col("words") + 1)).first()[0] or 0
+    variants = texts.select("id", "line", "by_words", "by_letters").mapInArrow(
+        _variants, "id long, role byte, hash long")
+    size = (F.when(F.col("by_letters"), F.char_length("line")).otherwise(0)
+            + F.when(F.col("by_words"), F.regexp_count("line", F.lit(WORD))).otherwise(0))
+    count = texts.agg(F.sum(2 * size + 2)).first()[0] or 0
     repeated = hash_filter(variants.select("hash"), count, times=2)
     met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
     earliest = F.struct("first", "id")
     groups = met.groupBy("hash").agg(*[
         F.min(F.when(F.col("role") == role, earliest)).alias(f"of{role}")
         for role in (_REPLACED, _SHORTER, _WHOLE)]).checkpoint()
-    # A line meets others that lack a word at the same place; one that lacks a word, whole lines.
+    # A line meets others that lack a part at the same place; one that lacks a part, whole lines.
     other = (F.when(F.col("role") == _REPLACED, F.col(f"of{_REPLACED}"))
              .when(F.col("role") == _SHORTER, F.col(f"of{_WHOLE}")).otherwise(F.col(f"of{_SHORTER}")))
     best = (met.join(groups, "hash").withColumn("kept", other)
@@ -162,7 +199,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     near = (best.select("id", F.col("kept.first").alias("near"), F.col("kept.id").alias("kept_id"))
             .join(texts.select("id", "key", "line"), "id")
             .join(texts.select(F.col("id").alias("kept_id"), F.col("line").alias("kept")), "kept_id")
-            .filter(_one_word_apart()(F.struct("line", "kept"))).select("key", "near"))
+            .filter(_one_part_apart()(F.struct("line", "kept"))).select("key", "near"))
 
     # Only lines found twice, or near an earlier one, are joined back.
     keeps = first.join(near, "key", "left").filter("rows > 1 or near is not null").checkpoint()

@@ -20,7 +20,7 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lines that repeat an earlier one exactly or but for one word."""
+    """The lines that repeat an earlier one exactly or but for one letter or one word."""
     return lines.repeated_lines(_documents(spark, data_dir))
 
 

@@ -197,6 +197,27 @@ def test_repeated_lines(spark):
     assert found == {(1, 0, 0, 0, 1), (2, 0, 0, 0, 1), (3, 1, 0, 0, 0), (4, 0, 1, 0, 1), (9, 0, 3, 0, 0)}
 
 
+def test_lines_one_letter_apart(spark):
+    pick = random.Random(4)
+    texts = ["Contact us", "Contact us.", "Contact vs", "Home", "Hme", "Über uns", "Uber uns", "see all offers of today",
+             "see alloffers of today", "aab", "ab", "b" * 40, "b" * 39, "漢字", "漢子"]
+    texts += ["".join(pick.choices("ab ", k=pick.randint(1, 9))) for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def apart(a, b):
+        a, b = sorted((a, b), key=len)
+        return len(b) - len(a) <= 1 and any(
+            b[:i] + b[i + 1:] in (a, a[:i] + a[i + 1:]) for i in range(len(b)))
+
+    expected = set()
+    for i, text in enumerate(texts):
+        keep = next((k for k in range(i) if texts[k].strip() and (texts[k] == text or apart(texts[k], text))), None)
+        if text.strip() and keep is not None:
+            expected.add((i, 0, keep, 0, int(texts[keep] != text)))
+    assert {(1, 0, 0, 0, 1), (4, 0, 3, 0, 1), (8, 0, 7, 0, 1)} < expected
+    assert {tuple(r) for r in lines.repeated_lines(docs).collect()} == expected
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(300))
     texts = [f"{filler} Licensed under the Apache License, Version 2.0. {filler}",
