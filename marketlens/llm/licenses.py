@@ -17,20 +17,66 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 BANDS = 64
 
-#: Short public notices by SPDX identifier.
+#: Notices, usual file headers and the lines that open full licence texts, by SPDX identifier.
+#: Those of related licences have one length and end alike, so that only the best of them is reported.
 NOTICES = [
+    ("0BSD", "for any purpose with or without fee is hereby granted. The software is provided as is"),
+    ("AGPL-3.0", "Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    ("AGPL-3.0", "Affero General Public License Version 3, 19 November 2007"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
                      "are permitted provided that the following conditions are met"),
+    ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
+    ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
+    ("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    ("CC-BY-NC-ND-4.0", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International"),
+    ("CC-BY-NC-SA-4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International"),
+    ("CC-BY-ND-4.0", "Creative Commons Attribution-NoDerivatives 4.0 International"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
+    ("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
+    ("EPL-2.0", "under the terms of the Eclipse Public License 2.0"),
+    ("EPL-2.0", "Eclipse Public License - v 2.0"),
+    ("GFDL-1.2", "under the terms of the GNU Free Documentation License, Version 1.2"),
+    ("GFDL-1.3", "under the terms of the GNU Free Documentation License, Version 1.3"),
     ("GPL-2.0", "licensed under the GNU General Public License, version 2"),
+    ("GPL-2.0", "GNU General Public License as published by the Free Software Foundation; "
+                "either version 2 of the License"),
+    ("GPL-2.0", "GNU General Public License version 2 as published by the Free Software Foundation"),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
+    ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, "
+                "either version 3 of the License"),
+    ("GPL-3.0", "GNU General Public License version 3 as published by the Free Software Foundation"),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("ISC", "Permission to use, copy, modify, and distribute this software for any purpose with or "
+            "without fee is hereby granted, provided that the above copyright notice and this "
+            "permission notice appear in all copies"),
+    ("LGPL-2.0", "Library General Public License as published by the Free Software Foundation; "
+                 "either version 2 of the License"),
+    ("LGPL-2.0", "Library General Public License Version 2, June 1991"),
+    ("LGPL-2.1", "Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License"),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-3.0", "Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License"),
+    ("LGPL-3.0", "Lesser General Public License Version 3, 29 June 2007"),
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy "
             "of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event "
+             "will the authors be held liable for any damages arising from the use of this software"),
 ]
 
 

@@ -228,6 +228,28 @@ def test_license_notices(spark):
     assert {(r["doc_id"], r["license"]) for r in found.collect()} == {(0, "Apache-2.0"), (1, "GPL-3.0"), (5, "MIT")}
 
 
+def test_license_headers_and_titles(spark):
+    header = ("This program is free software: you can redistribute it and/or modify it under the terms of the "
+              "GNU {}General Public License as published by the Free Software Foundation; either version {} of "
+              "the License, or (at your option) any later version.")
+    texts = {
+        header.format("", 2): "GPL-2.0", header.format("", 3): "GPL-3.0", header.format("Lesser ", 2.1): "LGPL-2.1",
+        header.format("Lesser ", 3): "LGPL-3.0", header.format("Affero ", 3): "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007": "GPL-3.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\n Copyright (C) 2007": "LGPL-3.0",
+        "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/": "Apache-2.0",
+        "This work is under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+        "A Creative Commons Attribution-ShareAlike 4.0 International License applies.": "CC-BY-SA-4.0",
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+        "hereby granted, provided that the above copyright notice and this permission notice appear in all copies. "
+        "THE SOFTWARE IS PROVIDED \"AS IS\" AND THE AUTHOR DISCLAIMS ALL WARRANTIES": "ISC"}
+    # Wherever a notice begins, windows cut it elsewhere.
+    rows = [("x " * before + text, name) for text, name in texts.items() for before in range(14)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = licenses.license_matches(docs, licenses.standard_notices(spark)).collect()
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (_, name) in enumerate(rows)]
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     apart = docs.filter(language.held_out(docs["doc_id"]) & docs["lang"].isNotNull())
