@@ -1,13 +1,12 @@
-"""Passages that repeat across a corpus, by relative Lempel-Ziv factors.
-
-Every document is a reference for all others. Its blocks are found by content:
-of the short word runs in each window the one with the least hash is an anchor,
-so equal windows have equal anchors wherever they stand, and about one word in
-fifteen begins one. A document whose anchor is also found elsewhere is factored:
-from the anchor outwards, words belong to the same factor as long as the window
-around them occurs elsewhere too. Windows decide where a factor begins and ends,
-so only factors of a whole window or more are found, and those completely.
-Texts without a repeated anchor are never shuffled.
+"""Passages that repeat across a corpus, by hashes of word windows.
+
+Every document is compared with all others and itself. Of the short word runs in
+each window the one with the least hash is an anchor, so equal windows have equal
+anchors wherever they stand, and about one word in fifteen begins one. Of a document
+whose anchor is also found elsewhere, the windows with that anchor are looked up by
+their hashes; those found elsewhere cover the words that repeat. So passages of a
+whole window or more are found, and those completely. Texts without a repeated
+anchor are never shuffled.
 """
 
 import numpy as np
