@@ -91,14 +91,15 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text",
           most_documents: int = 2000, seed: int = 5) -> ContextTrees:
     """Context trees of each language from whole documents.
 
-    A language with more than ``most_documents`` documents is learnt from about
-    that many of them, chosen by a seeded hash of the text; this bounds the
-    trees, which the driver holds. Rows whose language or text is NULL teach nothing.
+    Copies of a text count once. A language with more than ``most_documents``
+    different texts is learnt from about that many of them, chosen by a seeded hash
+    of the text; this bounds the trees, which the driver holds. Rows whose language or text is NULL teach nothing.
     """
     rows = labelled.select(labelled[lang].alias("lang"), labelled[text].alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count("*").alias("all"))
+    sizes = rows.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("all"))
     chance = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "text"), 11) / float(1 << 53)
-    chosen = rows.join(F.broadcast(sizes), "lang").filter(chance * F.col("all") < most_documents)
+    chosen = (rows.join(F.broadcast(sizes), "lang").filter(chance * F.col("all") < most_documents)
+              .select("lang", "text").distinct())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -108,7 +109,7 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text",
                     "lang": pa.array([name] * len(runs), pa.string()),
                     "run": pa.array(runs.astype(np.int64)), "count": pa.array(counts, pa.int64())})
 
-    seen = (chosen.select("lang", "text").mapInArrow(count, "lang string, run long, count long")
+    seen = (chosen.mapInArrow(count, "lang string, run long, count long")
             .groupBy("run", "lang").agg(F.sum("count").alias("count")).toArrow())
     languages = sorted(seen["lang"].unique().to_pylist())
     runs, row = np.unique(seen["run"].to_numpy().astype(np.uint32), return_inverse=True)

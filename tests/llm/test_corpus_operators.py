@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -259,6 +260,15 @@ def test_language_of_held_out_documents(spark, sf001):
     assert trees.predict("123 !") == {"lang": "und", "score": 0.0}
 
 
+def test_copies_teach_a_language_once(spark):
+    rows = [("en", f"the words of text {i}") for i in range(20)] + [("fr", "les mots du texte")]
+    once, often = (language.learn(spark.createDataFrame(some, "lang string, text string"), most_documents=20)
+                   for some in (rows, rows + rows[:1] * 500))
+    assert once.languages == often.languages == ["en", "fr"]
+    for name in ("runs", "bits"):
+        assert all(map(np.array_equal, getattr(once, name), getattr(often, name)))
+
+
 def test_empty_tables(none):
     assert exact.duplicate_report(none).count() == 0
     assert simhash.near_duplicates(none).count() == 0
