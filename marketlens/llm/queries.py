@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.llm import (
-    bpe, exact, language, licenses, lines, mixing, passages, quality, shards, simhash)
+    alignment, bpe, exact, language, licenses, lines, mixing, packing, passages, quality, resampling,
+    shards, simhash)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,3 +77,22 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of each document and the smallest doc_id among its near duplicates."""
     return simhash.near_duplicates(_documents(spark, data_dir), shingle=3, distance=2)
+
+
+def target_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twentieth of the documents drawn for its likeness to the ``benchmark`` texts."""
+    return resampling.drawn(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each document's pieces in training sequences of 1,024 tokens."""
+    pieces = packing.packed(_documents(spark, data_dir))
+    return pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32"),
+                         "sequence_id", "offset")
+
+
+def token_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers line up on each document, and how common its links are."""
+    rows = alignment.aligned(_documents(spark, data_dir))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return alignment.scored(rows.withColumn("groups_sha256", digest).drop("groups"))
