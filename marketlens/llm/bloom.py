@@ -34,19 +34,24 @@ def hash_filter(hashes: DataFrame, rows: int, times: int = 1) -> Callable[[Colum
     bits = min(MOST_BITS, max(_SLICE, 1 << (16 * max(rows, 1) - 1).bit_length()))
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = [_positions(b.column(0).to_numpy(zero_copy_only=False).view(np.uint64), bits)
-                 for b in batches]
-        if not found:
-            return
-        places, counts = np.unique(np.concatenate(found), return_counts=True)
-        edges = np.searchsorted(places, np.arange(0, bits + 1, _SLICE))
-        for part in np.flatnonzero(np.diff(edges)):
-            own = slice(edges[part], edges[part + 1])
-            low = (places[own] % _SLICE).astype(np.uint16)
+        seen, again = np.zeros((2, bits // 8), np.uint8)
+        for batch in batches:
+            hashes = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            for start in range(0, len(hashes), _SLICE):
+                places, counts = np.unique(_positions(hashes[start:start + _SLICE], bits), return_counts=True)
+                bytes_hit, heads = np.unique(places >> 3, return_index=True)
+                marks = np.uint8(1) << (places & 7).astype(np.uint8)
+                new = np.bitwise_or.reduceat(marks, heads)
+                twice = np.bitwise_or.reduceat(np.where(counts > 1, marks, 0).astype(np.uint8), heads)
+                again[bytes_hit] |= (seen[bytes_hit] & new) | twice
+                seen[bytes_hit] |= new
+        for part in np.flatnonzero(seen.reshape(-1, _SLICE // 8).any(axis=1)):
+            own = slice(part * _SLICE // 8, (part + 1) * _SLICE // 8)
+            low = [np.flatnonzero(np.unpackbits(some[own], bitorder="little")).astype(np.uint16).tobytes()
+                   for some in (seen, again)]
             yield pa.RecordBatch.from_pydict(
                 {"part": pa.array([part], pa.int32()),
-                 "seen": pa.array([low.tobytes()], pa.binary()),
-                 "again": pa.array([low[counts[own] > 1].tobytes()], pa.binary())})
+                 "seen": pa.array(low[:1], pa.binary()), "again": pa.array(low[1:], pa.binary())})
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         slices: dict[int, np.ndarray] = {}

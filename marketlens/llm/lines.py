@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from marketlens.llm.bloom import hash_filter
 from marketlens.llm.common import WORD, WordIds, powers, text_function
+from marketlens.llm.components import components
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
@@ -153,8 +154,10 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     left alone. A line goes if an earlier one (by doc_id, then line_no; NULL
     ids come first) has the same text, differs from it in one letter (replaced,
     added or left out; blanks and marks count as letters) or, with ``least_words``
-    words or more, in one word. It is reported with the earliest such line;
-    ``words_apart`` is 0 for the same text and else 1.
+    words or more, in one word. It is reported with the earliest such line or,
+    if that one goes too, with the line that stays for it; ``words_apart`` is 0
+    for the same text and else 1. An empty table has no such lines. A line's
+    letters are compared whole, however long it is.
     Repeated rows of one document hold the same lines at the same places, so neither
     makes the other go. NULL texts have no lines;
     further columns of ``docs`` are ignored.
@@ -181,11 +184,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .select(key_id.alias("id"), "key", "line", "first").join(ids, "id").checkpoint())
 
     variants = texts.select("id", "line", "by_words", "by_letters").mapInArrow(
-        _variants, "id long, role byte, hash long")
-    size = (F.when(F.col("by_letters"), F.char_length("line")).otherwise(0)
-            + F.when(F.col("by_words"), F.regexp_count("line", F.lit(WORD))).otherwise(0))
-    count = texts.agg(F.sum(2 * size + 2)).first()[0] or 0
-    repeated = hash_filter(variants.select("hash"), count, times=2)
+        _variants, "id long, role byte, hash long").checkpoint()
+    repeated = hash_filter(variants.select("hash"), variants.count(), times=2)
     met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
     earliest = F.struct("first", "id")
     groups = met.groupBy("hash").agg(*[
@@ -196,10 +196,14 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .when(F.col("role") == _SHORTER, F.col(f"of{_WHOLE}")).otherwise(F.col(f"of{_SHORTER}")))
     best = (met.join(groups, "hash").withColumn("kept", other)
             .filter(F.col("kept.first") < F.col("first")).groupBy("id").agg(F.min("kept").alias("kept")))
-    near = (best.select("id", F.col("kept.first").alias("near"), F.col("kept.id").alias("kept_id"))
-            .join(texts.select("id", "key", "line"), "id")
-            .join(texts.select(F.col("id").alias("kept_id"), F.col("line").alias("kept")), "kept_id")
-            .filter(_one_part_apart()(F.struct("line", "kept"))).select("key", "near"))
+    links = (best.select("id", F.col("kept").alias("b"), F.col("kept.id").alias("kept_id"))
+             .join(texts.select("id", "line", earliest.alias("a")), "id")
+             .join(texts.select(F.col("id").alias("kept_id"), F.col("line").alias("kept")), "kept_id")
+             .filter(_one_part_apart()(F.struct("line", "kept"))).select("a", "b"))
+    # Each link leads to an earlier line, so the earliest one that a chain reaches is the one that stays.
+    near = (components(links).filter("node <> component")
+            .select(F.col("node.id").alias("id"), F.col("component.first").alias("near"))
+            .join(texts.select("id", "key"), "id").select("key", "near"))
 
     # Only lines found twice, or near an earlier one, are joined back.
     keeps = first.join(near, "key", "left").filter("rows > 1 or near is not null").checkpoint()

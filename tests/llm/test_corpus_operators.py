@@ -195,7 +195,40 @@ def test_repeated_lines(spark):
              base.replace("quick", "slow").replace("dog", "cat"), "short one", "short two", None, "", "x"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {tuple(r) for r in lines.repeated_lines(docs).collect()}
-    assert found == {(1, 0, 0, 0, 1), (2, 0, 0, 0, 1), (3, 1, 0, 0, 0), (4, 0, 1, 0, 1), (9, 0, 3, 0, 0)}
+    assert found == {(1, 0, 0, 0, 1), (2, 0, 0, 0, 1), (3, 1, 0, 0, 0), (4, 0, 0, 0, 1), (9, 0, 3, 0, 0)}
+
+
+def expected_lines(texts, apart):
+    """Each line that goes, with the line that stays for it, by comparing all pairs."""
+    keeps, expected = {}, set()
+    for i, text in enumerate(texts):
+        keep = next((k for k in range(i) if texts[k].strip() and (texts[k] == text or apart(texts[k], text))), None)
+        if text.strip() and keep is not None:
+            keeps[i] = keeps.get(keep, keep)
+            expected.add((i, 0, keeps[i], 0, int(text != texts[keeps[i]])))
+    return expected
+
+
+def one_part_apart(a, b):
+    a, b = sorted((a, b), key=len)
+    return len(b) - len(a) <= 1 and any(b[:i] + b[i + 1:] in (a, a[:i] + a[i + 1:]) for i in range(len(b)))
+
+
+def test_lines_one_word_apart(spark):
+    pick = random.Random(5)
+    start = "one two three four five six seven".split()
+    texts = [" ".join(start)]
+    for _ in range(150):  # each line is an earlier one with a word replaced, added or left out
+        words = pick.choice(texts).split()
+        place = pick.randrange(len(words))
+        words[place:place + pick.randint(0, 1)] = pick.choices(["alpha", "beta", "gamma", "delta"], k=pick.randint(0, 1))
+        texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def apart(a, b):
+        long = max(len(a.split()), len(b.split())) >= 6 and min(len(a.split()), len(b.split())) >= 6
+        return one_part_apart(a, b) or long and one_part_apart(a.split(), b.split())
+    assert {tuple(r) for r in lines.repeated_lines(docs).collect()} == expected_lines(texts, apart)
 
 
 def test_lines_one_letter_apart(spark):
@@ -205,16 +238,7 @@ def test_lines_one_letter_apart(spark):
     texts += ["".join(pick.choices("ab ", k=pick.randint(1, 9))) for _ in range(150)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
 
-    def apart(a, b):
-        a, b = sorted((a, b), key=len)
-        return len(b) - len(a) <= 1 and any(
-            b[:i] + b[i + 1:] in (a, a[:i] + a[i + 1:]) for i in range(len(b)))
-
-    expected = set()
-    for i, text in enumerate(texts):
-        keep = next((k for k in range(i) if texts[k].strip() and (texts[k] == text or apart(texts[k], text))), None)
-        if text.strip() and keep is not None:
-            expected.add((i, 0, keep, 0, int(texts[keep] != text)))
+    expected = expected_lines(texts, one_part_apart)
     assert {(1, 0, 0, 0, 1), (4, 0, 3, 0, 1), (8, 0, 7, 0, 1)} < expected
     assert {tuple(r) for r in lines.repeated_lines(docs).collect()} == expected
 
