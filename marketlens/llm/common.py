@@ -1,5 +1,6 @@
 """Helpers shared by the corpus operators."""
 
+import uuid
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -8,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from marketlens.session import shared_folder
+
 #: The white space that separates words: blank, tab, line feed, vertical tab, form feed, return.
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -92,6 +95,16 @@ def whole_row(docs: DataFrame) -> Column:
     return F.struct(*[docs[f"`{name}`"] for name in docs.columns])
 
 
+def stored(rows: DataFrame) -> DataFrame:
+    """The same rows, written to the shared folder and read from there.
+
+    Like a checkpoint, but in columns and compressed: for tables of many rows.
+    """
+    path = f"{shared_folder(rows.sparkSession)}/stored-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def numbered(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     """Add ``name``: the row's place, from 0, in the whole table sorted by ``order``.
 

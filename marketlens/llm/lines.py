@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.bloom import hash_filter
-from marketlens.llm.common import WORD, WordIds, powers, text_function
+from marketlens.llm.common import WORD, WordIds, powers, stored, text_function
 from marketlens.llm.components import components
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -166,8 +166,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          .alias("line_no", "line"))
              .filter(F.col("line").rlike(WORD)).withColumn("key", F.unhex(F.md5("line"))))
     key_id, place = F.xxhash64("key"), F.struct("doc_id", "line_no")
-    halved = lines.select("doc_id", "line_no", "key", _halves(least_words)("line").alias("words"),
-                          _letter_halves(F.col("line")).alias("letters")).checkpoint()
+    halved = stored(lines.select("doc_id", "line_no", "key", _halves(least_words)("line").alias("words"),
+                                 _letter_halves(F.col("line")).alias("letters")))
     first = halved.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).checkpoint()
 
     # Lines that share a half with another line, each once. The last bit tells letters from words.
@@ -183,8 +183,8 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
              .agg(F.any_value("line").alias("line")).join(first, "key")
              .select(key_id.alias("id"), "key", "line", "first").join(ids, "id").checkpoint())
 
-    variants = texts.select("id", "line", "by_words", "by_letters").mapInArrow(
-        _variants, "id long, role byte, hash long").checkpoint()
+    variants = stored(texts.select("id", "line", "by_words", "by_letters").mapInArrow(
+        _variants, "id long, role byte, hash long"))
     repeated = hash_filter(variants.select("hash"), variants.count(), times=2)
     met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
     earliest = F.struct("first", "id")
