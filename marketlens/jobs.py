@@ -371,3 +371,9 @@ def run_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     from marketlens.plans.warehouse import build_warehouse
     result = build_warehouse(spark, raw_tables(spark, data_dir), workspace_store(spark, data_dir))
     return result.to_df(spark)
+
+
+def run_quarantined_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set bad raw rows aside and refresh on the rest; counts the rows set aside."""
+    from marketlens.plans.quarantine import quarantined_refresh
+    return quarantined_refresh(spark, raw_tables(spark, data_dir), workspace_store(spark, data_dir))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from marketlens.plans import forecast as fc
 from marketlens.plans.models import STAGING_MODELS, Models
-from marketlens.sources.csv_load import RAW_NAMESPACE
+from marketlens.sources.csv_load import read_raw_table
 from marketlens.sources.schemas import RAW_TABLES
 from marketlens.sources.storage import TableStore
 
@@ -38,7 +38,7 @@ class _StoredRaw(dict):
     def __missing__(self, name: str) -> DataFrame:
         if name not in RAW_TABLES:
             raise KeyError(name)
-        return self.store.read(RAW_NAMESPACE, name)
+        return read_raw_table(self.store, name)
 
 
 def publish_views(store: TableStore, names: Iterable[str], horizon: int = fc.HORIZON,

@@ -120,7 +120,25 @@ def load_report(spark: SparkSession, report: list[tuple[str, str, int | None]])
     return spark.createDataFrame(report, "table_name string, status string, row_count bigint")
 
 
+def streamed_path(store: TableStore, table: str, namespace: str = RAW_NAMESPACE) -> str:
+    """Where rows that stream in after the current load of ``table`` are added.
+
+    The folder belongs to one loaded version, so the next load leaves it behind.
+    """
+    return f"{store.table_path(namespace, table)}/{store.current_version(namespace, table)}-streamed"
+
+
+def read_raw_table(store: TableStore, table: str, namespace: str = RAW_NAMESPACE) -> DataFrame:
+    """The stored raw table: its loaded rows and those streamed in since."""
+    streamed = streamed_path(store, table, namespace)
+    loaded = store.read(namespace, table)
+    if not _exists(store.spark, streamed):
+        return loaded
+    added = store.spark.read.schema(SCHEMAS[table]).parquet(streamed)
+    return loaded.unionByName(added.select(*loaded.columns))
+
+
 def raw_tables_from_store(store: TableStore, namespace: str = RAW_NAMESPACE,
                           tables: Sequence[str] = RAW_TABLES) -> dict[str, DataFrame]:
-    """The stored raw tables, by name."""
-    return {t: store.read(namespace, t) for t in tables}
+    """The stored raw tables, by name, with the rows streamed in since they were loaded."""
+    return {t: read_raw_table(store, t, namespace) for t in tables}

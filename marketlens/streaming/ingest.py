@@ -8,12 +8,27 @@ restarts. The schema is declared, never inferred.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlens.sources.csv_load import CSV_READ_OPTIONS
+from marketlens.sources.csv_load import CSV_READ_OPTIONS, streamed_path
 from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.storage import TableStore
+
+
+def _csv_stream(spark: SparkSession, source_dir: str, schema: T.StructType,
+                max_files_per_trigger: int | None) -> DataFrame:
+    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.csv(source_dir)
+
+
+def _triggered(writer: DataStreamWriter, available_now: bool) -> DataStreamWriter:
+    return (writer.trigger(availableNow=True) if available_now
+            else writer.trigger(processingTime="30 seconds"))
 
 
 def start_csv_ingest(spark: SparkSession, source_dir: str, target_dir: str,
@@ -26,11 +41,28 @@ def start_csv_ingest(spark: SparkSession, source_dir: str, target_dir: str,
     otherwise it keeps watching the folder. Files must appear whole (write
     elsewhere, then move them in).
     """
-    reader = spark.readStream.schema(schema).options(**CSV_READ_OPTIONS)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    writer = (reader.csv(source_dir).writeStream.format("parquet")
+    rows = _csv_stream(spark, source_dir, schema, max_files_per_trigger)
+    writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint_dir).outputMode("append"))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime="30 seconds")
-    return writer.start(target_dir)
+    return _triggered(writer, available_now).start(target_dir)
+
+
+def start_raw_append(store: TableStore, table: str, source_dir: str, checkpoint_dir: str,
+                     available_now: bool = True,
+                     max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start adding the rows of every new CSV file in ``source_dir`` to a loaded raw table.
+
+    Each batch is one partition beside the version that is current when it is
+    written, and a batch that runs again after a stop replaces that partition,
+    so no row is lost or doubled. A later full load starts a new version
+    without streamed rows; its export is expected to hold them. The stream may
+    go on across loads, with the same checkpoint.
+    """
+    def append(rows: DataFrame, batch_id: int) -> None:
+        (rows.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("_batch")
+         .parquet(streamed_path(store, table)))
+
+    rows = _csv_stream(store.spark, source_dir, SCHEMAS[table], max_files_per_trigger)
+    writer = rows.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint_dir)
+    return _triggered(writer, available_now).start()
