@@ -347,6 +347,12 @@ def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_refresh(workspace_store(spark, data_dir), models(spark, data_dir))
 
 
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts made at past weeks beside what was then sold; their accuracy is stored too."""
+    from marketlens.plans.refresh import replay_forecast
+    return replay_forecast(workspace_store(spark, data_dir), run_weekly_series_regularized(spark, data_dir))
+
+
 def run_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables, publish the lasting views and count what a new session reads by name."""
     from marketlens.plans.models import STAGING_MODELS

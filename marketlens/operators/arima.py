@@ -1,220 +1,67 @@
-"""Automatic ARIMA for one short series, in NumPy.
+"""One ARIMA model of given orders for one short series, by least squares.
 
-The method follows Hyndman and Khandakar (2008), "Automatic Time Series
-Forecasting: the forecast Package for R", Journal of Statistical Software
-27(3), with a lighter estimator:
-
-1. The differencing order ``d`` (0 to 2) comes from repeated KPSS tests
-   (Kwiatkowski, Phillips, Schmidt and Shin, 1992) at the 5% level.
-2. Every ARIMA(p, d, q) with ``p + q <= max_pq`` is estimated by the
-   Hannan-Rissanen (1982) two-stage regression, with a constant when
-   ``d <= 1`` (a mean for ``d = 0``, a drift for ``d = 1``). Candidates
-   that are not stationary or not invertible are rejected and the lowest
-   AICc wins; all candidates are scored on the same observations.
-3. Forecast means are the model's recursions; the variance at step ``h``
-   is ``sigma2 * (psi_0^2 + ... + psi_(h-1)^2)`` with the psi weights of
-   the integrated model.
-
-Short or constant series fall back to a random walk, and a single point
-has no interval. This module only handles one series; Spark runs it for
-every series in parallel (see ``marketlens.plans.forecast``).
+The orders are chosen outside: every candidate is a row of its own, and the
+lowest AICc wins (see ``marketlens.plans.forecast``). The moving-average terms
+use the residuals of a long autoregression (Hannan and Rissanen, 1982).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 import numpy as np
 
-KPSS_CRITICAL_5PCT = 0.463  # level-stationarity KPSS critical value at 5%
-
-
-@dataclass
-class ArimaFit:
-    ar: np.ndarray
-    d: int
-    ma: np.ndarray
-    constant: float
-    with_constant: bool
-    sigma2: float
-    aicc: float
-    observations: int
-    mean: list = field(default_factory=list)
-    se: list | None = None
+SKIPPED = 5  # weeks at the start that no candidate is scored on, so that all share the others
 
 
-def kpss_statistic(x: np.ndarray) -> float:
-    """KPSS statistic for level stationarity with a Bartlett long-run variance."""
-    n = len(x)
-    e = x - x.mean()
-    s = np.cumsum(e)
-    lags = int(np.floor(3.0 * np.sqrt(n) / 13.0))
-    lrv = float(e @ e) / n
-    for k in range(1, lags + 1):
-        w = 1.0 - k / (lags + 1.0)
-        lrv += 2.0 * w * float(e[k:] @ e[:-k]) / n
-    if lrv <= 0:
-        return 0.0
-    return float(s @ s) / (n * n * lrv)
+def _lags(x: np.ndarray, count: int, start: int) -> list[np.ndarray]:
+    return [x[start - i:len(x) - i] for i in range(1, count + 1)]
 
 
-def choose_d(y: np.ndarray, max_d: int = 2) -> int:
-    d, x = 0, y.astype(float)
-    while d < max_d and len(x) > 3 and np.ptp(x) > 0 and kpss_statistic(x) > KPSS_CRITICAL_5PCT:
-        x = np.diff(x)
-        d += 1
-    return d
+def _extend(x: list, e: list, constant: float, ar: np.ndarray, ma: np.ndarray, steps: int) -> np.ndarray:
+    """Continue a series ``x`` with past shocks ``e`` for ``steps`` without new shocks."""
+    for _ in range(steps):
+        x = [*x, constant + sum(a * v for a, v in zip(ar, reversed(x)))
+             + sum(m * v for m, v in zip(ma, reversed(e)))]
+        e = [*e, 0.0]
+    return np.array(x[len(x) - steps:])
 
 
-def _stable(poly_coefs: np.ndarray) -> bool:
-    """True when all roots of 1 - c1 z - ... - ck z^k lie outside the unit circle."""
-    if len(poly_coefs) == 0 or not np.any(poly_coefs):
-        return True
-    companion_roots = np.roots(np.r_[1.0, -poly_coefs])
-    return bool(np.all(np.abs(companion_roots) < 1.0 - 1e-6))
+def fit(values: np.ndarray, p: int, d: int, q: int, with_constant: bool, horizon: int) -> dict | None:
+    """Parameters, AICc, forecasts and their standard errors; None if the model does not fit.
 
-
-def _residuals(x: np.ndarray, c: float, ar: np.ndarray, ma: np.ndarray) -> np.ndarray:
-    n, p, q = len(x), len(ar), len(ma)
-    e = np.zeros(n)
-    for t in range(n):
-        pred = c
-        for i in range(1, p + 1):
-            if t - i >= 0:
-                pred += ar[i - 1] * x[t - i]
-        for j in range(1, q + 1):
-            if t - j >= 0:
-                pred += ma[j - 1] * e[t - j]
-        e[t] = x[t] - pred if t >= p else 0.0
-    return e
-
-
-def _hannan_rissanen(x: np.ndarray, p: int, q: int, const: bool, long_ar: int):
-    n = len(x)
-    if q > 0:
-        rows = [x[t - long_ar:t][::-1] for t in range(long_ar, n)]
-        a = np.column_stack([np.ones(n - long_ar), np.array(rows)])
-        coef, *_ = np.linalg.lstsq(a, x[long_ar:], rcond=None)
-        innov = np.zeros(n)
-        innov[long_ar:] = x[long_ar:] - a @ coef
-        start = long_ar + q
-    else:
-        innov = np.zeros(n)
-        start = p
-    start = max(start, p)
-    if n - start <= p + q + int(const) + 1:
+    The random walk (0, 1, 0) without drift fits every series; it has no AICc
+    on short ones and no standard error on a single value.
+    """
+    x, walk = np.diff(values, d), (p, d, q, with_constant) == (0, 1, 0, False)
+    scored, k = len(values) - SKIPPED, p + q + with_constant + 1
+    if not walk and (scored - k < 2 or np.ptp(values) == 0):
         return None
-    cols = []
-    if const:
-        cols.append(np.ones(n - start))
-    for i in range(1, p + 1):
-        cols.append(x[start - i:n - i])
-    for j in range(1, q + 1):
-        cols.append(innov[start - j:n - j])
-    a = np.column_stack(cols) if cols else np.zeros((n - start, 0))
-    if a.shape[1]:
-        beta, *_ = np.linalg.lstsq(a, x[start:], rcond=None)
-    else:
-        beta = np.zeros(0)
-    k = 0
-    c = 0.0
-    if const:
-        c, k = float(beta[0]), 1
-    ar = np.asarray(beta[k:k + p], dtype=float)
-    ma = np.asarray(beta[k + p:k + p + q], dtype=float)
-    return c, ar, ma
-
-
-def _psi_weights(ar: np.ndarray, d: int, ma: np.ndarray, count: int) -> np.ndarray:
-    full_ar = np.r_[1.0, -ar]
-    for _ in range(d):
-        full_ar = np.convolve(full_ar, [1.0, -1.0])
-    phi = -full_ar[1:]
-    psi = np.zeros(count)
-    psi[0] = 1.0
-    for j in range(1, count):
-        acc = ma[j - 1] if j - 1 < len(ma) else 0.0
-        for i in range(1, min(j, len(phi)) + 1):
-            acc += phi[i - 1] * psi[j - i]
-        psi[j] = acc
-    return psi
-
-
-def _forecast(y: np.ndarray, fit: ArimaFit, horizon: int) -> None:
-    x = y.astype(float)
-    tails = []
-    for _ in range(fit.d):
-        tails.append(x[-1])
-        x = np.diff(x)
-    e = _residuals(x, fit.constant, fit.ar, fit.ma)
-    hist_x, hist_e = list(x), list(e)
-    preds = []
-    for _ in range(horizon):
-        pred = fit.constant
-        for i, a in enumerate(fit.ar, start=1):
-            pred += a * hist_x[-i]
-        for j, m in enumerate(fit.ma, start=1):
-            pred += m * hist_e[-j]
-        hist_x.append(pred)
-        hist_e.append(0.0)
-        preds.append(pred)
-    level = np.array(preds)
-    for last in reversed(tails):
-        level = last + np.cumsum(level)
-    psi = _psi_weights(fit.ar, fit.d, fit.ma, horizon)
-    fit.mean = [float(v) for v in level]
-    fit.se = [float(np.sqrt(fit.sigma2 * np.sum(psi[:h] ** 2))) for h in range(1, horizon + 1)]
-
-
-def random_walk(y: np.ndarray, horizon: int) -> ArimaFit:
-    """ARIMA(0,1,0) without drift: the last value, variance growing with h."""
-    n = len(y)
-    sigma2 = float(np.sum(np.diff(y) ** 2) / (n - 1)) if n > 1 else float("nan")
-    fit = ArimaFit(np.zeros(0), 1, np.zeros(0), 0.0, False, sigma2, float("nan"), n)
-    fit.mean = [float(y[-1])] * horizon
-    fit.se = ([float(np.sqrt(h * sigma2)) for h in range(1, horizon + 1)] if n > 1 else None)
-    return fit
-
-
-def auto_arima(y, horizon: int = 4, max_pq: int = 5, max_d: int = 2) -> ArimaFit:
-    """Choose and fit an ARIMA model for ``y`` and forecast ``horizon`` steps."""
-    y = np.asarray(y, dtype=float)
-    if np.ptp(y) == 0 or not np.all(np.isfinite(y)):
-        return random_walk(y, horizon)
-    d = choose_d(y, max_d)
-    x = y.copy()
-    for _ in range(d):
-        x = np.diff(x)
-    m = len(x)
-    long_ar = max(1, min(int(np.ceil(np.log(max(m, 1)) ** 1.5)), m // 4))
-    first = long_ar + max_pq
-    n_eff = m - first
-    if n_eff <= 2:  # no order leaves a degree of freedom
-        return random_walk(y, horizon)
-    best: ArimaFit | None = None
-    for const in ([True, False] if d <= 1 else [False]):
-        for p in range(max_pq + 1):
-            for q in range(max_pq + 1 - p):
-                est = _hannan_rissanen(x, p, q, const, long_ar)
-                if est is None:
-                    continue
-                c, ar, ma = est
-                if not _stable(ar) or not _stable(-ma):
-                    continue
-                e = _residuals(x, c, ar, ma)[first:]
-                k = p + q + int(const) + 1
-                if n_eff - k - 1 <= 0:
-                    continue
-                sse = float(e @ e)
-                if not np.isfinite(sse) or sse <= 0:
-                    continue
-                loglik = -0.5 * n_eff * (np.log(2 * np.pi * sse / n_eff) + 1)
-                aicc = -2 * loglik + 2 * k + 2 * k * (k + 1) / (n_eff - k - 1)
-                if best is None or aicc < best.aicc:
-                    best = ArimaFit(ar, d, ma, c, const, sse / (n_eff - k + 1), aicc, len(y))
-    if best is None:
-        return random_walk(y, horizon)
-    _forecast(y, best, horizon)
-    if not (np.all(np.isfinite(best.mean)) and np.all(np.isfinite(best.se))):
-        return random_walk(y, horizon)
-    return best
+    e, start = np.zeros(len(x)), p
+    if q:
+        long = min(int(np.log(len(x)) ** 1.5) + 1, len(x) // 4)
+        past = np.column_stack([np.ones(len(x) - long), *_lags(x, long, long)])
+        e[long:] = x[long:] - past @ np.linalg.lstsq(past, x[long:])[0]
+        start = max(p, long + q)
+    if not walk and len(x) - start < k:
+        return None
+    terms = [np.ones(len(x) - start)] * with_constant + _lags(x, p, start) + _lags(e, q, start)
+    found = np.linalg.lstsq(np.column_stack(terms), x[start:])[0] if terms else np.zeros(0)
+    constant, ar, ma = float(found[0]) if with_constant else 0.0, found[with_constant:][:p], found[with_constant + p:]
+    if any(np.abs(np.roots([1.0, *side])).max(initial=0) > 0.999 for side in (-ar, ma)):
+        return None  # not stationary or not invertible
+    e = np.zeros(len(x))
+    e[p:] = x[p:] - constant - sum((a * lag for a, lag in zip(ar, _lags(x, p, p))), np.zeros(len(x) - p))
+    for t in range(1, len(x) if q else 0):
+        e[t] -= sum(m * e[t - j] for j, m in enumerate(ma, 1) if j <= t)
+    own = e if scored < k + 2 else e[SKIPPED - d:]
+    squares = float(own @ own)
+    mean = _extend(x.tolist(), e.tolist(), constant, ar, ma, horizon)
+    weights = np.concatenate([[1.0], _extend([0.0] * p + [1.0], [0.0] * q + [1.0], 0.0, ar, ma, horizon - 1)])
+    for order in reversed(range(d)):
+        mean, weights = np.diff(values, order)[-1] + np.cumsum(mean), np.cumsum(weights)
+    sigma2 = squares / max(len(own) - k + 1, 1)
+    spread = sigma2 * (1 + k / len(values))  # the parameters are estimates too
+    aicc = None if scored < k + 2 else float(
+        scored * np.log(max(squares, 1e-300) / scored) + 2 * k + 2 * k * (k + 1) / (scored - k - 1))
+    return {"constant": constant, "ar": ar.tolist(), "ma": ma.tolist(), "sigma2": sigma2, "aicc": aicc,
+            "mean": mean.tolist(),
+            "se": np.sqrt(spread * np.cumsum(weights ** 2)).tolist() if len(values) > 1 else None}

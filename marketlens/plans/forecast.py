@@ -1,20 +1,20 @@
 """Weekly category sales forecast: training set, series grids, fits and views.
 
 The forecast covers the top categories of the weekly mart. Each category's
-series is put on a gap-free Monday grid and fitted by an automatically
-ordered ARIMA model. Series are independent, so Spark fits them in
-parallel, one group per category. A group holds one row per week (at most
-a few hundred), whatever the volume of sales behind it; the sales are
-aggregated before the shuffle. Forecast rows are plain expressions over the
-stored model rows.
+series is put on a gap-free Monday grid and gathered into one row; it has one
+value per week (at most a few hundred), whatever the volume of sales behind
+it. Every candidate order of an ARIMA model is a row of its own, so Spark fits
+them side by side and keeps the one with the lowest AICc per series. Forecast
+rows are plain expressions over the stored model rows.
 """
 
 from __future__ import annotations
 
 from statistics import NormalDist
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window, functions as F
+import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from marketlens.operators import arima
 from marketlens.operators.ranking import top_groups
@@ -23,12 +23,8 @@ from marketlens.operators.series import regularize
 HORIZON = 4
 CONFIDENCE = 0.9
 TOP_K = 10
-
-MODEL_SCHEMA = (
-    "product_category string, ar_order int, diff_order int, ma_order int, "
-    "with_constant boolean, constant double, ar_coefficients array<double>, "
-    "ma_coefficients array<double>, sigma2 double, aicc double, observations bigint, "
-    "last_week date, horizon int, forecast_mean array<double>, forecast_se array<double>")
+MOST_TERMS = 3        # autoregressive and moving-average terms of a model together
+YEAR_WEEKS = 52       # weeks of history before the first replayed forecast
 
 
 def z_value(confidence: float) -> float:
@@ -87,42 +83,108 @@ def fixed_order_forecast(series: DataFrame, horizon: int = HORIZON,
                     (F.col("_last") + half).alias("prediction_interval_upper_bound")))
 
 
-def _fit_group(horizon: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("week_start")
-        sales = pdf["total_sales"].astype(float)
-        known = sales.loc[sales.first_valid_index():sales.last_valid_index()]
-        y = known.interpolate().to_numpy()
+def _fitted(history: Column, horizon: int) -> Column:
+    """The model of the row's candidate order for a series given as an array, or NULL."""
+    cloudpickle.register_pickle_by_value(arima)
+
+    def fit(history: list, p: int, d: int, q: int, with_constant: bool) -> dict | None:
+        sales = np.array(history, float)
+        known = np.flatnonzero(np.isfinite(sales))
+        weeks = np.arange(known[0], known[-1] + 1)
         # Weeks without sales at the end are forecast too, so that the horizon starts after them.
-        open_weeks = len(sales) - 1 - sales.index.get_loc(sales.last_valid_index())
-        m = arima.auto_arima(y, horizon + open_weeks)
-        return pd.DataFrame([{
-            "product_category": pdf["product_category"].iloc[0],
-            "ar_order": len(m.ar), "diff_order": m.d, "ma_order": len(m.ma),
-            "with_constant": bool(m.with_constant), "constant": float(m.constant),
-            "ar_coefficients": [float(v) for v in m.ar],
-            "ma_coefficients": [float(v) for v in m.ma],
-            "sigma2": float(m.sigma2), "aicc": float(m.aicc), "observations": int(len(y)),
-            "last_week": pdf["week_start"].iloc[-1], "horizon": int(horizon),
-            "forecast_mean": m.mean[open_weeks:],
-            "forecast_se": None if m.se is None else m.se[open_weeks:]}])
-    return fit
+        unsold = len(sales) - 1 - int(known[-1])
+        model = arima.fit(np.interp(weeks, known, sales[known]), p, d, q, with_constant, horizon + unsold)
+        if model:
+            model |= {"observations": len(weeks), "mean": model["mean"][unsold:],
+                      "se": model["se"] and model["se"][unsold:]}
+        return model
+
+    udf = F.udf(fit, "constant double, ar array<double>, ma array<double>, sigma2 double, aicc double, "
+                     "observations bigint, mean array<double>, se array<double>", useArrow=True)
+    return udf(history, "p", "d", "q", "with_constant")
+
+
+def best_models(histories: DataFrame, horizon: int = HORIZON) -> DataFrame:
+    """Add ``model``, the best ARIMA model, to each row with a series in ``history``.
+
+    ``histories`` has one row per series and further columns that tell them
+    apart. The candidates have up to ``MOST_TERMS`` terms and are taken as they
+    are or as weekly changes, with a constant or without; all are scored on the
+    same weeks. Ties go to the fewer terms.
+    """
+    terms = F.explode(F.sequence(F.lit(0), F.lit(MOST_TERMS)))
+    keys = [c for c in histories.columns if c != "history"]
+    candidates = (histories.withColumn("p", terms).withColumn("q", terms)
+                  .where(F.col("p") + F.col("q") <= MOST_TERMS)
+                  .withColumn("d", F.explode(F.array(F.lit(0), F.lit(1))))
+                  .withColumn("with_constant", F.explode(F.array(F.lit(False), F.lit(True)))))
+    # The rows are few but slow, so they are dealt to all cores by number.
+    cores = histories.sparkSession.sparkContext.defaultParallelism
+    fitted = candidates.repartition(cores).withColumn("fit", _fitted(F.col("history"), horizon))
+    model = F.struct("p", "d", "q", "with_constant", "fit.*")
+    order = F.struct(F.col("fit").isNull(), F.coalesce("fit.aicc", F.lit(float("inf"))),
+                     F.col("p") + F.col("q"), "d", "p", "with_constant")
+    return fitted.groupBy(*keys).agg(F.min_by(model, order).alias("model"))
+
+
+def _histories(series: DataFrame, *columns: str) -> DataFrame:
+    """One row per category with its weeks in order; categories without any sales drop."""
+    week = F.struct("week_start", "total_sales", *columns)
+    return (series.groupBy("product_category").agg(F.sort_array(F.collect_list(week)).alias("weeks"))
+            .where(F.exists("weeks", lambda w: w["total_sales"].isNotNull())))
 
 
 def fit_models(series: DataFrame, horizon: int = HORIZON) -> DataFrame:
-    """One fitted ARIMA model row per series (``applyInPandas`` per category).
+    """One fitted ARIMA model row per series.
 
     Weeks with NULL sales (no priced item) between others are interpolated for
     the fit. The forecast starts after the last week of the series, whether or
     not that week has sales. A series without any sales has no model.
     """
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(arima)
-    priced = series.where(F.col("total_sales").isNotNull()).select("product_category").distinct()
-    clean = series.select("product_category", "week_start", "total_sales").join(
-        priced, "product_category", "left_semi")
-    return clean.groupBy("product_category").applyInPandas(_fit_group(horizon), MODEL_SCHEMA)
+    histories = _histories(series).select(
+        "product_category", F.element_at("weeks", -1)["week_start"].alias("last_week"),
+        F.col("weeks.total_sales").alias("history"))
+    m = lambda name: F.col(f"model.{name}")
+    return best_models(histories, horizon).select(
+        "product_category", m("p").alias("ar_order"), m("d").alias("diff_order"), m("q").alias("ma_order"),
+        m("with_constant"), m("constant"), m("ar").alias("ar_coefficients"), m("ma").alias("ma_coefficients"),
+        m("sigma2"), m("aicc"), m("observations"), "last_week", F.lit(horizon).alias("horizon"),
+        m("mean").alias("forecast_mean"), m("se").alias("forecast_se"))
+
+
+def backtest(series: DataFrame, horizon: int = HORIZON, confidence: float = CONFIDENCE) -> DataFrame:
+    """Forecasts made at past weeks beside the sales that followed.
+
+    ``series`` is a weekly grid with the flag ``imputed``. From the 52nd week
+    of a category on, each week with sales is an origin: a model is chosen and
+    fitted on the weeks up to it alone, and its forecasts are set against the
+    weeks with sales among the next ``horizon``. The naive forecast repeats the
+    origin's sales.
+    """
+    seen = lambda w: ~w["imputed"] & w["total_sales"].isNotNull()
+    weeks = _histories(series, "imputed").select("product_category", "weeks", F.posexplode("weeks").alias("at", "week"))
+    origins = weeks.where((F.col("at") >= YEAR_WEEKS - 1) & seen(F.col("week"))).select(
+        "product_category", F.col("week.week_start").alias("origin_week"),
+        F.col("week.total_sales").alias("naive_forecast"),
+        F.filter(F.slice("weeks", F.col("at") + 2, F.lit(horizon)), seen).alias("later"),
+        F.slice("weeks.total_sales", F.lit(1), F.col("at") + 1).alias("history")).where(F.size("later") > 0)
+    made = best_models(origins, horizon).withColumn("next", F.explode("later"))
+    ahead = F.datediff("next.week_start", "origin_week") / 7
+    mean, se = (F.element_at(f"model.{name}", ahead.cast("int")) for name in ("mean", "se"))
+    reach = F.lit(z_value(confidence)) * se
+    return made.select(
+        "product_category", "origin_week", F.col("next.week_start").alias("week_start"),
+        F.col("next.total_sales").alias("actual_sales"), "naive_forecast", mean.alias("forecast_value"),
+        (mean - reach).alias("lower_bound"), (mean + reach).alias("upper_bound"))
+
+
+def accuracy(replayed: DataFrame) -> DataFrame:
+    """Per category, the mean absolute error of both forecasts and the share of sales within the bounds."""
+    miss = lambda name: F.avg(F.abs(F.col("actual_sales") - F.col(name)))
+    within = F.col("actual_sales").between(F.col("lower_bound"), F.col("upper_bound"))
+    return replayed.groupBy("product_category").agg(
+        miss("forecast_value").alias("forecast_error"), miss("naive_forecast").alias("naive_error"),
+        F.avg(within.cast("double")).alias("within_bounds"), F.count(F.lit(1)).alias("forecasts"))
 
 
 def forecast(model: DataFrame, horizon: int = HORIZON,

@@ -15,6 +15,9 @@ from marketlens.plans.views import (
     ACTUALS_NAME, FORECAST_VIEW, MODEL_NAME, MODELS_NAMESPACE, STACKED_VIEW, open_view, publish_views)
 from marketlens.sources.storage import TableStore
 
+BACKTEST_NAME = "forecast_backtest"
+ACCURACY_NAME = "forecast_accuracy"
+
 
 def train_forecast(store: TableStore, models: Models, k: int = fc.TOP_K,
                    horizon: int = fc.HORIZON) -> DataFrame:
@@ -37,6 +40,13 @@ def publish_forecast_views(store: TableStore, models: Models, horizon: int = fc.
     return {name: open_view(store, name) for name in names}
 
 
+def replay_forecast(store: TableStore, series: DataFrame) -> DataFrame:
+    """Store the forecasts replayed at past weeks, and how good they were per category."""
+    replayed = store.write(fc.backtest(series), MODELS_NAMESPACE, BACKTEST_NAME)
+    store.write(fc.accuracy(replayed), MODELS_NAMESPACE, ACCURACY_NAME)
+    return replayed
+
+
 def forecast_refresh(store: TableStore, models: Models) -> DataFrame:
     """Train, store, publish; one row per published view with its row count."""
     train_forecast(store, models)

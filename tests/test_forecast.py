@@ -2,38 +2,65 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
-from marketlens.operators.arima import auto_arima
-
-
-def test_auto_arima_recovers_ar1_and_covers():
-    rng = np.random.default_rng(11)
-    inside, phis = [], []
-    for _ in range(150):
-        n = 120
-        e = rng.normal(0.0, 1.0, n + 4)
-        x = np.zeros(n + 4)
-        for t in range(1, n + 4):
-            x[t] = 0.6 * x[t - 1] + e[t]
-        y = 100.0 + x
-        fit = auto_arima(y[:n], 4)
-        if fit.d == 0 and len(fit.ar) == 1 and len(fit.ma) == 0:
-            phis.append(fit.ar[0])
-        for h in range(4):
-            inside.append(abs(y[n + h] - fit.mean[h]) <= 1.6448536 * fit.se[h])
-    assert 0.5 < np.mean(phis) < 0.7
-    assert 0.82 <= np.mean(inside) <= 0.97
-
-
-def test_short_and_constant_series_fall_back():
-    single = auto_arima([5.0], 4)
-    assert single.mean == [5.0] * 4 and single.se is None
-    flat = auto_arima([3.0] * 20, 4)
-    assert flat.mean == [3.0] * 4 and all(s == 0.0 for s in flat.se)
+from marketlens.plans.forecast import accuracy, backtest, fit_models
+
+
+def weekly(spark, series):
+    """Weekly series as a regular grid, by category name."""
+    monday = dt.date(2016, 1, 4)
+    return spark.createDataFrame(
+        [(name, monday + dt.timedelta(weeks=i), None if v is None else float(v), False)
+         for name, values in series.items() for i, v in enumerate(values)],
+        "product_category string, week_start date, total_sales double, imputed boolean")
+
+
+def simulated(seed, weeks=100, phi=0.6):
+    shocks = np.random.default_rng(seed).normal(0.0, 1.0, weeks)
+    x = np.zeros(weeks)
+    for t in range(1, weeks):
+        x[t] = phi * x[t - 1] + shocks[t]
+    return 100.0 + x
+
+
+def test_best_model_finds_an_autoregression(spark):
+    models = fit_models(weekly(spark, {f"s{i}": simulated(i, 150) for i in range(30)})).collect()
+    plain = [m.ar_coefficients[0] for m in models if (m.ar_order, m.diff_order, m.ma_order) == (1, 0, 0)]
+    assert len(plain) > 10 and 0.5 < np.mean(plain) < 0.7
+
+
+def test_replayed_bounds_hold_nine_in_ten(spark):
+    replayed = backtest(weekly(spark, {f"s{i}": simulated(i, 64) for i in range(40)}))
+    rows = accuracy(replayed).agg(F.avg("within_bounds"), F.avg("forecast_error"), F.avg("naive_error"),
+                                  F.sum("forecasts")).first()
+    assert 0.84 <= rows[0] <= 0.95 and rows[1] < rows[2]
+    assert rows[3] == 40 * sum(min(4, 64 - at) for at in range(52, 65))
+
+
+def test_later_sales_do_not_change_a_replayed_forecast(spark):
+    values = [*simulated(1, 60)]
+    values[30] = values[55] = None
+    other = [*values[:57], 500.0, None, 1.0]
+    made = [{(r.origin_week, r.week_start): r for r in backtest(weekly(spark, {"a": v})).collect()}
+            for v in (values, other)]
+    last = dt.date(2016, 1, 4) + dt.timedelta(weeks=56)
+    early = [k for k in made[0] if k[0] <= last and k in made[1]]
+    assert len(early) > 10 and all(k[0] != last - dt.timedelta(weeks=1) for k in made[0])
+    for key in early:
+        assert [made[0][key][c] for c in ("forecast_value", "lower_bound", "upper_bound", "naive_forecast")] == [
+            made[1][key][c] for c in ("forecast_value", "lower_bound", "upper_bound", "naive_forecast")]
+
+
+def test_short_and_constant_series_repeat_their_last_value(spark):
+    models = {m.product_category: m for m in fit_models(weekly(spark, {"one": [5], "flat": [3] * 20})).collect()}
+    assert models["one"].forecast_mean == [5.0] * 4 and models["one"].forecast_se is None
+    assert models["flat"].forecast_mean == [3.0] * 4 and models["flat"].forecast_se == [0.0] * 4
 
 
 def test_category_forecast_laws(spark, sf001):
