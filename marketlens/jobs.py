@@ -232,9 +232,15 @@ def run_check_composite_unique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failures of each of the 38 checks over freshly built models."""
+    """Failures of each of the 38 checks over freshly built models.
+
+    Dimensions and facts are stored as they are built, since later models read them again.
+    """
     from marketlens.plans.quality import SUITE, run_checks
-    return run_checks(SUITE, models(spark, data_dir).get)
+    m, store = models(spark, data_dir), workspace_store(spark, data_dir)
+    for name in ("dim_product", "dim_merchant", "fct_orders", "fct_payments"):
+        m.use(name, store.write(m.get(name), ANALYTICS, name))
+    return run_checks(SUITE, m.get)
 
 
 def run_review_ties_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -318,7 +324,7 @@ def run_category_sales_forecast(spark: SparkSession, data_dir: str) -> DataFrame
     store = workspace_store(spark, data_dir)
     m = models(spark, data_dir)
     train_forecast(store, m)
-    return publish_forecast_views(store, m)["category_sales_forecast"]
+    return publish_forecast_views(store)["category_sales_forecast"]
 
 
 def run_actuals_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -326,7 +332,7 @@ def run_actuals_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     store = workspace_store(spark, data_dir)
     m = models(spark, data_dir)
     train_forecast(store, m)
-    return publish_forecast_views(store, m)["actuals_and_forecast"]
+    return publish_forecast_views(store)["actuals_and_forecast"]
 
 
 def run_report_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,9 +342,9 @@ def run_report_sales_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     store = workspace_store(spark, data_dir)
     m = models(spark, data_dir)
     train_forecast(store, m)
-    views = publish_forecast_views(store, m)
+    views = publish_forecast_views(store)
     return sales_outlook(views["actuals_and_forecast"],
-                         top_categories(m.mart_weekly_category_sales))
+                         top_categories(m.get("mart_weekly_category_sales")))
 
 
 def run_forecast_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -366,7 +372,7 @@ def run_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
     m = Models(spark, raw_tables_from_store(store, tables=RAW_TABLES))
     publish_views(store, STAGING_MODELS)
     train_forecast(store, m)
-    publish_forecast_views(store, m)
+    publish_forecast_views(store)
     later = TableStore(spark.newSession(), store.root)
     counts = [(name, view.count()) for name, view in published_views(later).items()]
     return spark.createDataFrame(counts, "view_name string, row_count bigint")

@@ -74,16 +74,13 @@ class Refresh:
         if not result.passed:
             raise BuildFailed("a data check failed or a model was skipped")
 
-    def _forecast_models(self) -> Models:
-        weekly = self.store.read(ANALYTICS, "mart_weekly_category_sales")
-        return Models(self.spark, raw_tables_from_store(self.store),
-                      overrides={"mart_weekly_category_sales": weekly})
-
     def forecast_model(self) -> None:
-        train_forecast(self.store, self._forecast_models())
+        weekly = self.store.read(ANALYTICS, "mart_weekly_category_sales")
+        train_forecast(self.store, Models(self.spark, raw_tables_from_store(self.store),
+                                          overrides={"mart_weekly_category_sales": weekly}))
 
     def forecast_views(self) -> None:
-        publish_forecast_views(self.store, self._forecast_models())
+        publish_forecast_views(self.store)
 
 
 def daily_refresh(spark: SparkSession, export_dir: str, store: TableStore,

@@ -13,7 +13,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import Column, DataFrame, functions as F
 
 from marketlens.operators import checks as ops
 from marketlens.plans.sql import with_ctes
@@ -58,16 +58,6 @@ class Check:
             return ops.unique_combination(df, self.column.split(","))
         raise ValueError(self.kind)
 
-    def failures(self, get: Callable[[str], DataFrame]) -> DataFrame:
-        """One row with the number of failures: violating rows for not_null and
-        relationships (child rows), violating groups or values otherwise."""
-        v = self.violations(get)
-        if self.kind == "relationships":
-            count = F.coalesce(F.sum("n"), F.lit(0))
-        else:
-            count = F.count(F.lit(1))
-        return v.agg(count.cast("bigint").alias("failures"))
-
 
 def _key(table: str, column: str) -> list[Check]:
     return [Check(table, "unique", column), Check(table, "not_null", column)]
@@ -106,40 +96,58 @@ SUITE: tuple[Check, ...] = (
 ROW_COUNT = "row_count"
 
 
+#: How the values that a check collects turn into failures: every row counts, every different
+#: value, every value found more than once, or every row whose value no parent row has.
+_ROWS, _VALUES, _REPEATS, _ORPHANS = "rows", "values", "repeats", "orphans"
+_RULES = {ROW_COUNT: _ROWS, "not_null": _ROWS, "accepted_values": _VALUES, "unique": _REPEATS,
+          "unique_combination": _REPEATS, "relationships": _ORPHANS}
+
+
+def _collected(check: Check) -> tuple[Column, Column]:
+    """(whether a row of the check's table is collected, the value it is collected under)."""
+    if check.kind == ROW_COUNT:
+        return F.lit(True), F.lit(None)
+    if check.kind == "unique_combination":
+        return F.lit(True), F.to_json(F.struct(*check.column.split(",")), {"ignoreNullFields": "false"})
+    column = F.col(check.column)
+    if check.kind == "not_null":
+        return column.isNull(), F.lit(None)
+    off_list = ~column.isin(*check.values) if check.kind == "accepted_values" else F.lit(True)
+    return column.isNotNull() & off_list, column
+
+
 def run_checks(checks: Sequence[Check], get: Callable[[str], DataFrame],
                count_rows: Sequence[str] = ()) -> DataFrame:
     """(table_name, check_name, column_name, failures) for every check.
 
-    The not-NULL checks of one model share a single aggregation pass; the
-    other checks are one aggregate each, all unioned into one job. Each
-    model named in ``count_rows`` also gets its row count (check_name
-    'row_count', failures holding the count), taken in that same pass.
+    Each model is read once, whatever the number of its checks: a row is laid
+    out as the values that its model's checks collect, and one aggregate counts
+    the values of all checks together. Each model named in ``count_rows`` also
+    gets its row count (check_name 'row_count', failures holding the count).
     """
-    parts: list[DataFrame] = []
-    null_checks: dict[str, list[str]] = defaultdict(list)
-    for c in checks:
-        if c.kind == "not_null":
-            null_checks[c.table].append(c.column)
-    for table in count_rows:
-        null_checks.setdefault(table, [])
-    for table, cols in null_checks.items():
-        aggs = [F.count_if(F.col(c).isNull()).cast("bigint").alias(c) for c in cols]
-        names = list(cols)
-        if table in count_rows:
-            aggs.append(F.count(F.lit(1)).cast("bigint").alias(ROW_COUNT))
-            names.append(ROW_COUNT)
-        counts = get(table).agg(*aggs)
-        parts.append(counts.unpivot([], names, "column_name", "failures").select(
-            F.lit(table).alias("table_name"),
-            F.when(F.col("column_name") == ROW_COUNT, F.lit(ROW_COUNT))
-             .otherwise(F.lit("not_null")).alias("check_name"),
-            "column_name", "failures"))
-    for c in checks:
-        if c.kind != "not_null":
-            parts.append(c.failures(get).select(
-                F.lit(c.table).alias("table_name"), F.lit(c.kind).alias("check_name"),
-                F.lit(c.column).alias("column_name"), "failures"))
-    return reduce(DataFrame.unionByName, parts)
+    checks = [*checks, *[Check(table, ROW_COUNT, ROW_COUNT) for table in count_rows]]
+    collected: dict[str, list[Column]] = defaultdict(list)
+    for number, check in enumerate(checks):
+        def entry(wanted: Column, value: Column, parent: bool = False) -> Column:
+            return F.when(wanted, F.struct(F.lit(number).alias("number"), F.lit(_RULES[check.kind]).alias("rule"),
+                                           value.cast("string").alias("value"), F.lit(parent).alias("parent")))
+        collected[check.table].append(entry(*_collected(check)))
+        if check.parent:
+            key = F.col(check.parent_column)
+            collected[check.parent].append(entry(key.isNotNull(), key, parent=True))
+    values = reduce(DataFrame.unionByName, [
+        get(table).select(F.explode(F.array_compact(F.array(*entries))).alias("entry")).select("entry.*")
+        for table, entries in collected.items()])
+    found = values.groupBy("number", "rule", "value").agg(
+        F.count_if(~F.col("parent")).alias("rows"), F.max("parent").alias("known"))
+    rule, rows = F.col("rule"), F.col("rows")
+    failures = (F.when(rule == _ROWS, rows).when(rule == _VALUES, 1)
+                .when(rule == _REPEATS, (rows > 1).cast("bigint")).when(~F.col("known"), rows).otherwise(0))
+    names = values.sparkSession.createDataFrame(
+        [(number, c.table, c.kind, c.column) for number, c in enumerate(checks)],
+        "number int, table_name string, check_name string, column_name string")
+    return names.join(found.groupBy("number").agg(F.sum(failures).alias("failures")), "number", "left").select(
+        *REPORT_COLUMNS[:3], F.coalesce("failures", F.lit(0)).cast("bigint").alias("failures"))
 
 
 def _labelled(df: DataFrame, table: str, column: str) -> DataFrame:

@@ -21,20 +21,20 @@ ACCURACY_NAME = "forecast_accuracy"
 
 def train_forecast(store: TableStore, models: Models, k: int = fc.TOP_K,
                    horizon: int = fc.HORIZON) -> DataFrame:
-    """Fit one model per top category and store the model rows under ``MODEL_NAME``."""
-    weekly = models.get("mart_weekly_category_sales")
+    """Fit one model per top category and store the model rows under ``MODEL_NAME``.
+
+    The weekly sales are stored beside the model and shown with its forecasts;
+    ``models`` reads them from there afterwards.
+    """
+    weekly = store.write(models.get("mart_weekly_category_sales"), MODELS_NAMESPACE, ACTUALS_NAME)
+    models.use("mart_weekly_category_sales", weekly)
     series = fc.weekly_series(fc.training_set(weekly, fc.top_categories(weekly, k)), "linear")
     return store.write(fc.fit_models(series, horizon), MODELS_NAMESPACE, MODEL_NAME)
 
 
-def publish_forecast_views(store: TableStore, models: Models, horizon: int = fc.HORIZON,
+def publish_forecast_views(store: TableStore, horizon: int = fc.HORIZON,
                            confidence: float = fc.CONFIDENCE) -> dict[str, DataFrame]:
-    """Publish the forecast view and the actuals-plus-forecast view for later sessions.
-
-    The weekly sales they show are stored beside the model.
-    """
-    store.write(models.get("mart_weekly_category_sales").select(
-        "product_category", "week_start", "total_sales"), MODELS_NAMESPACE, ACTUALS_NAME)
+    """Publish the forecast view and the actuals-plus-forecast view for later sessions."""
     names = (FORECAST_VIEW, STACKED_VIEW)
     publish_views(store, names, horizon, confidence)
     return {name: open_view(store, name) for name in names}
@@ -50,7 +50,7 @@ def replay_forecast(store: TableStore, series: DataFrame) -> DataFrame:
 def forecast_refresh(store: TableStore, models: Models) -> DataFrame:
     """Train, store, publish; one row per published view with its row count."""
     train_forecast(store, models)
-    views = publish_forecast_views(store, models)
+    views = publish_forecast_views(store)
     spark = store.spark
     counts = [(name, df.count()) for name, df in views.items()]
     return spark.createDataFrame(counts, "relation_name string, row_count bigint")

@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import numpy as np
 import pytest
 
-from marketlens.operators.arima import auto_arima
+from marketlens.operators import arima
 from marketlens.plans import staging
 from marketlens.plans.answers import review_answer_delay
 from marketlens.plans.reconciliation import payment_reconciliation
@@ -77,7 +78,8 @@ def test_version_follows_the_last_commit_when_the_clock_is_behind(spark, scratch
 @pytest.mark.parametrize("length", range(2, 12))
 def test_series_too_short_for_any_order_keep_their_last_value(length):
     sales = [3.0, 9.0, 4.0, 1.0, 7.0, 2.0, 8.0, 5.0, 6.0, 1.5, 7.5][:length]
-    fit = auto_arima(sales, 2)
-    assert len(fit.mean) == 2
+    orders = [(p, d, q, c) for p in range(3) for d in range(2) for q in range(3) for c in (False, True)]
+    fits = {order: arima.fit(np.array(sales), *order, 2) for order in orders}
+    assert fits[0, 1, 0, False]["mean"] == [sales[-1]] * 2
     if length < 8:
-        assert fit.mean == [sales[-1]] * 2
+        assert [order for order, fit in fits.items() if fit] == [(0, 1, 0, False)]
