@@ -6,10 +6,10 @@ query, so one checkpoint covers them all. Every micro-batch is
 1. filed into a bronze copy of each source, partitioned by the purchase
    month of the row's order and by batch id. Orders carry their own
    month. A line item, payment leg or review whose order is not there yet
-   is filed under a NULL month in its batch; the next batch takes those
-   waiting rows up again with its own and files them once their order has
-   come. A replayed batch rewrites exactly its own partitions from the same
-   inputs, so a restart never doubles or loses rows.
+   waits under a NULL month in its batch, where it is written once; each
+   batch files the waiting rows of its own new orders. A replayed batch
+   rewrites exactly its own partitions from the same inputs, so a restart
+   never doubles or loses rows.
 2. used to find the mart partitions it can change (the purchase weeks or
    months of its new orders and of the orders of every row it filed; each
    filed row keeps its order's mart partition), and those partitions are
@@ -18,8 +18,8 @@ query, so one checkpoint covers them all. Every micro-batch is
 
 So a batch reads the order index (order id, month and mart partition of
 every order: narrow columns, restricted at once to the orders the batch
-needs), the rows still waiting after the previous batch and the bronze
-partitions of the months it touches; it never rescans the other months.
+needs), the rows that have waited and the bronze partitions of the months it
+touches; it never rescans the other months.
 No row is ever dropped for lateness. Order ids are unique, as in the
 orders export, so a row is filed under exactly one month. The touched
 partitions are bounded by the calendar (weeks or months), so they are
@@ -142,9 +142,9 @@ class StreamingMart:
         return self.spark.read.schema(schema).parquet(self.bronze_path(table))
 
     def _waiting(self, table: str, batch_id: int) -> DataFrame:
-        """Rows of ``table`` still without their order after batch ``batch_id``."""
+        """Rows of ``table`` that came before batch ``batch_id`` and before their order."""
         df = self._bronze(table)
-        return (df.where(F.col(_MONTH).isNull() & (F.col(_BATCH) == batch_id))
+        return (df.where(F.col(_MONTH).isNull() & (F.col(_BATCH) < batch_id))
                 .select(*SCHEMAS[table].fieldNames()))
 
     @staticmethod
@@ -161,19 +161,19 @@ class StreamingMart:
         self._write(new_orders.withColumns({_MONTH: _purchase_month(new_orders), _BATCH: stamp}),
                     self.bronze_path(ORDERS), _MONTH, _BATCH)
         children = [t for t in spec.sources if t != ORDERS]
-        waiting = {t: rows[t].unionByName(self._waiting(t, batch_id - 1)) for t in children}
         bronze_orders = self._bronze(ORDERS)
-        wanted = reduce(DataFrame.unionByName, [w.select("order_id") for w in waiting.values()])
+        wanted = reduce(DataFrame.unionByName, [rows[t].select("order_id") for t in children])
+        index = bronze_orders.select("order_id", _MONTH, spec.order_partition(bronze_orders).alias(_PART), _BATCH)
         # The index entries of the orders this batch's rows belong to, kept for this batch.
-        index = (bronze_orders.join(wanted, "order_id", "left_semi")
-                 .select("order_id", _MONTH, spec.order_partition(bronze_orders).alias(_PART))
-                 .persist())
+        own = index.join(wanted, "order_id", "left_semi").drop(_BATCH).persist()
+        arrived = index.where(F.col(_BATCH) == batch_id).drop(_BATCH)
         try:
             for t in children:
-                self._write(waiting[t].join(index, "order_id", "left").withColumn(_BATCH, stamp),
-                            self.bronze_path(t), _MONTH, _BATCH)
+                filed = rows[t].join(own, "order_id", "left").unionByName(
+                    self._waiting(t, batch_id).join(arrived, "order_id"))
+                self._write(filed.withColumn(_BATCH, stamp), self.bronze_path(t), _MONTH, _BATCH)
         finally:
-            index.unpersist()
+            own.unpersist()
         touched = [new_orders.select(spec.order_partition(new_orders).alias(_PART))]
         touched += [self._bronze(t).where((F.col(_BATCH) == batch_id) & F.col(_MONTH).isNotNull())
                     .select(_PART) for t in children]

@@ -99,6 +99,22 @@ def test_rows_wait_for_their_order_and_replays_change_nothing(spark, scratch):
     assert filed.count() == 3
 
 
+def test_waiting_rows_are_written_once(spark, scratch):
+    order = ("o1", "c", "delivered", T(2018, 1, 3), None, None, None, T(2018, 2, 1))
+    legs = [("o1", 1, "voucher", 1, Decimal("5.00")), ("never", 1, "voucher", 1, Decimal("5.00"))]
+    mart = StreamingMart(spark, PAYMENT_MIX, os.path.join(scratch, "state"))
+    mart._apply(_batch(spark, payments=legs), 0)
+    for number in (1, 2):
+        mart._apply(_batch(spark), number)
+    stored = lambda: sorted((r.order_id, r._month is None, r._batch) for r in spark.read.parquet(
+        mart.bronze_path("order_payments")).collect())
+    assert stored() == [("never", True, 0), ("o1", True, 0)]
+    mart._apply(_batch(spark, orders=[order]), 3)
+    mart._apply(_batch(spark), 4)
+    assert stored() == [("never", True, 0), ("o1", False, 3), ("o1", True, 0)]
+    assert mart.result().first().payment_count == 1
+
+
 def test_week_across_two_months_is_recomputed_whole(spark, scratch):
     from pyspark.sql import functions as F
 
