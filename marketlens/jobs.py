@@ -180,6 +180,14 @@ def run_review_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_answer_delay(m.stg_order_reviews, m.stg_order_items)
 
 
+def run_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct merchants, products and buyers per category over 3 and 12 months."""
+    from marketlens.plans.reach import category_reach, monthly_summaries
+    m = models(spark, data_dir)
+    summaries = monthly_summaries(m.order_lines, m.dim_product, m.stg_customers)
+    return category_reach(workspace_store(spark, data_dir).write(summaries, ANALYTICS, "category_month_reach"))
+
+
 def run_merchant_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merchants still selling in each month after their first delivered sale."""
     from marketlens.plans.cohorts import merchant_cohort_retention
