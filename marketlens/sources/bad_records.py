@@ -12,8 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from pyspark.sql import types as T
 
-from marketlens.sources.csv_load import CSV_READ_OPTIONS
-from marketlens.sources.schemas import DEFAULT_FILE_NAMES, RAW_TABLES, SCHEMAS
+from marketlens.sources.schemas import CSV_READ_OPTIONS, DEFAULT_FILE_NAMES, RAW_TABLES, SCHEMAS
 
 _RECORD = "_record"
 _LENIENT = CSV_READ_OPTIONS | {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _RECORD, "columnPruning": "false"}

@@ -15,27 +15,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import types as T
 
-from marketlens.sources.schemas import DEFAULT_FILE_NAMES, RAW_TABLES, SCHEMAS
+from marketlens.sources.bad_records import bad_records
+from marketlens.sources.schemas import CSV_READ_OPTIONS, DEFAULT_FILE_NAMES, RAW_TABLES, SCHEMAS
 from marketlens.sources.storage import TableStore
 
 RAW_NAMESPACE = "raw"
 
-CSV_READ_OPTIONS = {
-    "header": "true",
-    "multiLine": "true",
-    "quote": '"',
-    "escape": '"',
-    "mode": "FAILFAST",
-    "nullValue": "\u0000",  # cannot occur, so a quoted empty text stays a text
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "true",
-}
-
 
 class MissingFilesError(RuntimeError):
     """Raised before any write when expected export files are absent."""
@@ -53,10 +41,12 @@ class RawLoadError(RuntimeError):
     'loaded', 'failed' or 'not_attempted'.
     """
 
-    def __init__(self, table: str, report: list[tuple[str, str, int | None]], cause: Exception):
+    def __init__(self, table: str, report: list[tuple[str, str, int | None]], path: str, record: Row):
         self.table = table
         self.report = report
-        super().__init__(f"loading raw table {table} failed: {str(cause).splitlines()[0]}")
+        self.record = record
+        super().__init__(f"record {record.record_number} of {path} does not fit raw table {table}: "
+                         f"{record.record_text}")
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -92,7 +82,7 @@ def load_raw(spark: SparkSession, data_dir: str, store: TableStore,
     ``MissingFilesError`` names them all. Tables then load one at a time in
     the given order. Each table's row count is taken from the written
     table, so every record has been parsed. A bad record raises
-    ``RawLoadError``; that table keeps its previous contents (a replacement
+    ``RawLoadError``, which names it, and any other failure its own error; that table keeps its previous contents (a replacement
     only becomes visible once complete), later tables are not attempted,
     and earlier ones stay loaded. Returns (table_name, row_count).
     """
@@ -103,14 +93,17 @@ def load_raw(spark: SparkSession, data_dir: str, store: TableStore,
     report: list[tuple[str, str, int | None]] = []
     base = data_dir.rstrip("/")
     for i, table in enumerate(tables):
+        path = f"{base}/{file_names[table]}"
         try:
-            stored = store.write(read_csv(spark, f"{base}/{file_names[table]}", SCHEMAS[table]),
-                                 namespace, table)
+            stored = store.write(read_csv(spark, path, SCHEMAS[table]), namespace, table)
             report.append((table, "loaded", stored.count()))
         except Exception as exc:
+            bad = bad_records(spark, path, SCHEMAS[table]).orderBy("record_number").first()
+            if bad is None:  # not the export's fault
+                raise
             report.append((table, "failed", None))
             report.extend((t, "not_attempted", None) for t in tables[i + 1:])
-            raise RawLoadError(table, report, exc) from exc
+            raise RawLoadError(table, report, path, bad) from exc
     return spark.createDataFrame([(t, n) for t, _, n in report],
                                  "table_name string, row_count bigint")
 

@@ -66,3 +66,17 @@ ORDER_STATUSES = ("created", "approved", "invoiced", "processing", "shipped", "d
                   "canceled", "unavailable")
 PAYMENT_TYPES = ("credit_card", "boleto", "voucher", "debit_card", "not_defined")
 REVIEW_SCORES = (1, 2, 3, 4, 5)
+
+# How the exports are written. Records that do not fit their schema stop the read.
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "multiLine": "true",
+    "quote": '"',
+    "escape": '"',
+    "mode": "FAILFAST",
+    "nullValue": "\u0000",  # cannot occur, so a quoted empty text stays a text
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "enforceSchema": "true",
+}

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from marketlens.sources.csv_load import CSV_READ_OPTIONS, streamed_path
-from marketlens.sources.schemas import SCHEMAS
+from marketlens.sources.csv_load import streamed_path
+from marketlens.sources.schemas import CSV_READ_OPTIONS, SCHEMAS
 from marketlens.sources.storage import TableStore
 
 

@@ -20,6 +20,7 @@ from marketlens.sources.schemas import DEFAULT_FILE_NAMES, RAW_TABLES, SCHEMAS
 from marketlens.sources.storage import TableStore
 from marketlens.sources.tables import raw_tables
 from marketlens.streaming.ingest import start_raw_append
+from tests.exports import write_export
 
 DAY = dt.datetime(2018, 1, 5)
 
@@ -75,16 +76,10 @@ def test_refresh_completes_on_kept_rows(spark, scratch, request, folder):
     assert {"category_sales_forecast", "actuals_and_forecast"} <= set(published_views(store))
 
 
-def export(df, path):
-    df.coalesce(1).write.options(header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false",
-                                 ignoreTrailingWhiteSpace="false",
-                                 timestampNTZFormat="yyyy-MM-dd HH:mm:ss").csv(path)
-
-
 def test_whole_refresh_succeeds_on_clean_exports(spark, scratch, sf0001):
     kept, _ = quarantine.quarantine(raw_tables(spark, sf0001), TableStore(spark, f"{scratch}/screen"))
     for name in RAW_TABLES:
-        export(kept[name], f"{scratch}/exports/{DEFAULT_FILE_NAMES[name]}")
+        write_export(kept[name], f"{scratch}/exports/{DEFAULT_FILE_NAMES[name]}")
     store = TableStore(spark, f"{scratch}/warehouse")
     report = pipeline.daily_refresh(spark, f"{scratch}/exports", store, sleep=pytest.fail)
     assert [tuple(r) for r in report.collect()] == [(step, "succeeded", 1) for step in pipeline.STEPS]

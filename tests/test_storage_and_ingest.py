@@ -74,7 +74,7 @@ def test_bad_record_stops_the_load(spark, scratch):
     exports = os.path.join(scratch, "exports")
     _write_minimal_exports(exports)
     with open(os.path.join(exports, DEFAULT_FILE_NAMES["order_payments"]), "a") as fh:
-        fh.write("o1,one,credit_card,1,10.00\n")
+        fh.write("o1,1,credit_card,one,10.00\n")
     store = TableStore(spark, os.path.join(scratch, "wh"))
     with pytest.raises(RawLoadError) as err:
         load_raw(spark, exports, store)
@@ -82,6 +82,24 @@ def test_bad_record_stops_the_load(spark, scratch):
     assert status["order_items"] == "loaded" and status["order_payments"] == "failed"
     assert status["product_category_translation"] == "not_attempted"
     assert not store.exists("raw", "order_payments")
+    assert "record 1 of" in str(err.value) and err.value.record.column_name == "payment_installments"
+
+
+def test_other_failures_are_not_called_bad_records(spark, scratch):
+    class FullDisk(TableStore):
+        def write(self, *_):
+            raise OSError("no space left")
+
+    _write_minimal_exports(scratch)
+    with pytest.raises(OSError, match="no space left"):
+        load_raw(spark, scratch, FullDisk(spark, f"{scratch}/wh"))
+
+
+def test_quoted_empty_text_is_no_null(spark, scratch):
+    path = os.path.join(scratch, "sellers.csv")
+    with open(path, "w") as fh:
+        fh.write('seller_id,seller_zip_code_prefix,seller_city,seller_state\ns1,"",,SP\n')
+    assert tuple(read_csv(spark, path, SCHEMAS["sellers"]).first()) == ("s1", "", None, "SP")
 
 
 def test_snapshot_merge_replaces_whole_rows(spark):
