@@ -1,18 +1,18 @@
-"""Applying a batch of new raw rows to the stored merchant benchmark table in place.
+"""Applying batches of new raw rows to the stored merchant benchmarks in place.
 
-The stored mart is partitioned by ``month_start``. A batch can change
-KPIs of old months (late items, orders or reviews), the peer medians of
-those months, and a merchant's lifetime primary category, which moves all
-of that merchant's months to another peer group. So the months to redo are
+A batch can change the KPIs of old months (late items, orders or reviews), the
+peer medians of those months, and a merchant's lifetime primary category, which
+moves all of that merchant's months to another peer group. No raw table is read
+again for that:
 
-* the purchase months of every order the batch touches, and
-* every stored month of a merchant whose primary category changed.
+* the monthly KPIs are kept by a ``StreamingMart``, which reads only the stored
+  months that a batch touches;
+* the revenue of each merchant and category is kept per batch, so the primary
+  categories follow from a sum over these few rows.
 
-Only the batch's sellers get their dimension row recomputed. The touched
-months are recomputed from the whole raw tables, restricted to orders
-bought in them, and replaced with dynamic partition overwrite; all other
-months stay as stored. The month set is bounded by the calendar, so it is
-broadcast.
+The benchmarks of the touched months, and of the months of every merchant whose
+primary category changed, are computed from the stored KPIs and replaced with
+dynamic partition overwrite; all other months stay as stored.
 """
 
 from __future__ import annotations
@@ -21,12 +21,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from marketlens.functions.dates import month_start
+from marketlens.operators.ranking import dominant_label
 from marketlens.plans import core, marts, staging
-from marketlens.plans.models import Models
 from marketlens.sources.storage import TableStore
+from marketlens.streaming.marts import MERCHANT_MONTHLY_KPIS, StreamingMart
 
-GROWING = ("shop_orders", "order_items", "order_reviews")
+GROWING = MERCHANT_MONTHLY_KPIS.sources
 MART_SCHEMA = (
     "merchant_id string, merchant_city string, merchant_state string, primary_category string, "
     "gmv decimal(28,2), orders bigint, avg_order_value double, avg_review_score double, "
@@ -36,80 +36,56 @@ MART_SCHEMA = (
 
 
 class BenchmarkTable:
-    """The merchant benchmark mart stored under ``root``, updated by batches."""
+    """The merchant benchmarks stored under ``root``, kept current by batches."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
         self.store = TableStore(spark, self.root)
+        self.kpis = StreamingMart(spark, MERCHANT_MONTHLY_KPIS, f"{self.root}/kpis")
 
-    @property
-    def mart_path(self) -> str:
-        return f"{self.root}/mart_merchant_benchmarks"
-
-    def _write(self, rows: DataFrame) -> None:
-        cols = [c for c in marts.BENCHMARK_COLUMNS if c != "month_start"] + ["month_start"]
-        (rows.select(*cols).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("month_start").parquet(self.mart_path))
+    def _replace(self, rows: DataFrame, name: str, partition: str) -> None:
+        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition).parquet(f"{self.root}/{name}"))
 
     def read(self) -> DataFrame:
-        df = self.spark.read.schema(MART_SCHEMA).parquet(self.mart_path)
-        return df.select(*marts.BENCHMARK_COLUMNS)
-
-    def build(self, raw: Mapping[str, DataFrame]) -> DataFrame:
-        """Full build from ``raw``; stores the mart and the merchant dimension."""
-        m = Models(self.spark, raw)
-        dim = self.store.write(m.dim_merchant, "state", "dim_merchant")
-        m.use("dim_merchant", dim)
-        self._write(m.mart_merchant_benchmarks)
-        return self.read()
-
-    def apply(self, raw_before: Mapping[str, DataFrame],
-              batch: Mapping[str, DataFrame]) -> DataFrame:
-        """Apply ``batch`` (new rows of the growing tables) on top of ``raw_before``."""
-        full = dict(raw_before)
-        for t in GROWING:
-            full[t] = raw_before[t].unionByName(batch[t])
-        old_dim = self.store.read("state", "dim_merchant")
-
-        products = core.dim_product(staging.stg_products(full["products"]),
-                                    staging.stg_category_translation(
-                                        full["product_category_translation"]))
-        sellers = batch["order_items"].select("seller_id").distinct()
-        new_rows = core.dim_merchant(
-            staging.stg_sellers(full["sellers"]).join(sellers, "seller_id", "left_semi"),
-            staging.stg_order_items(full["order_items"]).join(sellers, "seller_id", "left_semi"),
-            products)
-        dim = old_dim.join(new_rows.select("merchant_id"), "merchant_id", "left_anti") \
-                     .unionByName(new_rows)
-        changed = (new_rows.alias("n").join(old_dim.alias("o"), "merchant_id", "left")
-                   .where(~F.col("n.primary_category").eqNullSafe(F.col("o.primary_category")))
-                   .select("merchant_id"))
-
-        touched_ids = reduce_union([batch[t].select("order_id") for t in GROWING])
-        orders = staging.stg_orders(full["shop_orders"])
-        months = (orders.join(touched_ids, "order_id", "left_semi")
-                  .select(month_start("order_purchase_date").alias("month_start"))
-                  .unionByName(self.read().join(changed, "merchant_id", "left_semi")
-                               .select("month_start"))
-                  .distinct()).checkpoint()
-        in_months = orders.join(F.broadcast(months),
-                                month_start(orders["order_purchase_date"]) == months["month_start"],
-                                "left_semi")
-        ids = in_months.select("order_id")
-        fct = core.fct_orders(
-            staging.stg_order_items(full["order_items"]).join(ids, "order_id", "left_semi"),
-            in_months,
-            staging.stg_order_reviews(full["order_reviews"].join(ids, "order_id", "left_semi")))
-        # The merchants are stored last: a run stopped before that finds the same changes again.
-        dim = dim.checkpoint()
-        self._write(marts.benchmark(marts.merchant_monthly_kpis(fct), dim))
-        self.store.write(dim, "state", "dim_merchant")
+        """The stored benchmarks."""
+        rows = self.spark.read.schema(MART_SCHEMA).parquet(f"{self.root}/mart_merchant_benchmarks")
+        return rows.select(*marts.BENCHMARK_COLUMNS)
+
+    def _merchants(self, lookups: Mapping[str, DataFrame], items: DataFrame, batch_id: int) -> DataFrame:
+        """Every merchant's place and primary category with the items of this batch."""
+        products = core.dim_product(
+            staging.stg_products(lookups["products"]),
+            staging.stg_category_translation(lookups["product_category_translation"]))
+        revenue = (staging.stg_order_items(items).join(products, "product_id")
+                   .groupBy("seller_id", "product_category").agg(F.sum("item_price").alias("revenue")))
+        self._replace(revenue.withColumn("batch", F.lit(batch_id)), "category_revenue", "batch")
+        primary = dominant_label(self.spark.read.parquet(f"{self.root}/category_revenue"),
+                                 "seller_id", "product_category", "revenue", total="_total")
+        return (staging.stg_sellers(lookups["sellers"]).join(primary, "seller_id", "left")
+                .select(F.col("seller_id").alias("merchant_id"), F.col("seller_city").alias("merchant_city"),
+                        F.col("seller_state").alias("merchant_state"),
+                        F.coalesce("product_category", F.lit("unknown")).alias("primary_category")))
+
+    def apply(self, batch: Mapping[str, DataFrame], lookups: Mapping[str, DataFrame], batch_id: int) -> DataFrame:
+        """Take in the new rows of orders, items and reviews; returns the stored benchmarks.
+
+        ``lookups`` holds sellers, products and category translations. Batches
+        are numbered from 0, the first one being the initial load. A batch that
+        was stopped is applied again under its number and changes nothing twice.
+        """
+        months = self.kpis.absorb(batch, batch_id)
+        merchants = self._merchants(lookups, batch["order_items"], batch_id).checkpoint()
+        kpis = self.kpis.result()
+        if self.store.exists("state", "merchants"):
+            before = self.store.read("state", "merchants").select(
+                "merchant_id", F.col("primary_category").alias("_before"))
+            moved = merchants.join(before, "merchant_id").where(F.col("primary_category") != F.col("_before"))
+            rows = kpis.join(moved, "merchant_id", "left_semi").select("month_start").distinct().collect()
+            months = sorted({*months, *[r.month_start for r in rows]})  # bounded by the calendar
+        touched = marts.benchmark(kpis.where(F.col("month_start").isin(months)), merchants)
+        self._replace(touched, "mart_merchant_benchmarks", "month_start")
+        # Stored last: a run stopped before this finds the same changes again.
+        self.store.write(merchants, "state", "merchants")
         return self.read()
-
-
-def reduce_union(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()

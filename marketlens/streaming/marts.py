@@ -153,10 +153,13 @@ class StreamingMart:
          .partitionBy(*partitions).parquet(path))
 
     def _apply(self, batch_df: DataFrame, batch_id: int) -> None:
+        self.absorb({t: batch_df.where(F.col(_SOURCE) == t) for t in self.spec.sources}, batch_id)
+
+    def absorb(self, batch: Mapping[str, DataFrame], batch_id: int) -> list[dt.date]:
+        """Take in the new rows of each source; returns the mart partitions they changed."""
         spec = self.spec
         stamp = F.lit(batch_id).cast("bigint")
-        rows = {t: batch_df.where(F.col(_SOURCE) == t).select(*SCHEMAS[t].fieldNames())
-                for t in spec.sources}
+        rows = {t: batch[t].select(*SCHEMAS[t].fieldNames()) for t in spec.sources}
         new_orders = rows[ORDERS]
         self._write(new_orders.withColumns({_MONTH: _purchase_month(new_orders), _BATCH: stamp}),
                     self.bronze_path(ORDERS), _MONTH, _BATCH)
@@ -180,7 +183,7 @@ class StreamingMart:
         parts = sorted({r[0] for r in reduce(DataFrame.unionByName, touched)
                         .where(F.col(_PART).isNotNull()).distinct().collect()})
         if not parts:
-            return
+            return parts
         months = sorted({m for p in parts for m in spec.months_of(p)})
         in_months = F.col(_MONTH).isin(months)
         orders = (bronze_orders.where(in_months)
@@ -195,6 +198,7 @@ class StreamingMart:
         out = fresh.select(*[c for c in spec.columns if c != spec.partition_col],
                            spec.partition_col)
         self._write(out, self.mart_path, spec.partition_col)
+        return parts
 
     @property
     def checkpoint_path(self) -> str:
