@@ -180,6 +180,13 @@ def run_review_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_answer_delay(m.stg_order_reviews, m.stg_order_items)
 
 
+def run_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words in review comments with the share of low scores that goes with them."""
+    from marketlens.plans.complaints import complaint_words
+    m = models(spark, data_dir)
+    return complaint_words(m.raw["order_reviews"], m.stg_order_items, m.dim_product)
+
+
 def run_category_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct merchants, products and buyers per category over 3 and 12 months."""
     from marketlens.plans.reach import category_reach, monthly_summaries
