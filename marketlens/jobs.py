@@ -180,6 +180,14 @@ def run_review_answer_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_answer_delay(m.stg_order_reviews, m.stg_order_items)
 
 
+def run_late_delivery_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the risk of late delivery on earlier orders, store it, and score the new ones."""
+    from marketlens.plans.risk import at_purchase, late_delivery_risk, train_risk
+    raw = raw_tables(spark, data_dir)
+    placed = at_purchase(raw["shop_orders"], raw["order_items"], raw["customers"], raw["sellers"])
+    return late_delivery_risk(placed, train_risk(workspace_store(spark, data_dir), placed))
+
+
 def run_complaint_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words in review comments with the share of low scores that goes with them."""
     from marketlens.plans.complaints import complaint_words
