@@ -17,19 +17,20 @@ MOST_BITS = 1 << 29
 _SLICE = 1 << 16
 
 
-def _positions(hashes: np.ndarray, bits: int) -> np.ndarray:
+def _positions(hashes: np.ndarray, bits: int, probes: int) -> np.ndarray:
     """The bits of each hash, one row per hash; ``bits`` is a power of two."""
     low, high = hashes & np.uint64(0xFFFFFFFF), (hashes >> np.uint64(32)) | np.uint64(1)
-    steps = np.arange(PROBES, dtype=np.uint64)
+    steps = np.arange(probes, dtype=np.uint64)
     return ((low[:, None] + steps * high[:, None]) & np.uint64(bits - 1)).astype(np.int64)
 
 
-def hash_filter(hashes: DataFrame, rows: int, times: int = 1) -> Callable[[Column], Column]:
+def hash_filter(hashes: DataFrame, rows: int, times: int = 1, probes: int = PROBES) -> Callable[[Column], Column]:
     """A test for hashes that occur at least ``times`` (1 or 2) times.
 
     ``hashes`` has one column of type long and about ``rows`` rows. The test
     is true for each such hash, and for few others: with two, every bit of a
-    repeated hash is set twice, so a bit set once rules the hash out.
+    repeated hash is set twice, so a bit set once rules the hash out. Two
+    ``probes`` instead of four halve the work and let through 1.4% instead of 0.3%.
     """
     bits = min(MOST_BITS, max(_SLICE, 1 << (16 * max(rows, 1) - 1).bit_length()))
 
@@ -38,7 +39,7 @@ def hash_filter(hashes: DataFrame, rows: int, times: int = 1) -> Callable[[Colum
         for batch in batches:
             hashes = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             for start in range(0, len(hashes), _SLICE):
-                places, counts = np.unique(_positions(hashes[start:start + _SLICE], bits), return_counts=True)
+                places, counts = np.unique(_positions(hashes[start:start + _SLICE], bits, probes), return_counts=True)
                 bytes_hit, heads = np.unique(places >> 3, return_index=True)
                 marks = np.uint8(1) << (places & 7).astype(np.uint8)
                 new = np.bitwise_or.reduceat(marks, heads)
@@ -75,7 +76,7 @@ def hash_filter(hashes: DataFrame, rows: int, times: int = 1) -> Callable[[Colum
 
     def test(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            at = _positions(batch.to_numpy(zero_copy_only=False).view(np.uint64), bits)
+            at = _positions(batch.to_numpy(zero_copy_only=False).view(np.uint64), bits, probes)
             hit = (shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1
             yield pa.array(hit.all(axis=1))
 

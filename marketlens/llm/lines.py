@@ -61,36 +61,25 @@ def _letters(lines: list[str]) -> _Parts:
     return _Parts(map(len, lines), _seal(codes.astype(np.uint64), 1, 2).view(np.uint64))
 
 
-def _halves(least_words: int) -> Callable[..., Column]:
-    """Hashes of the first and the last half of a line, as part of either line of a pair.
+def _halves(line: Column, words: Column, least_words: int) -> Column:
+    """Hashes of the first and the last half of a line's words and letters, without repeats.
 
-    Of two lines one word apart, the longer of ``n`` words, the first or the
-    last ``n // 2`` words are equal. Lines of fewer than ``least_words`` words have none.
+    Of two lines one part apart, the longer of ``n`` parts, the first or the last
+    ``n // 2`` parts are equal. The line may be either of the two, so halves for ``n``
+    and ``n + 1`` are listed. The last bit of a hash tells letters from words; lines
+    of fewer than ``least_words`` words have letters only.
     """
-    def halves(words: _Parts) -> pa.Array:
-        long = words.counts >= least_words
-        count, start = words.counts[long], words.starts[long]
-        end, found = start + count, []
-        for longer in (count, count + 1):
-            half = longer // 2
-            found += [_seal(words.hashes(start, start + half, np.zeros_like(half)), 2 * longer),
-                      _seal(words.hashes(end - half, end, count - half), 2 * longer + 1)]
-        offsets = np.concatenate(([0], np.cumsum(4 * long)))
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
-                                        pa.array(np.stack(found, axis=1).ravel()))
-
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known = WordIds()
-        for batch in batches:
-            yield halves(_words(batch.to_pylist(), known))
-    return F.arrow_udf(run, "array<long>")
-
-
-def _letter_halves(line: Column) -> Column:
-    """The same for letters, of lines of every length."""
-    count = F.char_length(line)
-    return F.array(*[F.xxhash64(part(line, F.floor(longer / 2).cast("int")), longer, F.lit(end))
-                     for longer in (count, count + 1) for end, part in enumerate((F.left, F.right))])
+    def ends(count: Column, first: Callable, last: Callable, letters: int) -> list[Column]:
+        found = [F.xxhash64(part(half), F.lit(end)) for part_count in (count, count + 1)
+                 for half in [F.shiftright(part_count, 1)] for end, part in enumerate((first, last))]
+        return [hashed.bitwiseAND(F.lit(-2)).bitwiseOR(F.lit(letters)) for hashed in found]
+
+    count = F.size(words)
+    of_words = ends(count, lambda half: F.slice(words, F.lit(1), half),
+                    lambda half: F.slice(words, count - half + 1, half), 0)
+    of_letters = ends(F.char_length(line), lambda half: F.left(line, half), lambda half: F.right(line, half), 1)
+    return F.array_distinct(F.when(count >= least_words, F.array(*of_words, *of_letters))
+                            .otherwise(F.array(*of_letters)))
 
 
 #: What a hash stands for: the line with a part replaced, with a part left out, or whole.
@@ -166,27 +155,26 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                          .alias("line_no", "line"))
              .filter(F.col("line").rlike(WORD)).withColumn("key", F.unhex(F.md5("line"))))
     key_id, place = F.xxhash64("key"), F.struct("doc_id", "line_no")
-    halved = stored(lines.select("doc_id", "line_no", "key", _halves(least_words)("line").alias("words"),
-                                 _letter_halves(F.col("line")).alias("letters")))
-    first = halved.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")).checkpoint()
-
-    # Lines that share a half with another line, each once. The last bit tells letters from words.
+    words = F.array_remove(F.split(F.translate("line", "\t\v\f\r", " " * 4), " "), "")
+    placed = stored(lines.select("*", words.alias("words")).select(
+        "doc_id", "line_no", "key", _halves(F.col("line"), F.col("words"), least_words).alias("halves")))
+    first = stored(placed.groupBy("key").agg(F.min(place).alias("first"), F.count("*").alias("rows")))
+
+    # Lines that share a half with another line, each once.
+    halves = placed.select(key_id.alias("id"), F.explode("halves").alias("half"))
+    shared = stored(halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
+                    .filter("a <> b").select("half"))
     by_letters = F.col("half").bitwiseAND(F.lit(1)) == 1
-    halves = halved.select(key_id.alias("id"), F.explode(F.concat(
-        F.transform("words", lambda half: half.bitwiseAND(F.lit(-2))),
-        F.transform("letters", lambda half: half.bitwiseOR(F.lit(1))))).alias("half"))
-    shared = (halves.groupBy("half").agg(F.min("id").alias("a"), F.max("id").alias("b"))
-              .filter("a <> b").select("half").checkpoint())
-    ids = (halves.filter(hash_filter(shared, shared.count())("half")).groupBy("id")
-           .agg(F.max(~by_letters).alias("by_words"), F.max(by_letters).alias("by_letters")).checkpoint())
-    texts = (lines.filter(hash_filter(ids.select("id"), ids.count())(key_id)).groupBy("key")
-             .agg(F.any_value("line").alias("line")).join(first, "key")
-             .select(key_id.alias("id"), "key", "line", "first").join(ids, "id").checkpoint())
+    ids = stored(halves.filter(hash_filter(shared, shared.count())("half")).groupBy("id")
+                 .agg(F.max(~by_letters).alias("by_words"), F.max(by_letters).alias("by_letters")))
+    texts = stored(lines.filter(hash_filter(ids.select("id"), ids.count())(key_id)).groupBy("key")
+                   .agg(F.any_value("line").alias("line")).join(first, "key")
+                   .select(key_id.alias("id"), "key", "line", "first").join(ids, "id"))
 
     variants = stored(texts.select("id", "line", "by_words", "by_letters").mapInArrow(
         _variants, "id long, role byte, hash long"))
-    repeated = hash_filter(variants.select("hash"), variants.count(), times=2)
-    met = (variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id").checkpoint())
+    repeated = hash_filter(variants.select("hash"), variants.count(), times=2, probes=2)
+    met = stored(variants.filter(repeated(F.col("hash"))).join(texts.select("id", "first"), "id"))
     earliest = F.struct("first", "id")
     groups = met.groupBy("hash").agg(*[
         F.min(F.when(F.col("role") == role, earliest)).alias(f"of{role}")
@@ -209,7 +197,7 @@ def repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     keeps = first.join(near, "key", "left").filter("rows > 1 or near is not null").checkpoint()
     back = hash_filter(keeps.select(key_id), keeps.count())(key_id)
     nearer = F.coalesce(F.col("near") < F.col("first"), F.lit(False))
-    return (halved.select("doc_id", "line_no", "key").filter(back).join(keeps, "key")
+    return (placed.drop("halves").filter(back).join(keeps, "key")
             .withColumn("keep", F.when(nearer, F.col("near")).otherwise(F.col("first")))
             .filter(F.col("keep") < place)
             .select("doc_id", "line_no", F.col("keep.doc_id").alias("keep_doc_id"),
