@@ -382,6 +382,12 @@ def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_forecast(workspace_store(spark, data_dir), run_weekly_series_regularized(spark, data_dir))
 
 
+def run_merchant_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each merchant's expected sales over four weeks, with the forecast of four weeks earlier."""
+    from marketlens.plans.outlook import merchant_outlook
+    return merchant_outlook(models(spark, data_dir).order_lines)
+
+
 def run_published_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the raw tables, publish the lasting views and count what a new session reads by name."""
     from marketlens.plans.models import STAGING_MODELS
