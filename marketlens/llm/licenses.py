@@ -17,17 +17,28 @@ from pyspark.sql import functions as F
 SHINGLE = 5
 BANDS = 64
 
-#: Notices, usual file headers and the lines that open full licence texts, by SPDX identifier.
+#: Notices, usual file headers and lines of full licence texts, by SPDX identifier. ``BSD`` stands for
+#: the opening that all BSD licences share; the clause that tells them apart is a notice of its own.
 #: Those of related licences have one length and end alike, so that only the best of them is reported.
 NOTICES = [
     ("0BSD", "for any purpose with or without fee is hereby granted. The software is provided as is"),
     ("AGPL-3.0", "Affero General Public License as published by the Free Software Foundation, "
                  "either version 3 of the License"),
     ("AGPL-3.0", "Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", "Affero General Public License v3.0"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, "
-                     "are permitted provided that the following conditions are met"),
+    ("Apache-2.0", "under the Apache License 2.0"),
+    ("Apache-2.0", "the Apache 2.0 License"),
+    ("Apache-2.0", "License shall mean the terms and conditions for use, reproduction, and distribution "
+                   "as defined by Sections 1 through 9 of this document"),
+    ("BSD", "Redistribution and use in source and binary forms, with or without modification, "
+            "are permitted provided that the following conditions are met"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-2-Clause", "materials provided with the distribution. This software is provided by the"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("BSD-3-Clause", "contributors may be used to endorse or promote products derived from this software "
+                     "without specific prior written permission"),
     ("BSL-1.0", "Distributed under the Boost Software License, Version 1.0"),
     ("BSL-1.0", "Boost Software License - Version 1.0 - August 17th, 2003"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
@@ -49,11 +60,15 @@ NOTICES = [
                 "either version 2 of the License"),
     ("GPL-2.0", "GNU General Public License version 2 as published by the Free Software Foundation"),
     ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", "GNU General Public License v2.0"),
+    ("GPL-2.0", "Public License is intended to guarantee your freedom to share and change free software--to make sure"),
     ("GPL-3.0", "licensed under the GNU General Public License, version 3"),
     ("GPL-3.0", "GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License"),
     ("GPL-3.0", "GNU General Public License version 3 as published by the Free Software Foundation"),
     ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", "GNU General Public License v3.0"),
+    ("GPL-3.0", "The GNU General Public License is a free, copyleft license for software and other kinds of works"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
             "without fee is hereby granted, provided that the above copyright notice and this "
             "permission notice appear in all copies"),
@@ -68,17 +83,23 @@ NOTICES = [
     ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
     ("LGPL-3.0", "Lesser General Public License as published by the Free Software Foundation, "
                  "either version 3 of the License"),
+    ("LGPL-2.1", "Lesser General Public License v2.1"),
     ("LGPL-3.0", "Lesser General Public License Version 3, 29 June 2007"),
-    ("MIT", "Released under the MIT License"),
+    ("LGPL-3.0", "Lesser General Public License v3.0"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy "
             "of this software and associated documentation files"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("MPL-2.0", "Covered Software is provided under this License on an as is basis, without warranty of any kind"),
     ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("Zlib", "This software is provided 'as-is', without any express or implied warranty. In no event "
              "will the authors be held liable for any damages arising from the use of this software"),
 ]
 
+#: Short names need a word before "under the", since a notice has five words or more.
+NOTICES += [(name, f"{verb} under the {name} License") for name in ("MIT", "ISC")
+            for verb in ("available", "distributed", "licensed", "provided", "published", "released")]
+
 
 def _shingles(text: Column) -> Column:
     """Hashes of all runs of five words; words are lower-cased runs of letters and digits."""

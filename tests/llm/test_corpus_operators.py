@@ -275,6 +275,31 @@ def test_license_headers_and_titles(spark):
     assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, name) for i, (_, name) in enumerate(rows)]
 
 
+def test_license_names_and_texts_without_a_title(spark):
+    opening = ("Redistribution and use in source and binary forms, with or without modification, are permitted "
+               "provided that the following conditions are met: 1. Redistributions of source code must retain the "
+               "above copyright notice. 2. Redistributions in binary form must reproduce the above copyright notice "
+               "in the documentation and/or other materials provided with the distribution. ")
+    third = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+             "promote products derived from this software without specific prior written permission. ")
+    end = "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\""
+    texts = [("It is licensed under the MIT License.", {"MIT"}), ("Distributed under the MIT license", {"MIT"}),
+             ("licensed under the Apache License 2.0", {"Apache-2.0"}), ("GNU General Public License v3.0", {"GPL-3.0"}),
+             ("GNU Lesser General Public License v3.0", {"LGPL-3.0"}), ("Under the BSD 2-Clause License.", {"BSD-2-Clause"}),
+             (opening + end, {"BSD", "BSD-2-Clause"}), (opening + third + end, {"BSD", "BSD-3-Clause"}),
+             ("The GNU General Public License is a free, copyleft license for software and other kinds of works. By "
+              "contrast, the GNU General Public License is intended to guarantee your freedom to share and change all "
+              "versions of a program--to make sure it remains free software for all its users.", {"GPL-3.0"}),
+             ("By contrast, the GNU General Public Licenses are intended to guarantee your freedom to share and change "
+              "free software--to make sure the software is free for all its users.", set())]
+    # Wherever a notice begins, windows cut it elsewhere.
+    rows = [("x " * before + text, names) for text, names in texts for before in range(0, 14, 3)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(rows)], "doc_id long, text string")
+    found = [(r["doc_id"], r["license"])
+             for r in licenses.license_matches(docs, licenses.standard_notices(spark)).collect()]
+    assert sorted(found) == sorted((i, name) for i, (_, names) in enumerate(rows) for name in names)
+
+
 def test_language_of_held_out_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     apart = docs.filter(language.held_out(docs["doc_id"]) & docs["lang"].isNotNull())
