@@ -9,6 +9,7 @@ freight.
 from __future__ import annotations
 
 import datetime as dt
+from math import ceil, log2
 
 from pyspark.sql import DataFrame, functions as F
 
@@ -158,13 +159,25 @@ def mart_payment_mix(payments: DataFrame, excluded_status: str = CANCELED) -> Da
     return share_of_total(agg, ["month_start"], "payment_volume", "share_of_monthly_volume")
 
 
-def merchant_month_orders_approx(fct: DataFrame, relative_error: float = 0.01,
-                                 status: str = DELIVERED) -> DataFrame:
-    """Approximate distinct delivered orders per merchant and month (HyperLogLog++)."""
+def merchant_month_order_sketches(fct: DataFrame, relative_error: float = 0.01,
+                                  status: str = DELIVERED) -> DataFrame:
+    """A mergeable count sketch (HyperLogLog) of the delivered orders per merchant and month.
+
+    A sketch holds the few orders of a small merchant as they are and fills
+    its registers only for a large one, so most take well under a kilobyte.
+    """
+    registers_log2 = min(max(ceil(2 * log2(1.04 / relative_error)), 4), 21)
     return (delivered_sales(fct, status)
             .groupBy("merchant_id", month_start("order_purchase_date").alias("month_start"))
-            .agg(F.greatest(F.lit(1), F.approx_count_distinct("order_id", relative_error))
-                 .cast("bigint").alias("approx_orders")))
+            .agg(F.hll_sketch_agg("order_id", F.lit(registers_log2)).alias("orders")))
+
+
+def merchant_month_orders_approx(fct: DataFrame, relative_error: float = 0.01,
+                                 status: str = DELIVERED) -> DataFrame:
+    """Approximate distinct delivered orders per merchant and month."""
+    sketches = merchant_month_order_sketches(fct, relative_error, status)
+    return sketches.select("merchant_id", "month_start", F.greatest(
+        F.lit(1), F.hll_sketch_estimate("orders")).cast("bigint").alias("approx_orders"))
 
 
 # ---------------------------------------------------------------------------

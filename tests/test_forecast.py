@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.plans import marts
 from marketlens.plans.forecast import accuracy, backtest, fit_models
 
 
@@ -121,3 +122,14 @@ def test_approx_queries_within_stated_error(spark, sf001):
     both = med.join(appr, ["primary_category", "month_start"]).collect()
     assert len(both) == med.count() == appr.count()
     assert all(r.category_peer_count == r.peers for r in both)
+
+
+def test_order_sketches_of_small_merchants_are_small(spark):
+    lines = spark.createDataFrame(
+        [("m", f"o{n % 3}", dt.date(2018, 1, 5), "delivered") for n in range(6)] +
+        [("n", None, dt.date(2018, 1, 5), "delivered"), ("m", "o9", dt.date(2018, 1, 5), "shipped")],
+        "merchant_id string, order_id string, order_purchase_date date, order_status string")
+    sketches = marts.merchant_month_order_sketches(lines)
+    assert all(len(r.orders) < 200 for r in sketches.collect())
+    assert {r.merchant_id: r.approx_orders for r in marts.merchant_month_orders_approx(lines).collect()} == {
+        "m": 3, "n": 1}
