@@ -12,6 +12,7 @@ from collections import Counter
 
 from marketlens.plans.complaints import complaint_words
 from marketlens.sources.schemas import SCHEMAS
+from marketlens.streaming import status
 from marketlens.streaming.status import CHANGES_SCHEMA, OrderStatusCounts
 
 
@@ -61,3 +62,29 @@ def test_moves_of_a_batch_written_again_count_once(spark, scratch):
     for _ in range(2):
         counts._write(moves, 0)
     assert [r.orders for r in counts.result().collect()] == [3]
+
+
+def test_order_states_outlast_many_batches_and_a_batch_that_runs_again(spark, scratch, monkeypatch):
+    monkeypatch.setattr(status, "_SPAN", 2)
+    counts, month = OrderStatusCounts(spark, scratch), dt.date(2018, 1, 1)
+    schema = "order_id string, version bigint, month_start date, order_status string"
+    batches = [[], [("a", 1, month, "created"), (None, 1, month, "created")], [("b", 2, month, "shipped")],
+               [("a", 1, month, "created"), ("b", 1, month, "created")],
+               [("a", 2, month, "shipped"), (None, 1, month, "created")], [("b", 3, month, None)]]
+    for number, rows in enumerate(batches):
+        for _ in range(2):
+            counts._apply(spark.createDataFrame(rows, schema), number)
+    assert {(r.order_status, r.orders) for r in counts.result().collect()} == {
+        ("created", 1), ("shipped", 1), (None, 1)}
+
+
+def test_orders_are_not_handled_one_by_one(spark, scratch):
+    orders = spark.range(300_000).selectExpr(
+        "cast(id as string) order_id", "'c' customer_id", "'created' order_status",
+        "timestamp_ntz'2018-01-05 00:00:00' order_purchase_timestamp", "1L version")
+    orders.write.parquet(f"{scratch}/incoming")
+    counts = OrderStatusCounts(spark, f"{scratch}/counts")
+    query = counts.start(f"{scratch}/incoming")
+    query.awaitTermination()
+    assert [tuple(r) for r in counts.result().collect()] == [(dt.date(2018, 1, 1), "created", 300_000)]
+    assert not query.lastProgress["stateOperators"]
