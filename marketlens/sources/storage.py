@@ -68,7 +68,8 @@ class TableStore:
         stamp = f"{max(time.time_ns(), int(last[1:21]) + 1 if last else 0):020d}"
         version = f"v{stamp}-{uuid.uuid4().hex[:8]}"
         base = self.table_path(namespace, name)
-        df.write.mode("errorifexists").parquet(f"{base}/{version}")
+        # Most of a table is keys in hexadecimal digits, which zstd halves.
+        df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{base}/{version}")
         marker, fs = self._fs_path(f"{base}/{_COMMITS}/{stamp}~{version}")
         fs.create(marker, False).close()
         return self.read(namespace, name)

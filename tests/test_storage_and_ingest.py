@@ -26,6 +26,14 @@ def test_replace_is_whole_and_stopped_write_is_invisible(spark, scratch):
     assert store.read("ns", "t").count() == 5
 
 
+def test_stored_keys_take_less_than_their_digits(spark, scratch):
+    store = TableStore(spark, scratch)
+    store.write(spark.range(0, 20_000, 1, 1).selectExpr("md5(cast(id as string)) AS key"), "ns", "keys")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(store.table_path("ns", "keys"))
+    assert sum(r.length for r in files.select("length").collect()) < 0.7 * 32 * 20_000
+    assert store.read("ns", "keys").distinct().count() == 20_000
+
+
 def test_csv_scan_keeps_text_exactly(spark, scratch):
     path = os.path.join(scratch, "reviews.csv")
     with open(path, "w", encoding="utf-8", newline="") as fh:
