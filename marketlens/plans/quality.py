@@ -122,7 +122,8 @@ def run_checks(checks: Sequence[Check], get: Callable[[str], DataFrame],
 
     Each model is read once, whatever the number of its checks: a row is laid
     out as the values that its model's checks collect, and one aggregate counts
-    the values of all checks together. Each model named in ``count_rows`` also
+    the values of all checks together, told apart by their MD5 digests, which are
+    shorter than most keys. Each model named in ``count_rows`` also
     gets its row count (check_name 'row_count', failures holding the count).
     """
     checks = [*checks, *[Check(table, ROW_COUNT, ROW_COUNT) for table in count_rows]]
@@ -130,7 +131,8 @@ def run_checks(checks: Sequence[Check], get: Callable[[str], DataFrame],
     for number, check in enumerate(checks):
         def entry(wanted: Column, value: Column, parent: bool = False) -> Column:
             return F.when(wanted, F.struct(F.lit(number).alias("number"), F.lit(_RULES[check.kind]).alias("rule"),
-                                           value.cast("string").alias("value"), F.lit(parent).alias("parent")))
+                                           F.unhex(F.md5(value.cast("string"))).alias("value"),
+                                           F.lit(parent).alias("parent")))
         collected[check.table].append(entry(*_collected(check)))
         if check.parent:
             key = F.col(check.parent_column)
