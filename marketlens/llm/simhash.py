@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from marketlens.llm.bloom import hash_filter
-from marketlens.llm.common import text_function, whole_row
+from marketlens.llm.common import stored, text_function, whole_row
 from marketlens.llm.components import components
 
 
@@ -95,17 +95,20 @@ def one_of_each_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     """The documents with one row for each group of near duplicates, all columns kept.
 
     The smallest doc_id stays (NULL last). Documents whose fingerprint stands
-    alone pass straight through; only the others are shuffled.
+    alone pass straight through; only the others are shuffled. The rows are
+    stored with their fingerprints, so that no text is read twice and no task
+    needs a Python worker for the fingerprints beside the one of the filter.
     """
-    keyed = docs.select(whole_row(docs).alias("row"), fingerprints(shingle)(docs[text]).alias("fp"),
-                        docs[doc_id].alias("id"), docs[text].alias("text"))
+    keyed = stored(docs.select(
+        whole_row(docs).alias("row"), fingerprints(shingle)(docs[text]).alias("fp"),
+        docs[doc_id].alias("id"), F.xxhash64(docs[text]).alias("text_hash")))
     prints = keyed.groupBy("fp").agg(F.count("*").alias("rows")).checkpoint()
     groups = _groups(prints, distance).checkpoint()
     crowded = (groups.groupBy("group").agg(F.sum("rows").alias("all")).filter("all > 1")
                .join(groups, "group").select("fp", "group").checkpoint())
     grouped = hash_filter(crowded.select(F.xxhash64("fp")), crowded.count())
     alone = keyed.filter(~grouped(F.xxhash64("fp"))).select("row")
-    rank = F.struct(F.col("id").isNull(), F.col("id"), F.xxhash64("text"))
+    rank = F.struct(F.col("id").isNull(), F.col("id"), F.col("text_hash"))
     best = (keyed.filter(grouped(F.xxhash64("fp"))).join(crowded, "fp", "left")
             .groupBy(F.coalesce("group", "fp").alias("group")).agg(F.min_by("row", rank).alias("row")))
     return alone.unionByName(best.select("row")).select("row.*")

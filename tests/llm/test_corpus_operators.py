@@ -337,3 +337,15 @@ def test_long_pieces_merge_like_short_ones():
     for _ in range(200):
         symbols = [coder.inner[ord(c)] for c in pick.choices("aaehinrst", k=pick.randint(1, 60))]
         assert coder.merge_short(list(symbols)) == coder.merge_long(list(symbols))
+
+
+def test_near_copies_are_dropped_with_one_python_worker_per_task(spark, capsys):
+    words = "the quick brown fox jumps over the lazy dog while seven wizards mix jugs of ink".split()
+    docs = spark.createDataFrame(
+        [(3, " ".join(words)), (1, " ".join(words).upper()), (2, "something else"), (4, None)],
+        "doc_id long, text string")
+    kept = simhash.one_of_each_group(docs)
+    kept.explain()
+    steps = re.findall(r"ArrowEvalPython \[(\w+)", capsys.readouterr().out)
+    assert set(steps) == {"test"}  # the filter's; the texts are not fingerprinted again beside it
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2, 4]
