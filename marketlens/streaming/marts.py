@@ -149,11 +149,21 @@ class StreamingMart:
 
     @staticmethod
     def _write(df: DataFrame, path: str, *partitions: str) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*partitions).parquet(path))
+        """Replace the partitions that ``df`` has rows of.
+
+        Rows of a partition are brought together first. Otherwise every task
+        writes a file into every partition, and their number grows with both.
+        """
+        (df.hint("rebalance", F.col(partitions[0])).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path))
 
     def _apply(self, batch_df: DataFrame, batch_id: int) -> None:
-        self.absorb({t: batch_df.where(F.col(_SOURCE) == t) for t in self.spec.sources}, batch_id)
+        # Every use of one source would read the files of all sources again.
+        batch_df.persist()
+        try:
+            self.absorb({t: batch_df.where(F.col(_SOURCE) == t) for t in self.spec.sources}, batch_id)
+        finally:
+            batch_df.unpersist()
 
     def absorb(self, batch: Mapping[str, DataFrame], batch_id: int) -> list[dt.date]:
         """Take in the new rows of each source; returns the mart partitions they changed."""
@@ -175,13 +185,11 @@ class StreamingMart:
                 filed = rows[t].join(own, "order_id", "left").unionByName(
                     self._waiting(t, batch_id).join(arrived, "order_id"))
                 self._write(filed.withColumn(_BATCH, stamp), self.bronze_path(t), _MONTH, _BATCH)
+            # Rows that waited belong to new orders, all other filed rows to ``own``.
+            touched = new_orders.select(spec.order_partition(new_orders).alias(_PART)).unionByName(own.select(_PART))
+            parts = sorted(r[0] for r in touched.where(F.col(_PART).isNotNull()).distinct().collect())
         finally:
             own.unpersist()
-        touched = [new_orders.select(spec.order_partition(new_orders).alias(_PART))]
-        touched += [self._bronze(t).where((F.col(_BATCH) == batch_id) & F.col(_MONTH).isNotNull())
-                    .select(_PART) for t in children]
-        parts = sorted({r[0] for r in reduce(DataFrame.unionByName, touched)
-                        .where(F.col(_PART).isNotNull()).distinct().collect()})
         if not parts:
             return parts
         months = sorted({m for p in parts for m in spec.months_of(p)})
@@ -189,10 +197,8 @@ class StreamingMart:
         orders = (bronze_orders.where(in_months)
                   .where(spec.order_partition(bronze_orders).isin(parts))
                   .drop(_MONTH, _BATCH))
-        ids = orders.select("order_id")
-        restricted = {t: self._bronze(t).where(in_months).select(*SCHEMAS[t].fieldNames())
-                      .join(ids, "order_id", "left_semi")
-                      for t in children}
+        restricted = {t: self._bronze(t).where(in_months & F.col(_PART).isin(parts))
+                      .select(*SCHEMAS[t].fieldNames()) for t in children}
         restricted[ORDERS] = orders
         fresh = spec.compute(restricted, self.lookups)
         out = fresh.select(*[c for c in spec.columns if c != spec.partition_col],

@@ -142,3 +142,17 @@ def test_week_across_two_months_is_recomputed_whole(spark, scratch):
     mart._apply(batch(orders[1:], items[1:]), 1)
     rows = [tuple(r) for r in mart.result().collect()]
     assert rows == [(dt.date(2018, 1, 29), "health_beauty", Decimal("17.00"), 2)]
+
+
+def test_a_partition_gets_one_file_from_a_batch_of_many_files(spark, scratch):
+    source = os.path.join(scratch, "incoming")
+    legs = [(f"o{n}", 1, "voucher", 1, Decimal("5.00")) for n in range(40)]
+    orders = [(leg[0], "c", "delivered", T(2018, 1 + n % 2, 3), None, None, None, T(2018, 4, 1))
+              for n, leg in enumerate(legs)]
+    _orders(spark, orders).repartition(8).write.parquet(f"{source}/shop_orders")
+    _payments(spark, legs).repartition(8).write.parquet(f"{source}/order_payments")
+    mart = StreamingMart(spark, PAYMENT_MIX, os.path.join(scratch, "state"))
+    mart.start({t: f"{source}/{t}" for t in PAYMENT_MIX.sources}).awaitTermination()
+    for table in PAYMENT_MIX.sources:
+        assert len(spark.read.parquet(mart.bronze_path(table)).inputFiles()) == 2  # one a month
+    assert sorted(r.payment_count for r in mart.result().collect()) == [20, 20]
