@@ -4,12 +4,14 @@ A piece of text is held as its symbols and, beside them, the ranks of adjacent
 pairs. The least rank is sought, the boundary between its two symbols deleted
 and the ranks of the two neighbouring pairs refreshed, until no pair can be
 merged. Pieces are words, so the arrays stay short; a very long piece keeps its
-ranks in a heap instead, with the same result.
+ranks in a heap instead, with the same result. Ranks are filed by the left
+symbol of their pair, so that looking one up makes no pair.
 """
 
 import heapq
 import json
 import os
+import struct
 import unicodedata
 from collections.abc import Iterator
 
@@ -48,9 +50,10 @@ class WordPairs:
         model, added = parts["model"], parts["added_tokens"]
         ids = dict(model["vocab"])
         suffix = model["end_of_word_suffix"]
-        self.merges = {}
+        self.merges: list[dict[int, int]] = [{}] * (max(ids.values()) + 1)  # by left, then right symbol
         for rank, (left, right) in enumerate(model["merges"]):
-            self.merges[ids[left], ids[right]] = rank << _ID_BITS | ids[left + right]
+            after = self.merges[ids[left]] = self.merges[ids[left]] or {}
+            after[ids[right]] = rank << _ID_BITS | ids[left + right]
         letters = byte_letters()
         self.inner = [ids[letter] for letter in letters]
         self.final = [ids[letter + suffix] for letter in letters]
@@ -58,7 +61,7 @@ class WordPairs:
         self.tokens = {number: token for token, number in [*ids.items(), *self.special.items()]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         # Besides them, four control characters that split() alone takes for white space.
-        self.odd = regex.compile(self.marks.pattern + r"|[\x1C-\x1F]")
+        self.odd = [*self.special, *"\x1C\x1D\x1E\x1F"]
         # Contractions, runs of letters, single digits, runs of other signs.
         self.pieces = regex.compile(
             r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{White_Space}\p{L}\p{N}]+")
@@ -68,20 +71,23 @@ class WordPairs:
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
-        if self.odd.search(text):
+        if any(mark in text for mark in self.odd):
             return b"".join(self.special[part].to_bytes(4, "little") if part in self.special
                             else self._pieces(part) for part in self.marks.split(text))
-        known, out = self.words, []
-        for word in text.split():  # no piece holds white space
-            ids = known.get(word)
-            if ids is None:
-                ids = self._pieces(word)
-                if len(word) <= _SHORT:
-                    if len(known) >= self.remembered:
-                        known.clear()
-                    known[word] = ids
-            out.append(ids)
-        return b"".join(out)
+        known = self.words
+        return b"".join([known.get(word) or self._word(word) for word in text.split()])  # no piece holds white space
+
+    def _word(self, word: str) -> bytes:
+        if word.isascii() and word.isalpha():  # a single piece
+            piece = word.lower()
+            ids = self.known.get(piece) or self._remember(piece)
+        else:
+            ids = self._pieces(word)
+        if len(word) <= _SHORT:
+            if len(self.words) >= self.remembered:
+                self.words.clear()
+            self.words[word] = ids
+        return ids
 
     def _pieces(self, text: str) -> bytes:
         # Letter by letter, a final sigma is lower-cased like any other.
@@ -98,7 +104,8 @@ class WordPairs:
         symbols = [self.inner[byte] for byte in raw]
         symbols[-1] = self.final[raw[-1]]
         merge = self.merge_short if len(symbols) <= _SHORT else self.merge_long
-        packed = np.array(merge(symbols), "<u4").tobytes()
+        merged = merge(symbols)
+        packed = struct.pack(f"<{len(merged)}I", *merged)
         if len(self.known) >= self.remembered:
             self.known.clear()
         if len(symbols) <= _SHORT:
@@ -106,28 +113,28 @@ class WordPairs:
         return packed
 
     def merge_short(self, symbols: list[int]) -> list[int]:
-        rank = self.merges.get
-        ranks = [rank(pair, _NEVER) for pair in zip(symbols, symbols[1:])]
+        merges = self.merges
+        ranks = [merges[left].get(right, _NEVER) for left, right in zip(symbols, symbols[1:])]
         while ranks and (least := min(ranks)) != _NEVER:
             at = ranks.index(least)
-            symbols[at] = least & ((1 << _ID_BITS) - 1)
+            new = symbols[at] = least & ((1 << _ID_BITS) - 1)
             del symbols[at + 1], ranks[at]
             if at:
-                ranks[at - 1] = rank((symbols[at - 1], symbols[at]), _NEVER)
+                ranks[at - 1] = merges[symbols[at - 1]].get(new, _NEVER)
             if at < len(ranks):
-                ranks[at] = rank((symbols[at], symbols[at + 1]), _NEVER)
+                ranks[at] = merges[new].get(symbols[at + 1], _NEVER)
         return symbols
 
     def merge_long(self, symbols: list[int]) -> list[int]:
         count = len(symbols)
         after, before = list(range(1, count + 1)), list(range(-1, count - 1))
-        heap = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:]))
-                if (rank := self.merges.get(pair)) is not None]
+        heap = [(rank, i) for i, (left, right) in enumerate(zip(symbols, symbols[1:]))
+                if (rank := self.merges[left].get(right)) is not None]
         heapq.heapify(heap)
         while heap:
             rank, at = heapq.heappop(heap)
             other = after[at] if symbols[at] >= 0 else count
-            if other >= count or self.merges.get((symbols[at], symbols[other])) != rank:
+            if other >= count or self.merges[symbols[at]].get(symbols[other]) != rank:
                 continue  # one of the two has been merged since
             symbols[at], symbols[other] = rank & ((1 << _ID_BITS) - 1), -1
             after[at] = after[other]
@@ -135,7 +142,7 @@ class WordPairs:
                 before[after[at]] = at
             for left in (before[at], at):
                 if left >= 0 and after[left] < count:
-                    new = self.merges.get((symbols[left], symbols[after[left]]))
+                    new = self.merges[symbols[left]].get(symbols[after[left]])
                     if new is not None:
                         heapq.heappush(heap, (new, left))
         return [symbol for symbol in symbols if symbol >= 0]

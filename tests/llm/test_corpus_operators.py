@@ -339,6 +339,18 @@ def test_long_pieces_merge_like_short_ones():
         assert coder.merge_short(list(symbols)) == coder.merge_long(list(symbols))
 
 
+def test_plain_words_are_encoded_without_a_search_for_pieces():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        coder = bpe.WordPairs(file.read(), remembered=3)
+    coder.pieces = None  # such a word is one piece, so the costly search is left out
+    text = "Zorbling THE unseenly words again zorbling the " + "wOrds" * 50
+    ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+    assert coder.encode(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
 def test_near_copies_are_dropped_with_one_python_worker_per_task(spark, capsys):
     words = "the quick brown fox jumps over the lazy dog while seven wizards mix jugs of ink".split()
     docs = spark.createDataFrame(
