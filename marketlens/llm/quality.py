@@ -109,10 +109,14 @@ def judged(counted: DataFrame, features: str = "features") -> DataFrame:
     """
     f = F.col(features)
     voted = counted.withColumns({"base_failed": base_failed(f), "votes": votes(f)})
-    counts = voted.filter("not base_failed").groupBy("votes").count().collect()  # 3**6 rows at most
+    # Counted by a condition: a filter would move below the votes and measure every text a second
+    # time, in a second Python worker.
+    counts = (voted.groupBy("votes").agg(F.count_if(~F.col("base_failed")).alias("count"))
+              .filter("count > 0").collect())  # 3**6 rows at most
     good = estimate({row["votes"]: row["count"] for row in sorted(counts)})
-    table = F.broadcast(counted.sparkSession.createDataFrame(
-        list(good.items()), "votes string, good double"))
+    # An Arrow table reaches Spark without further Python workers.
+    table = F.broadcast(counted.sparkSession.createDataFrame(pa.table(
+        {"votes": pa.array(good.keys(), pa.string()), "good": pa.array(good.values(), pa.float64())})))
     return (voted.join(table, "votes", "left")
             .withColumn("good", F.when(~F.col("base_failed"), F.col("good")).otherwise(0.0))
             .withColumn("kept", F.col("good") >= 0.5).drop("votes"))

@@ -8,11 +8,13 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
 from marketlens.llm import (
     bpe, exact, language, licenses, lines, mixing, passages, quality, shards, simhash)
+from marketlens.llm.common import text_function
 
 SCHEMA = "doc_id long, text string, lang string, source string, size string, `key` int"
 SPACES = " \t\n\x0b\f\r"
@@ -158,6 +160,20 @@ def test_texts_without_words_are_rejected_by_the_quality_rules(spark):
     assert [tuple(r) for r in quality.without_poor(docs).collect()] == rows[:1]
 
 
+def test_quality_votes_are_counted_with_each_text_measured_once(spark):
+    measured = spark.sparkContext.accumulator(0)
+
+    def counts(text):
+        measured.add(1)
+        return dict.fromkeys(quality.FEATURES, 0) | {"n_words": len(text.split())}
+
+    kind = pa.struct([(name, pa.int64()) for name in quality.FEATURES])
+    count = text_function(lambda: counts, kind, f"struct<{', '.join(f'{n}: long' for n in quality.FEATURES)}>")
+    docs = spark.createDataFrame([(i, "word " * 60) for i in range(5)] + [(5, "short")], "doc_id long, text string")
+    quality.judged(docs.select("doc_id", count("text").alias("features")))
+    assert measured.value == 6
+
+
 def test_quality_estimate_rejects_what_rules_call_poor(spark):
     good = quality.estimate({"111111": 900, "121111": 50, "011111": 40, "001111": 30, "010111": 20})
     assert good["111111"] > 0.9 and good["121111"] > 0.9 and good["001111"] < 0.5
